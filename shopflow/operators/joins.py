@@ -38,18 +38,22 @@ def hot_keys(fact: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                   broadcast_rows: int = BROADCAST_ROWS, hot_fraction: float = HOT_FRACTION) -> DataFrame:
+                   broadcast_rows: int = BROADCAST_ROWS, hot_fraction: float = HOT_FRACTION,
+                   dim_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to a dimension with at most one row per key.
 
     ``how`` is ``inner``, ``left_semi`` or ``left_anti``.  The dimension key
     column is dropped from an inner join's output when its name differs.
+    ``dim_rows`` is an upper bound on the dimension's rows when one is known
+    cheaply (say, the row count of the table it was deduplicated from);
+    otherwise the dimension is counted.
     """
     cond = fact[fact_key] == dim[dim_key]
 
     def _finish(df: DataFrame) -> DataFrame:
         return df.drop(dim[dim_key]) if how == "inner" and fact_key != dim_key else df
 
-    if dim.count() <= broadcast_rows:
+    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
         return _finish(fact.join(F.broadcast(dim), cond, how))
     hot = hot_keys(fact, fact_key, hot_fraction)
     if not hot:
@@ -89,7 +93,7 @@ def prune_orphan_items(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def sales_flat(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame,
-               **kw) -> DataFrame:
+               customer_rows: int | None = None, product_rows: int | None = None, **kw) -> DataFrame:
     """The flat sales mart: one row per order item with its order, customer and product.
 
     Items and orders are both large and meet in one shuffle on order_id;
@@ -108,8 +112,8 @@ def sales_flat(items: DataFrame, orders: DataFrame, customers: DataFrame, produc
     i = items.select("item_id", "order_id", "product_id", "qty_ordered", "price", "line_total")
 
     joined = i.join(o, i["order_id"] == o["_order_id"], "inner").drop("_order_id")
-    joined = dimension_join(joined, c, "customer_id", "_customer_id", "inner", **kw)
-    joined = dimension_join(joined, p, "product_id", "_product_id", "inner", **kw)
+    joined = dimension_join(joined, c, "customer_id", "_customer_id", "inner", dim_rows=customer_rows, **kw)
+    joined = dimension_join(joined, p, "product_id", "_product_id", "inner", dim_rows=product_rows, **kw)
     keep = (
         (clean_text("order_number") != "") & (F.col("_first") != "") & (F.col("_last") != "")
         & (clean_text("customer_email") != "") & (clean_text("product_sku") != "")

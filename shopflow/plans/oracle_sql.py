@@ -1,0 +1 @@
+"""Plain SQL statements of what the queries return, for checking them with DuckDB."""

@@ -70,8 +70,11 @@ def mart_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     vo = validate.valid_orders(src["salesorder"]).valid
     vi = validate.valid_items(src["salesorderitem"]).valid
     vp = validate.valid_products(src["salesorderitem"]).valid
+    # Deduplication only shrinks a table, so the source row counts (read from
+    # Parquet metadata) bound the dimensions without computing them.
     return joins.sales_flat(dedup.ods_item(vi), dedup.ods_order(vo), dedup.ods_customer(vc),
-                            dedup.ods_product(vp))
+                            dedup.ods_product(vp), customer_rows=src["customer"].count(),
+                            product_rows=src["salesorderitem"].count())
 
 
 def empty_like(df: DataFrame) -> DataFrame:
