@@ -140,14 +140,16 @@ def key_range_chunks(df: DataFrame, key: str, n: int = 4, min_size: int = 1000)
     keyed = df.where(F.col(key).isNotNull()).select(F.col(key).cast("bigint").alias("_k"))
     bounds = keyed.agg(F.min("_k").alias("_lo"), (F.max("_k") + 1).alias("_hi"))
     span = F.col("_hi") - F.col("_lo")
+    # Integer arithmetic throughout: 64-bit keys do not fit a double exactly.
+    # ceil(a / b) for positive a is (a - 1) div b + 1.
     bounds = bounds.withColumn(
-        "_w", F.when(span <= min_size, span).otherwise(F.ceil(span / F.lit(n)).cast("bigint")))
+        "_w", F.when(span <= min_size, span).otherwise(F.expr(f"(_hi - _lo - 1) div {int(n)} + 1")))
     from shopflow.operators.features import attach_row
     counted = (attach_row(keyed, bounds)
-               .groupBy(F.floor((F.col("_k") - F.col("_lo")) / F.col("_w")).cast("int").alias("chunk_id"))
+               .groupBy(F.expr("(_k - _lo) div _w").cast("int").alias("chunk_id"))
                .agg(F.count("*").alias("row_count")))
     chunks = bounds.select("_lo", "_hi", "_w", F.explode(F.sequence(
-        F.lit(0), (F.ceil(span / F.col("_w")) - 1).cast("int"))).alias("chunk_id"))
+        F.lit(0), F.expr("(_hi - _lo - 1) div _w").cast("int"))).alias("chunk_id"))
     return (chunks.join(counted, "chunk_id", "left")
             .select("chunk_id", (F.col("_lo") + F.col("chunk_id") * F.col("_w")).alias("start_key"),
                     F.least(F.col("_lo") + (F.col("chunk_id") + 1) * F.col("_w"), F.col("_hi")).alias("end_key"),
