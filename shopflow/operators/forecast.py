@@ -1,15 +1,20 @@
 """ARMA(1,1) forecasts per series.
 
 Spark builds the weekly series (one row per series and week, aggregated
-before the shuffle) and groups them by series key; each group is one short
-series that ``applyInPandas`` fits on its own.  A hot product's series is
-no larger than any other: it has one value per week.
+before the shuffle).  Series are then hashed into fit buckets of a few
+hundred series each, and every bucket is fitted in one ``applyInPandas``
+call that evaluates the likelihood of all its series, and of many candidate
+parameters, in the same vectorised pass.  A hot product's series is no
+larger than any other: it has one value per week.
 
 The model is ``y_t = c + phi y_(t-1) + e_t + theta e_(t-1)`` with Gaussian
-``e``.  The exact likelihood comes from a Kalman filter started at the
-stationary state covariance; the innovation variance is concentrated out,
-and (mean, phi, theta) are found by Nelder-Mead from several starting points
-with ``|phi|, |theta| < 1`` enforced through a tanh map.
+``e``.  The exact likelihood comes from the Kalman filter of the state
+``(z_t, theta e_t)``, which for ARMA(1,1) reduces to two scalar recursions
+started at the stationary variance.  The filter is linear in the data, so
+running it on the series and on a constant gives the innovations for every
+mean at once: the mean and the innovation variance are concentrated out in
+closed form, and only ``(phi, theta)`` is searched, by a coarse grid over
+``(-1, 1)^2`` followed by successively finer grids around the best points.
 """
 
 from __future__ import annotations
@@ -22,100 +27,104 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_LIMIT = 0.995
 
-def _innovations(z, phi: float, theta: float):
-    """One-step innovations ``v_t`` and their scaled variances ``f_t`` of a zero-mean ARMA(1,1).
 
-    The Kalman filter of the state (z_t, theta e_t) reduces to two scalar
-    recursions started at the stationary variance:
-    ``a_(t+1) = phi z_t + theta v_t / f_t`` and ``f_(t+1) = 1 + theta^2 - theta^2 / f_t``.
+def profile_nll(phi: np.ndarray, theta: np.ndarray, y: np.ndarray, mask: np.ndarray):
+    """Concentrated negative log-likelihood, mean and filter state of many series and candidates.
+
+    ``y`` and ``mask`` are (series, time), left-aligned; ``phi`` and ``theta``
+    are (series, candidates).  Returns (nll, mu, a_y, a_1): a_y - mu a_1 is
+    the one-step prediction of the centred series after its last value.
     """
-    f = (1.0 + 2.0 * phi * theta + theta * theta) / (1.0 - phi * phi)
-    a = 0.0
     th2 = theta * theta
-    vs, fs = [], []
-    for zt in z:
-        v = zt - a
-        vs.append(v)
-        fs.append(f)
-        a = phi * zt + theta * v / f
-        f = 1.0 + th2 - th2 / f
-    return vs, fs, a
-
-
-def _neg_loglik(params, y) -> float:
-    """Negative exact Gaussian log-likelihood, innovation variance concentrated out."""
-    mu, ua, ub = params
-    phi, theta = float(np.tanh(ua)), float(np.tanh(ub))
-    vs, fs, _ = _innovations([float(v) - mu for v in y], phi, theta)
-    n = len(vs)
-    ssum = sum(v * v / f for v, f in zip(vs, fs))
-    if ssum <= 0:
-        return 1e300
-    return 0.5 * (n * np.log(ssum / n) + float(np.sum(np.log(fs))))
-
-
-def _nelder_mead(fun, x0: np.ndarray, step: np.ndarray, iters: int = 600, tol: float = 1e-10):
-    dim = len(x0)
-    pts = [x0] + [x0 + np.eye(dim)[i] * step[i] for i in range(dim)]
-    vals = [fun(p) for p in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = fun(xr)
-        if fr < vals[0]:
-            xe = centroid + 2.0 * (centroid - pts[-1])
-            fe = fun(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = fun(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [fun(p) for p in pts[1:]]
-    best = int(np.argmin(vals))
-    return pts[best], vals[best]
-
-
-def fit_arma11(y: np.ndarray) -> tuple[float, float, float]:
-    """Exact-likelihood (mean, phi, theta) of an ARMA(1,1) with constant."""
+    f = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi)
+    a_y = np.zeros_like(phi)
+    a_1 = np.zeros_like(phi)
+    s_yy = np.zeros_like(phi)
+    s_y1 = np.zeros_like(phi)
+    s_11 = np.zeros_like(phi)
+    logdet = np.zeros_like(phi)
+    for t in range(y.shape[1]):
+        m = mask[:, t][:, None]
+        yt = y[:, t][:, None]
+        vy = yt - a_y
+        v1 = 1.0 - a_1
+        inv = 1.0 / f
+        s_yy = np.where(m, s_yy + vy * vy * inv, s_yy)
+        s_y1 = np.where(m, s_y1 + vy * v1 * inv, s_y1)
+        s_11 = np.where(m, s_11 + v1 * v1 * inv, s_11)
+        logdet = np.where(m, logdet + np.log(f), logdet)
+        g = theta * inv
+        a_y = np.where(m, phi * yt + g * vy, a_y)
+        a_1 = np.where(m, phi + g * v1, a_1)
+        f = np.where(m, 1.0 + th2 - th2 * inv, f)
+    n = mask.sum(axis=1)[:, None].astype(float)
+    mu = s_y1 / s_11
+    ssum = np.maximum(s_yy - s_y1 * mu, 1e-300)
+    nll = 0.5 * (n * np.log(ssum / n) + logdet)
+    return nll, mu, a_y, a_1
+
+
+def fit_many(y: np.ndarray, mask: np.ndarray, starts: int = 3, levels: int = 16):
+    """Exact-likelihood (phi, theta, mu, next prediction) of each row's series."""
+    p = y.shape[0]
+    coarse = np.linspace(-0.95, 0.95, 21)
+    gp, gt = np.meshgrid(coarse, coarse, indexing="ij")
+    phi = np.broadcast_to(gp.ravel(), (p, gp.size)).copy()
+    theta = np.broadcast_to(gt.ravel(), (p, gt.size)).copy()
+    nll, _, _, _ = profile_nll(phi, theta, y, mask)
+    best = np.argsort(nll, axis=1)[:, :starts]
+    cp = np.take_along_axis(phi, best, 1)
+    ct = np.take_along_axis(theta, best, 1)
+    offs = np.arange(-4, 5)
+    op, ot = np.meshgrid(offs, offs, indexing="ij")
+    op, ot = op.ravel().astype(float), ot.ravel().astype(float)
+    h = coarse[1] - coarse[0]
+    for _ in range(levels):
+        h /= 2.0
+        cand_p = np.clip(cp[:, :, None] + op[None, None, :] * h, -_LIMIT, _LIMIT).reshape(p, -1)
+        cand_t = np.clip(ct[:, :, None] + ot[None, None, :] * h, -_LIMIT, _LIMIT).reshape(p, -1)
+        nll, _, _, _ = profile_nll(cand_p, cand_t, y, mask)
+        k = np.argmin(nll.reshape(p, starts, -1), axis=2)
+        cp = np.take_along_axis(cand_p.reshape(p, starts, -1), k[:, :, None], 2)[:, :, 0]
+        ct = np.take_along_axis(cand_t.reshape(p, starts, -1), k[:, :, None], 2)[:, :, 0]
+    nll, mu, a_y, a_1 = profile_nll(cp, ct, y, mask)
+    j = np.argmin(nll, axis=1)[:, None]
+    pick = lambda a: np.take_along_axis(a, j, 1)[:, 0]
+    mu_b = pick(mu)
+    return pick(cp), pick(ct), mu_b, pick(a_y) - mu_b * pick(a_1)
+
+
+def forecast_many(series: list[np.ndarray], steps: int) -> np.ndarray:
+    """(len(series), steps) forecasts; each series is standardised before fitting."""
+    p = len(series)
+    length = max(len(s) for s in series)
+    y = np.zeros((p, length))
+    mask = np.zeros((p, length), dtype=bool)
+    loc = np.array([float(np.mean(s)) for s in series])
+    scale = np.array([float(np.std(s)) or 1.0 for s in series])
+    for i, s in enumerate(series):
+        y[i, :len(s)] = (np.asarray(s, dtype=float) - loc[i]) / scale[i]
+        mask[i, :len(s)] = True
+    phi, _, mu, a = fit_many(y, mask)
+    out = np.empty((p, steps))
+    for h in range(steps):
+        out[:, h] = loc + scale * (mu + a)
+        a = phi * a
+    return out
+
+
+def fit_arma11(y) -> tuple[float, float, float]:
+    """(mean, phi, theta) of one series."""
     y = np.asarray(y, dtype=float)
-    scale = float(np.std(y)) or 1.0
-    ys = (y - float(np.mean(y))) / scale
-    fun = lambda p: _neg_loglik(p, ys)
-    # Coarse grid over (phi, theta) at the sample mean, then Nelder-Mead from
-    # the two best grid points, then a fine polish of the better result.
-    grid = np.linspace(-0.9, 0.9, 7)
-    scored = sorted((fun(np.array([0.0, np.arctanh(a0), np.arctanh(b0)])), a0, b0) for a0 in grid for b0 in grid)
-    best, best_val = None, np.inf
-    for _, a0, b0 in scored[:2]:
-        x0 = np.array([0.0, np.arctanh(a0), np.arctanh(b0)])
-        x, v = _nelder_mead(fun, x0, np.array([0.2, 0.3, 0.3]), iters=400, tol=1e-9)
-        if v < best_val:
-            best, best_val = x, v
-    x, _ = _nelder_mead(fun, best, np.array([0.02, 0.05, 0.05]), iters=1500, tol=1e-13)
-    mu = float(np.mean(y)) + x[0] * scale
-    return mu, float(np.tanh(x[1])), float(np.tanh(x[2]))
+    loc, scale = float(np.mean(y)), float(np.std(y)) or 1.0
+    phi, theta, mu, _ = fit_many(((y - loc) / scale)[None, :], np.ones((1, len(y)), dtype=bool))
+    return loc + scale * float(mu[0]), float(phi[0]), float(theta[0])
 
 
 def forecast_arma11(y, steps: int) -> np.ndarray:
-    """Expected values of the next ``steps`` observations under the fitted model."""
-    mu, phi, theta = fit_arma11(y)
-    _, _, a = _innovations([float(v) - mu for v in y], phi, theta)
-    out = []
-    for _ in range(steps):
-        out.append(mu + a)
-        a = phi * a
-    return np.array(out)
+    return forecast_many([np.asarray(y, dtype=float)], steps)[0]
 
 
 def weekly_series(mart: DataFrame, by=()) -> DataFrame:
@@ -126,36 +135,49 @@ def weekly_series(mart: DataFrame, by=()) -> DataFrame:
         money_sum("item_unit_total").alias("sales"))
 
 
-def arima_forecast(series: DataFrame, by=(), steps: int = 8, min_weeks: int = 10,
-                   value: str = "sales", period: str = "week_start") -> DataFrame:
+def arima_forecast(series: DataFrame, by=(), steps: int = 8, min_weeks: int = 10, value: str = "sales",
+                   period: str = "week_start", series_per_fit: int = 256) -> DataFrame:
     """Per series: ``steps`` forecasts on the Mondays after its last observed week.
 
     Series with fewer than ``min_weeks`` observations get no rows.  Observed
-    weeks are treated as equally spaced.
+    weeks are treated as equally spaced.  Long-enough series are hashed into
+    ``ceil(count / series_per_fit)`` fit buckets, counted first.
     """
     by = list(by)
     keys = by or ["_series"]
     data = series if by else series.withColumn("_series", F.lit(0))
+    data = data.select(*keys, period, F.col(value).cast("double").alias(value))
+    counts = data.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_weeks)
+    n_series = counts.count()
+    buckets = max(1, -(-n_series // series_per_fit))
+    data = data.join(counts.select(*keys), keys, "left_semi").withColumn(
+        "_fit", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data.select(*keys).schema.fields)
     schema = f"{key_schema}, step int, week_start date, forecast double"
+    columns = keys + ["step", "week_start", "forecast"]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(period)
-        if len(pdf) < min_weeks:
-            return pd.DataFrame(columns=keys + ["step", "week_start", "forecast"])
-        fc = forecast_arma11(pdf[value].to_numpy(dtype=float), steps)
-        last = pd.Timestamp(pdf[period].iloc[-1])
-        out = pd.DataFrame({
-            "step": np.arange(1, steps + 1, dtype="int32"),
-            "week_start": [(last + pd.Timedelta(days=7 * s)).date() for s in range(1, steps + 1)],
-            "forecast": fc,
-        })
-        for k in keys:
-            out.insert(0, k, pdf[k].iloc[0])
-        return out[keys + ["step", "week_start", "forecast"]]
-
-    out = data.select(*keys, period, F.col(value).cast("double").alias(value)).groupBy(*keys).applyInPandas(
-        fit, schema)
+        if pdf.empty:
+            return pd.DataFrame(columns=columns)
+        pdf = pdf.sort_values(keys + [period])
+        groups = list(pdf.groupby(keys, sort=False))
+        values = [g[value].to_numpy(dtype=float) for _, g in groups]
+        fc = forecast_many(values, steps)
+        frames = []
+        for (key, g), row in zip(groups, fc):
+            last = pd.Timestamp(g[period].iloc[-1])
+            out = pd.DataFrame({
+                "step": np.arange(1, steps + 1, dtype="int32"),
+                "week_start": [(last + pd.Timedelta(days=7 * s)).date() for s in range(1, steps + 1)],
+                "forecast": row,
+            })
+            key = key if isinstance(key, tuple) else (key,)
+            for k, v in reversed(list(zip(keys, key))):
+                out.insert(0, k, v)
+            frames.append(out)
+        return pd.concat(frames, ignore_index=True)[columns]
+
+    out = data.groupBy("_fit").applyInPandas(fit, schema)
     return out.drop("_series") if not by else out
 
 
