@@ -96,8 +96,21 @@ def fit_many(y: np.ndarray, mask: np.ndarray, starts: int = 3, levels: int = 16)
     return pick(cp), pick(ct), mu_b, pick(a_y) - mu_b * pick(a_1)
 
 
-def forecast_many(series: list[np.ndarray], steps: int) -> np.ndarray:
-    """(len(series), steps) forecasts; each series is standardised before fitting."""
+def forecast_many(series: list[np.ndarray], steps: int, chunk: int = 64) -> np.ndarray:
+    """(len(series), steps) forecasts; each series is standardised before fitting.
+
+    Series are fitted in chunks of similar length, so a short series is not
+    padded to the length of the longest one.
+    """
+    order = sorted(range(len(series)), key=lambda i: len(series[i]))
+    out = np.empty((len(series), steps))
+    for start in range(0, len(order), chunk):
+        idx = order[start:start + chunk]
+        out[idx] = _forecast_chunk([series[i] for i in idx], steps)
+    return out
+
+
+def _forecast_chunk(series: list[np.ndarray], steps: int) -> np.ndarray:
     p = len(series)
     length = max(len(s) for s in series)
     y = np.zeros((p, length))
@@ -140,8 +153,9 @@ def arima_forecast(series: DataFrame, by=(), steps: int = 8, min_weeks: int = 10
     """Per series: ``steps`` forecasts on the Mondays after its last observed week.
 
     Series with fewer than ``min_weeks`` observations get no rows.  Observed
-    weeks are treated as equally spaced.  Long-enough series are hashed into
-    ``ceil(count / series_per_fit)`` fit buckets, counted first.
+    weeks are treated as equally spaced.  Long-enough series are counted,
+    then hashed into ``ceil(count / series_per_fit)`` fit buckets (at least
+    one per core of the cluster).
     """
     by = list(by)
     keys = by or ["_series"]
@@ -149,9 +163,13 @@ def arima_forecast(series: DataFrame, by=(), steps: int = 8, min_weeks: int = 10
     data = data.select(*keys, period, F.col(value).cast("double").alias(value))
     counts = data.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_weeks)
     n_series = counts.count()
-    buckets = max(1, -(-n_series // series_per_fit))
-    data = data.join(counts.select(*keys), keys, "left_semi").withColumn(
-        "_fit", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+    spark = series.sparkSession
+    buckets = max(1, -(-n_series // series_per_fit), min(n_series, spark.sparkContext.defaultParallelism))
+    # An explicit partition count: fitting is CPU-bound, and adaptive
+    # execution would otherwise merge the small shuffle into one task.
+    data = (data.join(counts.select(*keys), keys, "left_semi")
+            .withColumn("_fit", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)))
+            .repartition(buckets, "_fit"))
     key_schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in data.select(*keys).schema.fields)
     schema = f"{key_schema}, step int, week_start date, forecast double"
     columns = keys + ["step", "week_start", "forecast"]

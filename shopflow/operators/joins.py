@@ -42,7 +42,7 @@ def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    dim_rows: int | None = None) -> DataFrame:
     """Join ``fact`` to a dimension with at most one row per key.
 
-    ``how`` is ``inner``, ``left_semi`` or ``left_anti``.  The dimension key
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  The dimension key
     column is dropped from an inner join's output when its name differs.
     ``dim_rows`` is an upper bound on the dimension's rows when one is known
     cheaply (say, the row count of the table it was deduplicated from);
@@ -51,7 +51,7 @@ def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     cond = fact[fact_key] == dim[dim_key]
 
     def _finish(df: DataFrame) -> DataFrame:
-        return df.drop(dim[dim_key]) if how == "inner" and fact_key != dim_key else df
+        return df.drop(dim[dim_key]) if how in ("inner", "left") and fact_key != dim_key else df
 
     if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
         return _finish(fact.join(F.broadcast(dim), cond, how))
@@ -65,11 +65,26 @@ def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     fact_rest = fact.where(~is_hot | F.col(fact_key).isNull())
     part_hot = fact_hot.join(F.broadcast(dim_hot), fact_hot[fact_key] == dim_hot[dim_key], how)
     part_rest = fact_rest.join(dim_rest, fact_rest[fact_key] == dim_rest[dim_key], how)
-    if how == "inner" and fact_key != dim_key:
+    if how in ("inner", "left") and fact_key != dim_key:
         part_hot, part_rest = part_hot.drop(dim_hot[dim_key]), part_rest.drop(dim_rest[dim_key])
     return part_hot.unionByName(part_rest)
 
 
+def flag_missing_parent(child: DataFrame, fk: str, parent: DataFrame, pk: str, status: str, reason: str,
+                        **kw) -> DataFrame:
+    """Sets ``status`` to ``reason`` on child rows whose key has no parent, leaving others as they were.
+
+    One left join against the distinct parent keys (a dimension join), so
+    kept and rejected rows come out of the same pass.
+    """
+    keys = parent.select(F.col(pk).alias("_pk")).distinct().withColumn("_hit", F.lit(True))
+    joined = dimension_join(child, keys, fk, "_pk", "left", **kw)
+    if "_pk" in joined.columns:
+        joined = joined.drop("_pk")
+    flag = F.when(F.col(status).isNull() & F.col("_hit").isNull(), F.lit(reason)).otherwise(F.col(status))
+    return joined.withColumn(status, flag).drop("_hit")
+
+
 def prune_orphan_orders(orders: DataFrame, customers: DataFrame, **kw) -> tuple[DataFrame, DataFrame]:
     """Orders whose customer exists, and the rejected rest."""
     ids = customers.select(F.col("id").alias("_cid"))

@@ -54,7 +54,7 @@ def build_store(customers: DataFrame, orders: DataFrame, items: DataFrame, **joi
 
 
 def build_mart(store: OperationalStore, **join_kw) -> DataFrame:
-    """The flat sales mart from an operational store."""
+    """The flat sales mart from an operational store (``customer_rows``/``product_rows`` bound the dimensions)."""
     return joins.sales_flat(store.salesorderitem, store.salesorder, store.customer, store.product, **join_kw)
 
 

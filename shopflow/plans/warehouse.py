@@ -155,24 +155,60 @@ def _check_rules(report: DataFrame) -> None:
         raise ValidationError("failed rules: " + ", ".join(f"{t}.{r}={v}" for t, r, v in failed))
 
 
+def _as_json_rows(df: DataFrame, source: str, reason) -> DataFrame:
+    cols = [c for c in df.columns if c not in ("reject_reason", "_status")]
+    return df.select(F.lit(source).alias("source"), reason.alias("reject_reason"),
+                     F.to_json(F.struct(*[F.col(c) for c in cols])).alias("row"))
+
+
 def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: datetime | None = None,
              audit_seed: DataFrame | None = None) -> DataFrame:
-    """Build, write, check and audit the four operational tables; returns their row counts."""
+    """Build, write, check and audit the four operational tables; returns their row counts.
+
+    Parents are written first; children are pruned against the written
+    parents, whose row counts are known from their files.  Each child is
+    written once with a ``_status`` column (NULL when kept) and published as
+    a kept view and a pruned view over the same files, so no step is
+    computed twice.  Every row turned away, with its reason, lands in
+    ``ods_rejected``.
+    """
+    from shopflow.operators import dedup, validate
+    from shopflow.operators.joins import flag_missing_parent
+
     spark = store.spark
     loaded_at = loaded_at or datetime.now()
-    built: OperationalStore = build_store(landing["customer"], landing["salesorder"], landing["salesorderitem"])
-    written = {}
-    # Parents first: pruning of the children reads the written parents.
-    written["customer"] = store.write(built.customer, ODS["customer"])
-    written["product"] = store.write(built.product, ODS["product"])
-    written["salesorder"] = store.write(built.salesorder, ODS["salesorder"])
-    written["salesorderitem"] = store.write(built.salesorderitem, ODS["salesorderitem"])
-    rejected = None
-    for name, df in built.rejected.items():
-        part = df.select(F.lit(name).alias("source"), F.col("reject_reason"),
-                         F.to_json(F.struct(*[F.col(c) for c in df.columns if c != "reject_reason"])).alias("row"))
-        rejected = part if rejected is None else rejected.unionByName(part)
+    vc = validate.valid_customers(landing["customer"])
+    vo = validate.valid_orders(landing["salesorder"])
+    vi = validate.valid_items(landing["salesorderitem"])
+    vp = validate.valid_products(landing["salesorderitem"])
+    customers = store.write(dedup.ods_customer(vc.valid), ODS["customer"])
+    products = store.write(dedup.ods_product(vp.valid), ODS["product"])
+    n_customers, n_products = customers.count(), products.count()
+
+    order_winners = dedup.ods_order(vo.valid)
+    orders_flagged = flag_missing_parent(order_winners.withColumn("_status", F.lit(None).cast("string")),
+                                         "customer_id", customers, "id", "_status", "customer_missing",
+                                         dim_rows=n_customers)
+    orders, order_orphans = store.write_split(orders_flagged, "_status", ODS["salesorder"], "ods_salesorder_pruned")
+
+    item_winners = dedup.ods_item(vi.valid).withColumn("_status", F.lit(None).cast("string"))
+    items_flagged = flag_missing_parent(item_winners, "order_id", orders, "id", "_status", "order_missing",
+                                        dim_rows=orders.count())
+    items_flagged = flag_missing_parent(items_flagged, "product_id", products, "product_id", "_status",
+                                        "product_missing", dim_rows=n_products)
+    items, item_orphans = store.write_split(items_flagged, "_status", ODS["salesorderitem"],
+                                            "ods_salesorderitem_pruned")
+
+    rejected = (_as_json_rows(vc.rejected, "customer", F.col("reject_reason"))
+                .unionByName(_as_json_rows(vo.rejected, "salesorder", F.col("reject_reason")))
+                .unionByName(_as_json_rows(vi.rejected, "salesorderitem", F.col("reject_reason")))
+                .unionByName(_as_json_rows(vp.rejected, "product", F.col("reject_reason")))
+                .unionByName(_as_json_rows(vo.valid.exceptAll(order_winners), "salesorder", F.lit("superseded")))
+                .unionByName(_as_json_rows(order_orphans, "salesorder", F.col("_status")))
+                .unionByName(_as_json_rows(item_orphans, "salesorderitem", F.col("_status"))))
     store.write(rejected, "ods_rejected")
+
+    written = {"customer": customers, "salesorder": orders, "product": products, "salesorderitem": items}
     _check_rules(ods_rules(written))
     reports = ods_quality(written)
     counts, audit = [], []
@@ -191,7 +227,8 @@ def mart_load(store: TableStore, ods: dict[str, DataFrame] | None = None, loaded
     loaded_at = loaded_at or datetime.now()
     ods = ods or {k: store.read(v) for k, v in ODS.items()}
     flat = build_mart(OperationalStore(ods["customer"], ods["salesorder"], ods["product"],
-                                       ods["salesorderitem"], {}))
+                                       ods["salesorderitem"], {}),
+                      customer_rows=ods["customer"].count(), product_rows=ods["product"].count())
     mart = store.write(flat, MART_TABLE)
     quality.raise_on_violations(quality.mart_rule_violations(mart))
     rep = quality.quality_report(mart, "item_id", null_cols=["customer_email"],

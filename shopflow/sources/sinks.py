@@ -56,11 +56,21 @@ class TableStore:
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {vname}")
         return self.spark.table(name)
 
-    def version_table(self, table: str) -> str:
-        """Catalog name of the version ``table`` currently points at."""
-        plan = self.spark.table(self.name(table))._jdf.queryExecution().analyzed().toString()
-        m = re.search(rf"{re.escape(self.name(table))}__v[0-9a-f]+", plan)
-        return m.group(0) if m else ""
+    def write_split(self, df: DataFrame, status: str, kept: str, rejected: str) -> tuple[DataFrame, DataFrame]:
+        """Write ``df`` once, partitioned by ``status``; publish the NULL-status rows as ``kept``
+        and the others as ``rejected``.  Both views switch after the single write commits."""
+        name = self.name(kept) + "__split"
+        version = new_version()
+        path = f"{self.root}/{name}/v={version}"
+        vname = f"{name}__v{version}"
+        (df.write.format("parquet").option("path", path).mode("errorifexists").partitionBy(status)
+         .saveAsTable(vname))
+        cols = ", ".join(f"`{c}`" for c in df.columns if c != status)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(kept)} AS SELECT {cols} FROM {vname} "
+                       f"WHERE `{status}` IS NULL")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(rejected)} AS SELECT {cols}, `{status}` FROM {vname} "
+                       f"WHERE `{status}` IS NOT NULL")
+        return self.read(kept), self.read(rejected)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
