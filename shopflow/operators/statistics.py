@@ -18,6 +18,11 @@ from shopflow.operators.features import attach_row
 from shopflow.operators.quantiles import exact_quantiles
 
 
+def clamp_unit(r):
+    """Clip a correlation to [-1, 1] against rounding; NULL stays NULL (greatest/least skip NULLs)."""
+    return F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
 def largest(df: DataFrame, col: str, n: int = 100) -> DataFrame:
     """Values of the ``n`` rows with the largest ``col`` (ties do not change the values)."""
     return df.where(F.col(col).isNotNull()).orderBy(F.col(col).desc()).limit(n).select(F.col(col).alias("v"))
@@ -93,7 +98,7 @@ def corr_matrix(df: DataFrame, cols) -> DataFrame:
         for y in cols[i:]:
             r = F.try_divide(F.regr_sxy(F.col(y), F.col(x)),
                              F.sqrt(F.regr_sxx(F.col(y), F.col(x)) * F.regr_syy(F.col(y), F.col(x))))
-            aggs.append(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias(f"{x}|{y}"))
+            aggs.append(clamp_unit(r).alias(f"{x}|{y}"))
     one = df.agg(*aggs)
     pairs = []
     for i, x in enumerate(cols):
@@ -114,7 +119,7 @@ def pearson_test(df: DataFrame, x: str = "item_price", y: str = "item_unit_total
     """n, Pearson r and the two-sided p-value of its t statistic with n - 2 degrees of freedom."""
     s = _fit_sums(df, x, y)
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
-    s = s.withColumn("r", F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    s = s.withColumn("r", clamp_unit(r))
     t = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r")))
     p = (F.when(F.col("r").isNull() | (F.col("n") < 3), F.lit(None).cast("double"))
          .when(F.abs(F.col("r")) >= 1, F.lit(0.0))
