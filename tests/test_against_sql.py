@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from shopflow.plans import analysis_jobs as A
 from shopflow.plans import analysis_sql as AS
 from shopflow.plans import warehouse_jobs as W
 from shopflow.plans import warehouse_sql as WS
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_root, duck_over
 
 CASES = {
     "mart": (A.mart, AS.MART_SQL),
@@ -55,3 +57,21 @@ def test_query_matches_sql(name, spark, sf001, duck):
     rows = df.collect()
     expected = duck.execute(sql).fetchall()
     assert_same_rows(rows, expected, df.columns, rel=1e-7, abs_=1e-6)
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return duck_over(odd_dir)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
+    """The same comparison over tables with NULLs, repeated rows and repeated keys."""
+    job, sql = CASES[name]
+    df = job(spark, odd_dir)
+    assert_same_rows(df.collect(), duck_odd.execute(sql).fetchall(), df.columns, rel=1e-7, abs_=1e-6)
