@@ -26,9 +26,13 @@ def _ts(v) -> Column:
 
 
 def in_window(ts, start, end) -> Column:
-    """Half-open ``[start, end)`` test; NULL counts as outside."""
+    """Half-open ``[start, end)`` test for a WHERE clause (a NULL time is dropped there).
+
+    Kept as a plain conjunction of comparisons so Spark pushes it into the
+    Parquet scan and skips row groups outside the window.
+    """
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.coalesce((c >= _ts(start)) & (c < _ts(end)), F.lit(False))
+    return c.isNotNull() & (c >= _ts(start)) & (c < _ts(end))
 
 
 def window_filter(df: DataFrame, start=DEFAULT_START, end=DEFAULT_END, ts: str = "modified_at") -> DataFrame:
@@ -116,7 +120,7 @@ def item_driven_extract(customers: DataFrame, orders: DataFrame, items: DataFram
                         end=DEFAULT_END) -> DataFrame:
     """Items changed in ``(start, end]``, then their orders, then those orders' customers."""
     ts = F.col("modified_at")
-    changed = F.coalesce((ts > _ts(start)) & (ts <= _ts(end)), F.lit(False))
+    changed = ts.isNotNull() & (ts > _ts(start)) & (ts <= _ts(end))
     i = items.where(changed).distinct()
     oids = i.select(F.col("order_id").alias("_oid")).distinct()
     o = orders.join(oids, F.col("id") == F.col("_oid"), "left_semi").distinct()

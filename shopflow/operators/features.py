@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.money import money_sum
 from shopflow.functions.text import email_domain
 from shopflow.operators.quantiles import exact_quantiles
+from shopflow.session import materialize
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
@@ -81,6 +82,7 @@ def rfm_scores(base: DataFrame, approx: bool = False) -> DataFrame:
     1e-4 n) instead of exact quantiles, for very large customer tables.
     """
     cols = ["recency_days", "frequency", "monetary"]
+    base = materialize(base)
     scored = attach_row(base, _edges_row(base, cols, approx))
     r = (5 - bin_from_edges(F.col("recency_days").cast("double"), F.col("recency_days_edges"))).cast("int")
     f = (bin_from_edges(F.col("frequency").cast("double"), F.col("frequency_edges")) + 1).cast("int")

@@ -10,6 +10,10 @@ every distinct value its block of ranks; a small table of bucket totals turns
 those into global ranks.  The rows holding the ranks a quantile needs are
 then picked by a join against a tiny, broadcast table of target ranks.
 
+When the distinct values are few (counted after they are materialised),
+Spark's exact ``percentile`` with the counts as frequencies runs over them
+in one aggregate instead, since its buffer then has a proven bound.
+
 The interpolation is the one of numpy's and pandas' ``linear`` method: the
 value at sorted position ``(n - 1) p``, interpolated between neighbours.
 """
@@ -19,11 +23,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.session import materialize
+
 # Value ranges per group; each becomes one window partition.
 DEFAULT_BUCKETS = 64
+# Up to this many distinct (group, value) pairs, one exact aggregate is used.
+SMALL_DISTINCT = 200_000
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, by=(), buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs, by=(), buckets: int = DEFAULT_BUCKETS,
+                    small_distinct: int = SMALL_DISTINCT) -> DataFrame:
     """One row per (group, p): the group keys, ``p`` and the quantile ``q`` (double).
 
     NULL values are ignored; a group without values has no rows.  ``by`` is
@@ -33,8 +42,15 @@ def exact_quantiles(df: DataFrame, value: str, probs, by=(), buckets: int = DEFA
     by = [by] if isinstance(by, str) else list(by)
     keys = by or ["_all"]
     base = df if by else df.withColumn("_all", F.lit(0))
-    vals = (base.where(F.col(value).isNotNull())
-            .groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_c")))
+    vals = materialize(base.where(F.col(value).isNotNull())
+                       .groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_c")))
+    if vals.count() <= small_distinct:
+        # Few distinct values (counted on the materialised table): one exact
+        # aggregate over (value, count) rows holds at most that many entries.
+        q = vals.groupBy(*keys).agg(F.percentile("_v", [float(p) for p in probs], F.col("_c")).alias("_q"))
+        out = q.select(*keys, F.posexplode("_q").alias("_i", "q"))
+        lookup = F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("_i") + 1)
+        return out.select(*by, lookup.alias("p"), "q")
     fracs = [i / buckets for i in range(1, buckets)]
     bounds = vals.groupBy(*keys).agg(
         F.percentile_approx("_v", fracs, 10000).alias("_bounds"), F.sum("_c").alias("_n"))

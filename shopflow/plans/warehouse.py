@@ -308,7 +308,7 @@ def landing_backfill(store: TableStore, src: dict[str, DataFrame], first_day: da
         rows = []
         for name, df in sets.items():
             part = df.where(F.col("day").isin(group))
-            path = f"{store.root}/lz_backfill_{name}"
+            path = f"{store.root}/{store.name('lz_backfill_' + name)}"
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
              .parquet(path))
             rows.append(spark.read.parquet(path).where(F.col("day").isin(group)).groupBy("day").count()

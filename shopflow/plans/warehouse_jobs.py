@@ -247,7 +247,10 @@ def table_diff(spark, data_dir, start=START, end=END, slice_hours: int = 6):
 
 
 def landing_backfill(spark, data_dir, first_day: date = date(2023, 11, 1), last_day: date = date(2023, 11, 30)):
-    store = TableStore(spark)
+    """Backfill of the landing tables; progress is kept per source, so a rerun resumes that source only."""
+    import hashlib
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    store = TableStore(spark, prefix=f"bf{tag}_")
     return warehouse.landing_backfill(store, _src(spark, data_dir), first_day, last_day)
 
 

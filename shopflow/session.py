@@ -64,3 +64,15 @@ def state_dir(spark: SparkSession, name: str) -> str:
 def new_version() -> str:
     """A unique, sortable-enough tag for a freshly written table version."""
     return uuid.uuid4().hex
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediates that several branches of a plan read (the
+    distinct values of a quantile, one row per customer), so the warehouse
+    chain under them runs once instead of once per branch.  The checkpoint
+    is reliable: a lost executor does not lose it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

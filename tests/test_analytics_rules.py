@@ -38,7 +38,7 @@ def test_exact_quantiles_match_numpy_on_skewed_values(spark):
     vals = np.concatenate([np.full(3000, 7.0), rng.normal(50, 20, 6000).round(2)])
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = {r["p"]: r["q"] for r in quantiles.exact_quantiles(df, "v", probs, buckets=8).collect()}
+    got = {r["p"]: r["q"] for r in quantiles.exact_quantiles(df, "v", probs, buckets=8, small_distinct=0).collect()}
     for p in probs:
         assert got[p] == pytest.approx(float(np.quantile(vals, p)), rel=1e-12, abs=1e-9)
 
@@ -98,3 +98,18 @@ def test_empty_mart_gives_empty_results_with_schema(spark):
     assert analytics.distinct_counts(empty).collect()[0]["n_orders"] == 0
     assert timeseries.daily_sales(empty).count() == 0
     assert features.customer_rfm(empty).count() == 0
+
+
+def test_exact_quantiles_paths_agree(spark):
+    rng = np.random.default_rng(9)
+    vals = np.concatenate([np.full(500, 3.0), rng.integers(0, 400, 3000).astype(float)])
+    df = spark.createDataFrame([(float(v), int(i % 3)) for i, v in enumerate(vals)], "v double, g int")
+    probs = [0.0, 0.2, 0.25, 0.5, 0.8, 1.0]
+    small = {(r["g"], r["p"]): r["q"] for r in quantiles.exact_quantiles(df, "v", probs, by="g").collect()}
+    big = {(r["g"], r["p"]): r["q"] for r in
+           quantiles.exact_quantiles(df, "v", probs, by="g", buckets=5, small_distinct=0).collect()}
+    assert small.keys() == big.keys()
+    for k in small:
+        assert small[k] == pytest.approx(big[k], rel=1e-12)
+        g, p = k
+        assert small[k] == pytest.approx(float(np.quantile(vals[np.arange(len(vals)) % 3 == g], p)))

@@ -162,3 +162,19 @@ def test_newest_wins_never_takes_an_older_version(spark):
 def test_distinct_rows_treats_nulls_as_equal(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, "a"), (1, "A")], "k long, v string")
     assert dedup.distinct_rows(df).count() == 3
+
+
+def test_backfill_resumes_after_completed_days(spark, sf001):
+    from datetime import date
+
+    from shopflow.plans import warehouse
+    from shopflow.sources.sinks import TableStore
+    from shopflow.sources.tables import source_tables
+    import uuid
+    store = TableStore(spark, prefix=f"t{uuid.uuid4().hex[:8]}_")
+    src = source_tables(spark, sf001)
+    first = warehouse.landing_backfill(store, src, date(2023, 11, 1), date(2023, 11, 3), days_per_job=2)
+    assert first.count() == 9
+    done = store.read("lz_backfill_progress").count()
+    again = warehouse.landing_backfill(store, src, date(2023, 11, 1), date(2023, 11, 5), days_per_job=2)
+    assert again.count() == 15 and store.read("lz_backfill_progress").count() == done + 6
