@@ -39,14 +39,16 @@ def hot_keys(fact: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
 
 def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
                    broadcast_rows: int = BROADCAST_ROWS, hot_fraction: float = HOT_FRACTION,
-                   dim_rows: int | None = None) -> DataFrame:
+                   dim_rows: int | None = None, hot_from: DataFrame | None = None) -> DataFrame:
     """Join ``fact`` to a dimension with at most one row per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.  The dimension key
     column is dropped from an inner join's output when its name differs.
     ``dim_rows`` is an upper bound on the dimension's rows when one is known
     cheaply (say, the row count of the table it was deduplicated from);
-    otherwise the dimension is counted.
+    otherwise the dimension is counted.  ``hot_from`` is a cheaper frame
+    holding the same key column (the base table of a joined fact) in which
+    hot keys are looked for, so the fact is not computed an extra time.
     """
     cond = fact[fact_key] == dim[dim_key]
 
@@ -55,7 +57,7 @@ def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
 
     if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
         return _finish(fact.join(F.broadcast(dim), cond, how))
-    hot = hot_keys(fact, fact_key, hot_fraction)
+    hot = hot_keys(hot_from if hot_from is not None else fact, fact_key, hot_fraction)
     if not hot:
         return _finish(fact.join(dim, cond, how))
     is_hot = F.col(fact_key).isin(hot)
@@ -127,8 +129,10 @@ def sales_flat(items: DataFrame, orders: DataFrame, customers: DataFrame, produc
     i = items.select("item_id", "order_id", "product_id", "qty_ordered", "price", "line_total")
 
     joined = i.join(o, i["order_id"] == o["_order_id"], "inner").drop("_order_id")
-    joined = dimension_join(joined, c, "customer_id", "_customer_id", "inner", dim_rows=customer_rows, **kw)
-    joined = dimension_join(joined, p, "product_id", "_product_id", "inner", dim_rows=product_rows, **kw)
+    joined = dimension_join(joined, c, "customer_id", "_customer_id", "inner", dim_rows=customer_rows,
+                            hot_from=orders.select("customer_id"), **kw)
+    joined = dimension_join(joined, p, "product_id", "_product_id", "inner", dim_rows=product_rows,
+                            hot_from=items.select("product_id"), **kw)
     keep = (
         (clean_text("order_number") != "") & (F.col("_first") != "") & (F.col("_last") != "")
         & (clean_text("customer_email") != "") & (clean_text("product_sku") != "")

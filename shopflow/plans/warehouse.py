@@ -211,11 +211,14 @@ def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: dateti
     written = {"customer": customers, "salesorder": orders, "product": products, "salesorderitem": items}
     _check_rules(ods_rules(written))
     reports = ods_quality(written)
-    counts, audit = [], []
+    together = None
     for name, rep in reports.items():
-        row = rep.collect()[0]
-        counts.append((name, row["row_count"]))
-        audit.append((f"ods.{name}", loaded_at, row["data_quality"]))
+        part = rep.select(F.lit(name).alias("table_name"), "row_count", "data_quality")
+        together = part if together is None else together.unionByName(part)
+    counts, audit = [], []
+    for row in together.collect():
+        counts.append((row["table_name"], row["row_count"]))
+        audit.append((f"ods.{row['table_name']}", loaded_at, row["data_quality"]))
     upsert_audit(store, audit_rows(spark, audit), audit_seed)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

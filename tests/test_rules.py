@@ -178,3 +178,20 @@ def test_backfill_resumes_after_completed_days(spark, sf001):
     done = store.read("lz_backfill_progress").count()
     again = warehouse.landing_backfill(store, src, date(2023, 11, 1), date(2023, 11, 5), days_per_job=2)
     assert again.count() == 15 and store.read("lz_backfill_progress").count() == done + 6
+
+
+def test_mart_split_join_path_matches_broadcast_path(spark, sf001):
+    # The shuffle path with hot customers and products split off gives the same mart.
+    from shopflow.plans.store import mart_from_sources
+    from shopflow.sources.tables import source_tables
+    small = mart_from_sources(spark, sf001)
+    src = source_tables(spark, sf001)
+    vc = validate.valid_customers(src["customer"]).valid
+    vo = validate.valid_orders(src["salesorder"]).valid
+    vi = validate.valid_items(src["salesorderitem"]).valid
+    vp = validate.valid_products(src["salesorderitem"]).valid
+    split = joins.sales_flat(dedup.ods_item(vi), dedup.ods_order(vo), dedup.ods_customer(vc),
+                             dedup.ods_product(vp), customer_rows=10**9, product_rows=10**9,
+                             broadcast_rows=1000, hot_fraction=0.02)
+    assert "Union" in split._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
