@@ -12,14 +12,10 @@ from shopflow.session import materialize
 
 QUINTILES = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
 
-# RFM segments, best first, with the highest score each one takes.
-SEGMENTS = [
-    ("Champions", None),
-    ("Loyal Customers", 500),
-    ("Potential Loyalist", 400),
-    ("Needs Attention", 200),
-    ("At Risk", 100),
-]
+# RFM segments, best first.  A score up to 100 is At Risk, up to 200 Needs
+# Attention, up to 400 Potential Loyalist, up to 500 Loyal Customers, above
+# that Champions (see ``segment_of``).
+SEGMENTS = ["Champions", "Loyal Customers", "Potential Loyalist", "Needs Attention", "At Risk"]
 
 
 def with_constant_key(df: DataFrame) -> DataFrame:
@@ -114,7 +110,7 @@ def quantile_bins(df: DataFrame, col: str, key: str = "customer_id") -> DataFram
 
 def segment_counts(spark: SparkSession, rfm: DataFrame) -> DataFrame:
     """Customers per segment, best first, all five segments present."""
-    labels = spark.createDataFrame([(name, i + 1) for i, (name, _) in enumerate(SEGMENTS)],
+    labels = spark.createDataFrame([(name, i + 1) for i, name in enumerate(SEGMENTS)],
                                    "segment string, segment_order int")
     counts = rfm.groupBy("segment").agg(F.count("*").alias("customers"))
     return (labels.join(F.broadcast(counts), "segment", "left")

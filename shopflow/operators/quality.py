@@ -6,12 +6,11 @@ partial aggregation per task), then turned into rows with ``unpivot``.
 
 from __future__ import annotations
 
-import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.functions.text import clean_text, email_matches
+from shopflow.functions.text import email_matches
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopflow.operators import dedup, joins, validate
 from shopflow.sources.tables import source_tables
@@ -77,10 +76,6 @@ def mart_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
                             product_rows=src["salesorderitem"].count())
 
 
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.where(F.lit(False))
-
-
 def _read_sql(name: str) -> str:
     from pathlib import Path
     return (Path(__file__).with_name(name)).read_text()

@@ -10,7 +10,6 @@ neither written nor audited.
 
 from __future__ import annotations
 
-import json
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import extract, merge, quality
 from shopflow.operators.quality import ValidationError
-from shopflow.plans.store import OperationalStore, build_mart, build_store
+from shopflow.plans.store import OperationalStore, build_mart
 from shopflow.schemas import LOAD_AUDIT
 from shopflow.sources.sinks import TableStore
 

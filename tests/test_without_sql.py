@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 import json
-import math
-import os
 import tempfile
 import uuid
 from datetime import datetime as dt
 from decimal import Decimal as D
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
