@@ -162,19 +162,23 @@ def key_range_chunks(df: DataFrame, key: str, n: int = 4, min_size: int = 1000)
 
 def time_slice_chunks(spark: SparkSession, df: DataFrame, start=DEFAULT_START, end=DEFAULT_END,
                       minutes: int = 360, ts: str = "modified_at") -> DataFrame:
-    """Consecutive slices of ``minutes`` from ``start`` to ``end`` and the changed rows in each."""
-    start = datetime.fromisoformat(str(start)) if not isinstance(start, datetime) else start
-    end = datetime.fromisoformat(str(end)) if not isinstance(end, datetime) else end
-    width = timedelta(minutes=minutes)
-    n = 0
-    while start + n * width < end:
-        n += 1
-    slices = spark.createDataFrame(
-        [(k, start + k * width, min(start + (k + 1) * width, end)) for k in range(n)],
-        "slice_id int, slice_start timestamp_ntz, slice_end timestamp_ntz")
-    secs = F.timestamp_diff("MICROSECOND", _ts(start), F.col(ts))
+    """Consecutive slices of ``minutes`` from ``start`` to ``end`` and the changed rows in each.
+
+    The slices are generated by ``spark.range``, so a long window with short
+    slices is still a distributed table, not a list on the Spark driver.
+    """
+    start = start if isinstance(start, datetime) else datetime.fromisoformat(str(start))
+    end = end if isinstance(end, datetime) else datetime.fromisoformat(str(end))
+    step = minutes * 60 * 1_000_000
+    total = int((end - start) / timedelta(microseconds=1))
+    n = max(0, -(-total // step))
+    slice_start = F.timestamp_add("MICROSECOND", F.col("id") * step, _ts(start))
+    slice_end = F.least(F.timestamp_add("MICROSECOND", (F.col("id") + 1) * step, _ts(start)), _ts(end))
+    slices = spark.range(n).select(F.col("id").cast("int").alias("slice_id"), slice_start.alias("slice_start"),
+                                   slice_end.alias("slice_end"))
+    offset = F.timestamp_diff("MICROSECOND", _ts(start), F.col(ts))
     counted = (window_filter(df, start, end, ts)
-               .groupBy(F.floor(secs / F.lit(minutes * 60 * 1_000_000)).cast("int").alias("slice_id"))
+               .groupBy(F.floor(offset / F.lit(step)).cast("int").alias("slice_id"))
                .agg(F.count("*").alias("row_count")))
     return (slices.join(counted, "slice_id", "left")
             .select("slice_id", "slice_start", "slice_end",

@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def batch_transform(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema=None) -> DataFrame:
@@ -16,12 +18,24 @@ def batch_transform(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], s
 
     ``schema`` is the output schema; by default the input schema.  Pages are
     Arrow batches of ``spark.sql.execution.arrow.maxRecordsPerBatch`` rows.
+    NaN left in floating columns by the page function becomes NULL.
     """
     def pages(it: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for page in it:
             yield fn(page)
 
-    return df.mapInPandas(pages, schema or df.schema)
+    return normalize_nulls(df.mapInPandas(pages, schema or df.schema))
+
+
+def normalize_nulls(df: DataFrame) -> DataFrame:
+    """NaN in float and double columns becomes NULL, as a database column would store it."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = F.when(~F.isnan(c), c)
+        out.append(c.alias(f.name))
+    return df.select(*out)
 
 
 def clean_text_page(page: pd.DataFrame) -> pd.DataFrame:

@@ -195,3 +195,18 @@ def test_mart_split_join_path_matches_broadcast_path(spark, sf001):
                              broadcast_rows=1000, hot_fraction=0.02)
     assert "Union" in split._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
+
+
+def test_normalize_nulls_turns_nan_into_null(spark):
+    from shopflow.operators.transform import normalize_nulls
+    df = spark.createDataFrame([(1, float("nan")), (2, 1.5), (3, None)], "k long, v double")
+    assert {r["k"]: r["v"] for r in normalize_nulls(df).collect()} == {1: None, 2: 1.5, 3: None}
+
+
+def test_time_slices_cover_the_window_and_count_its_rows(spark):
+    rows = [(i, 1, 1, "K", "N", 1, D("1.00"), D("1.00"), dt(2023, 11, 24), dt(2023, 11, 24, h, 30))
+            for i, h in enumerate([0, 5, 6, 23])]
+    out = extract.time_slice_chunks(spark, _items(spark, rows), dt(2023, 11, 24), dt(2023, 11, 25), 420)
+    got = [(r["slice_id"], r["slice_start"].hour, r["slice_end"], r["row_count"]) for r in out.orderBy("slice_id").collect()]
+    assert got == [(0, 0, dt(2023, 11, 24, 7), 3), (1, 7, dt(2023, 11, 24, 14), 0),
+                   (2, 14, dt(2023, 11, 24, 21), 0), (3, 21, dt(2023, 11, 25), 1)]
