@@ -211,3 +211,32 @@ def test_order_stream_upsert_newest_wins_and_quarantines(spark):
     got = {r["id"]: (r["order_number"], r["order_total"]) for r in out.collect()}
     assert got == {1: ("SO1", D("6.00")), 2: ("SO2", D("5.00")), 3: ("SO3", D("1.00"))}
     assert spark.read.parquet(f"{base}/q").count() == 1
+
+
+def test_cascade_keys_follows_deletions_and_merges(spark, sf001, duck):
+    got = W.cascade_keys(spark, sf001).collect()
+    from shopflow.plans.warehouse_sql import MART_WITH_SQL
+    survivors = dict(duck.execute(MART_WITH_SQL + """,
+        s AS (SELECT email, MIN(id) AS keep FROM ods_customer GROUP BY email)
+        SELECT c.id, s.keep FROM ods_customer c JOIN s USING (email)""").fetchall())
+    orders = dict(duck.execute(MART_WITH_SQL + "SELECT id, customer_id FROM ods_order").fetchall())
+    for r in got:
+        if r["table_name"] == "salesorder" and r["action"] == "deleted":
+            assert r["old_parent"] not in survivors and r["new_parent"] is None
+        elif r["table_name"] == "salesorder":
+            assert survivors[r["old_parent"]] == r["new_parent"] != r["old_parent"]
+    deleted_ids = {r[0] for r in duck.execute(MART_WITH_SQL + """SELECT DISTINCT id FROM shop_customer
+        WHERE id IS NOT NULL AND id NOT IN (SELECT id FROM ods_customer)""").fetchall()}
+    expected_orders = {i for i, c in orders.items() if c in deleted_ids or (c in survivors and survivors[c] != c)}
+    assert {r["row_key"] for r in got if r["table_name"] == "salesorder"} == expected_orders
+    deleted = {r["row_key"] for r in got if r["table_name"] == "salesorder" and r["action"] == "deleted"}
+    assert all(r["old_parent"] in deleted for r in got if r["table_name"] == "salesorderitem")
+
+
+def test_batch_transform_cleans_every_page_like_the_column_function(spark, sf001):
+    from shopflow.functions.text import clean_text
+    out = sorted(map(tuple, W.batch_transform_pages(spark, sf001).collect()), key=str)
+    items = W.changed_items(spark, sf001)
+    want = items.select(*[clean_text(c).alias(c) if c in ("product_sku", "product_name") else F.col(c)
+                          for c in items.columns])
+    assert out == sorted(map(tuple, want.collect()), key=str)
