@@ -190,6 +190,8 @@ def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: dateti
                                          dim_rows=n_customers)
     orders, order_orphans = store.write_split(orders_flagged, "_status", ODS["salesorder"], "ods_salesorder_pruned")
 
+    # The deduplicated orders, kept or pruned, as written: read back instead of deduplicated again.
+    order_winners_written = orders.unionByName(order_orphans.drop("_status"))
     item_winners = dedup.ods_item(vi.valid).withColumn("_status", F.lit(None).cast("string"))
     items_flagged = flag_missing_parent(item_winners, "order_id", orders, "id", "_status", "order_missing",
                                         dim_rows=orders.count())
@@ -202,7 +204,8 @@ def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: dateti
                 .unionByName(_as_json_rows(vo.rejected, "salesorder", F.col("reject_reason")))
                 .unionByName(_as_json_rows(vi.rejected, "salesorderitem", F.col("reject_reason")))
                 .unionByName(_as_json_rows(vp.rejected, "product", F.col("reject_reason")))
-                .unionByName(_as_json_rows(vo.valid.exceptAll(order_winners), "salesorder", F.lit("superseded")))
+                .unionByName(_as_json_rows(vo.valid.exceptAll(order_winners_written), "salesorder",
+                                           F.lit("superseded")))
                 .unionByName(_as_json_rows(order_orphans, "salesorder", F.col("_status")))
                 .unionByName(_as_json_rows(item_orphans, "salesorderitem", F.col("_status"))))
     store.write(rejected, "ods_rejected")

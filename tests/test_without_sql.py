@@ -240,3 +240,20 @@ def test_batch_transform_cleans_every_page_like_the_column_function(spark, sf001
     want = items.select(*[clean_text(c).alias(c) if c in ("product_sku", "product_name") else F.col(c)
                           for c in items.columns])
     assert out == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_ods_load_accounts_for_every_order_row(spark, sf001):
+    from shopflow.plans import warehouse
+    from shopflow.sources.sinks import TableStore
+    from shopflow.sources.tables import source_tables
+    store = TableStore(spark, prefix=f"t{uuid.uuid4().hex[:8]}_")
+    src = source_tables(spark, sf001)
+    counts = {r["table_name"]: r["row_count"] for r in warehouse.ods_load(store, src).collect()}
+    rejected = store.read("ods_rejected").where(F.col("source") == "salesorder")
+    by_reason = {r["reject_reason"]: r["count"] for r in rejected.groupBy("reject_reason").count().collect()}
+    raw = src["salesorder"].count()
+    assert counts["salesorder"] + sum(by_reason.values()) == raw
+    assert by_reason.get("superseded", 0) > 0 and by_reason.get("customer_missing", 0) > 0
+    assert counts["salesorder"] == store.read("ods_salesorder").count()
+    audit = {r["table_name"]: r for r in store.read("load_audit").collect()}
+    assert json.loads(audit["ods.salesorder"]["data_quality"])["row_count"] == counts["salesorder"]
