@@ -35,6 +35,14 @@ def in_window(ts, start, end) -> Column:
     return c.isNotNull() & (c >= _ts(start)) & (c < _ts(end))
 
 
+def daily_window(run_time: datetime, days: int = 1, last_loaded: datetime | None = None):
+    """The load window of a run: ``[run_time - days, run_time)``, or ``[last_loaded, last_loaded + days)``
+    when resuming from a saved position."""
+    if last_loaded is not None:
+        return last_loaded, last_loaded + timedelta(days=days)
+    return run_time - timedelta(days=days), run_time
+
+
 def window_filter(df: DataFrame, start=DEFAULT_START, end=DEFAULT_END, ts: str = "modified_at") -> DataFrame:
     return df.where(in_window(ts, start, end))
 

@@ -140,3 +140,23 @@ def nonzero_rows(df: DataFrame, cols) -> DataFrame:
     for c in cols:
         cond = cond & ~F.col(c).eqNullSafe(F.lit(0))
     return df.where(cond)
+
+
+def conform_types(df: DataFrame, lengths: dict[str, int] | None = None, decimals: dict[str, tuple[int, int]] | None = None,
+                  doubles=(), zones: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Conform columns to a target table: cut strings, round decimals, money to double, move wall-clock times.
+
+    ``lengths`` cuts strings to n characters (a VARCHAR(n) assignment);
+    ``decimals`` rounds half-up to (precision, scale); ``doubles`` are cast to
+    double; ``zones`` maps a wall-clock time column to (from_zone, to_zone).
+    """
+    out = df
+    for c, n in (lengths or {}).items():
+        out = out.withColumn(c, cut(c, n))
+    for c, (p, s) in (decimals or {}).items():
+        out = out.withColumn(c, F.round(F.col(c), s).cast(f"decimal({p},{s})"))
+    for c in doubles:
+        out = out.withColumn(c, F.col(c).cast("double"))
+    for c, (src, dst) in (zones or {}).items():
+        out = out.withColumn(c, F.convert_timezone(F.lit(src), F.lit(dst), F.col(c)))
+    return out

@@ -52,6 +52,11 @@ def save_position(store: TableStore, job: str, position: datetime) -> None:
     store.write(merged, "load_position")
 
 
+def next_window(store: TableStore, job: str, run_time: datetime, days: int = 1):
+    """The window a run should load: from the saved position if there is one, else the last ``days``."""
+    return extract.daily_window(run_time, days, saved_position(store, job))
+
+
 def saved_position(store: TableStore, job: str):
     if not store.exists("load_position"):
         return None

@@ -59,3 +59,25 @@ def parse_customer_records(lines: DataFrame, fields=CUSTOMER_FIELDS) -> ParsedRe
         *[_unquote(F.element_at("_f", i + 1)).alias(name) for i, name in enumerate(fields) if i > 0])
     quarantine = tagged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
     return ParsedRecords(rows, quarantine)
+
+
+def read_customer_csv(spark, path: str) -> ParsedRecords:
+    """Read customer CSV files by position under a header, with an explicit schema.
+
+    Doubled quotes inside quoted fields stand for one quote (``escape='"'``),
+    quoted fields may span lines, and a record that does not fit the schema
+    goes to the quarantine with its raw text instead of into the rows.
+    """
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("id", T.LongType())]
+                          + [T.StructField(c, T.StringType()) for c in CUSTOMER_FIELDS[1:]]
+                          + [T.StructField("_corrupt", T.StringType())])
+    raw = (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt")
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+           .withColumn("file_name", F.input_file_name()))
+    rows = raw.where(F.col("_corrupt").isNull() & F.col("id").isNotNull()).drop("_corrupt")
+    quarantine = raw.where(F.col("_corrupt").isNotNull() | F.col("id").isNull()).select(
+        "file_name", F.lit("malformed").alias("reason"), F.col("_corrupt").alias("line"))
+    return ParsedRecords(rows, quarantine)

@@ -210,3 +210,44 @@ def test_time_slices_cover_the_window_and_count_its_rows(spark):
     got = [(r["slice_id"], r["slice_start"].hour, r["slice_end"], r["row_count"]) for r in out.orderBy("slice_id").collect()]
     assert got == [(0, 0, dt(2023, 11, 24, 7), 3), (1, 7, dt(2023, 11, 24, 14), 0),
                    (2, 14, dt(2023, 11, 24, 21), 0), (3, 21, dt(2023, 11, 25), 1)]
+
+
+def test_csv_file_reader_uses_explicit_schema_and_quarantines(spark):
+    import tempfile
+    from shopflow.sources.csv_records import read_customer_csv
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Invented customer records for the test.
+    text = ('id,first_name,last_name,gender,email,billing_address,shipping_address\r\n'
+            '1,Ann,Lee,Female,a@x.com,,"1 Main St, Apt 2"\r\n'
+            '2,"Bo ""B""",Day,Male,b@x.com,"two\nlines",Road\r\n'
+            'x,Bad,Id,Male,c@x.com,,Road\r\n')
+    with open(f"{folder}/customers.csv", "w", newline="") as fh:
+        fh.write(text)
+    parsed = read_customer_csv(spark, folder)
+    rows = {r["id"]: r for r in parsed.rows.collect()}
+    assert sorted(rows) == [1, 2]
+    assert rows[1]["shipping_address"] == "1 Main St, Apt 2" and rows[2]["first_name"] == 'Bo "B"'
+    assert rows[2]["billing_address"] == "two\nlines"
+    assert parsed.quarantine.count() == 1
+
+
+def test_conform_types_and_daily_window(spark):
+    df = spark.createDataFrame([("abcdef", D("1.235"), dt(2024, 1, 1, 12))], "s string, m decimal(10,3), t timestamp_ntz")
+    out = validate.conform_types(df, lengths={"s": 3}, decimals={"m": (10, 2)}, zones={"t": ("Asia/Dubai", "UTC")})
+    row = out.collect()[0]
+    assert row["s"] == "abc" and row["m"] == D("1.24") and row["t"] == dt(2024, 1, 1, 8)
+    assert extract.daily_window(dt(2024, 1, 2)) == (dt(2024, 1, 1), dt(2024, 1, 2))
+    assert extract.daily_window(dt(2024, 1, 9), last_loaded=dt(2024, 1, 3)) == (dt(2024, 1, 3), dt(2024, 1, 4))
+
+
+def test_jdbc_time_slice_predicates_read_the_window_once(spark):
+    import uuid
+    from shopflow.sources.jdbc import jdbc_append, jdbc_create_like, jdbc_scan_slices
+    derby = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    url = f"jdbc:derby:memory:s{uuid.uuid4().hex};create=true"
+    df = spark.createDataFrame([(i, dt(2023, 11, 24, i % 24, 15)) for i in range(48)] + [(99, dt(2023, 11, 25))],
+                               "id long, modified_at timestamp_ntz")
+    jdbc_create_like(df, url, "T", derby)
+    jdbc_append(df, url, "T", 10, derby)
+    got = jdbc_scan_slices(spark, url, "T", "modified_at", dt(2023, 11, 24), dt(2023, 11, 25), 360, properties=derby)
+    assert got.rdd.getNumPartitions() == 4 and sorted(r["id"] for r in got.collect()) == list(range(48))
