@@ -1,11 +1,11 @@
 """The daily warehouse loads: landing, operational store and mart, with checks and audit.
 
 Each layer is computed as one lazy plan from the layer below, written as a
-new table version (the name switches only after the write commits) and read
-back, which also cuts the lineage between layers.  After each layer its
-rules are checked and its quality report is built; only then is its
-``load_audit`` row upserted.  A failed check raises, so a later layer is
-neither written nor audited.
+new table version and read back, which also cuts the lineage between layers.
+The layer's rules are checked on the new versions before any name switches
+to them; only then are the names published, the quality report built and
+the ``load_audit`` row upserted.  A failed check raises: readers keep the
+previous layer, and no later layer is written or audited.
 """
 
 from __future__ import annotations
@@ -185,15 +185,17 @@ def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: dateti
     vo = validate.valid_orders(landing["salesorder"])
     vi = validate.valid_items(landing["salesorderitem"])
     vp = validate.valid_products(landing["salesorderitem"])
-    customers = store.write(dedup.ods_customer(vc.valid), ODS["customer"])
-    products = store.write(dedup.ods_product(vp.valid), ODS["product"])
+    # Everything is staged and published together once the rules hold.
+    customers = store.write(dedup.ods_customer(vc.valid), ODS["customer"], publish=False)
+    products = store.write(dedup.ods_product(vp.valid), ODS["product"], publish=False)
     n_customers, n_products = customers.count(), products.count()
 
     order_winners = dedup.ods_order(vo.valid)
     orders_flagged = flag_missing_parent(order_winners.withColumn("_status", F.lit(None).cast("string")),
                                          "customer_id", customers, "id", "_status", "customer_missing",
                                          dim_rows=n_customers)
-    orders, order_orphans = store.write_split(orders_flagged, "_status", ODS["salesorder"], "ods_salesorder_pruned")
+    orders, order_orphans = store.write_split(orders_flagged, "_status", ODS["salesorder"], "ods_salesorder_pruned",
+                                              publish=False)
 
     # The deduplicated orders, kept or pruned, as written: read back instead of deduplicated again.
     order_winners_written = orders.unionByName(order_orphans.drop("_status"))
@@ -203,7 +205,7 @@ def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: dateti
     items_flagged = flag_missing_parent(items_flagged, "product_id", products, "product_id", "_status",
                                         "product_missing", dim_rows=n_products)
     items, item_orphans = store.write_split(items_flagged, "_status", ODS["salesorderitem"],
-                                            "ods_salesorderitem_pruned")
+                                            "ods_salesorderitem_pruned", publish=False)
 
     rejected = (_as_json_rows(vc.rejected, "customer", F.col("reject_reason"))
                 .unionByName(_as_json_rows(vo.rejected, "salesorder", F.col("reject_reason")))
@@ -213,10 +215,11 @@ def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: dateti
                                            F.lit("superseded")))
                 .unionByName(_as_json_rows(order_orphans, "salesorder", F.col("_status")))
                 .unionByName(_as_json_rows(item_orphans, "salesorderitem", F.col("_status"))))
-    store.write(rejected, "ods_rejected")
+    store.write(rejected, "ods_rejected", publish=False)
 
     written = {"customer": customers, "salesorder": orders, "product": products, "salesorderitem": items}
     _check_rules(ods_rules(written))
+    store.publish()
     reports = ods_quality(written)
     together = None
     for name, rep in reports.items():
@@ -239,8 +242,9 @@ def mart_load(store: TableStore, ods: dict[str, DataFrame] | None = None, loaded
     flat = build_mart(OperationalStore(ods["customer"], ods["salesorder"], ods["product"],
                                        ods["salesorderitem"], {}),
                       customer_rows=ods["customer"].count(), product_rows=ods["product"].count())
-    mart = store.write(flat, MART_TABLE)
+    mart = store.write(flat, MART_TABLE, publish=False)
     quality.raise_on_violations(quality.mart_rule_violations(mart))
+    store.publish()
     rep = quality.quality_report(mart, "item_id", null_cols=["customer_email"],
                                  negative_cols=["order_total", "item_price", "item_unit_total"]).collect()[0]
     upsert_audit(store, audit_rows(spark, [("dm.sales_order_item_flat", loaded_at, rep["data_quality"])]),

@@ -30,6 +30,19 @@ class TableStore:
         self.spark = spark
         self.root = (root or warehouse_root(spark).rstrip("/") + "/shopflow").rstrip("/")
         self.prefix = prefix
+        self._pending: list[str] = []
+
+    def _switch(self, statement: str, publish: bool) -> None:
+        if publish:
+            self.spark.sql(statement)
+        else:
+            self._pending.append(statement)
+
+    def publish(self) -> None:
+        """Switch every staged name to its new version, after the caller's checks passed."""
+        for statement in self._pending:
+            self.spark.sql(statement)
+        self._pending = []
 
     def name(self, table: str) -> str:
         return _ident(self.prefix + table)
@@ -41,8 +54,12 @@ class TableStore:
         return self.spark.table(self.name(table))
 
     def write(self, df: DataFrame, table: str, bucket_by: str | None = None, buckets: int = 16,
-              partition_by: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as a new version of ``table`` and switch the name to it; returns the stored table."""
+              partition_by: list[str] | None = None, publish: bool = True) -> DataFrame:
+        """Write ``df`` as a new version of ``table`` and switch the name to it; returns the stored table.
+
+        With ``publish=False`` the switch waits for :meth:`publish`, and the
+        returned frame reads the new version directly.
+        """
         name = self.name(table)
         version = new_version()
         path = f"{self.root}/{name}/v={version}"
@@ -53,10 +70,11 @@ class TableStore:
         if bucket_by:
             writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
         writer.saveAsTable(vname)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {vname}")
-        return self.spark.table(name)
+        self._switch(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {vname}", publish)
+        return self.spark.table(name if publish else vname)
 
-    def write_split(self, df: DataFrame, status: str, kept: str, rejected: str) -> tuple[DataFrame, DataFrame]:
+    def write_split(self, df: DataFrame, status: str, kept: str, rejected: str,
+                    publish: bool = True) -> tuple[DataFrame, DataFrame]:
         """Write ``df`` once, partitioned by ``status``; publish the NULL-status rows as ``kept``
         and the others as ``rejected``.  Both views switch after the single write commits."""
         name = self.name(kept) + "__split"
@@ -66,11 +84,13 @@ class TableStore:
         (df.write.format("parquet").option("path", path).mode("errorifexists").partitionBy(status)
          .saveAsTable(vname))
         cols = ", ".join(f"`{c}`" for c in df.columns if c != status)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(kept)} AS SELECT {cols} FROM {vname} "
-                       f"WHERE `{status}` IS NULL")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(rejected)} AS SELECT {cols}, `{status}` FROM {vname} "
-                       f"WHERE `{status}` IS NOT NULL")
-        return self.read(kept), self.read(rejected)
+        kept_sql = f"SELECT {cols} FROM {vname} WHERE `{status}` IS NULL"
+        rejected_sql = f"SELECT {cols}, `{status}` FROM {vname} WHERE `{status}` IS NOT NULL"
+        self._switch(f"CREATE OR REPLACE VIEW {self.name(kept)} AS {kept_sql}", publish)
+        self._switch(f"CREATE OR REPLACE VIEW {self.name(rejected)} AS {rejected_sql}", publish)
+        if publish:
+            return self.read(kept), self.read(rejected)
+        return self.spark.sql(kept_sql), self.spark.sql(rejected_sql)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

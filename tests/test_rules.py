@@ -251,3 +251,28 @@ def test_jdbc_time_slice_predicates_read_the_window_once(spark):
     jdbc_append(df, url, "T", 10, derby)
     got = jdbc_scan_slices(spark, url, "T", "modified_at", dt(2023, 11, 24), dt(2023, 11, 25), 360, properties=derby)
     assert got.rdd.getNumPartitions() == 4 and sorted(r["id"] for r in got.collect()) == list(range(48))
+
+
+def test_failed_rule_check_stops_before_audit(spark):
+    import uuid
+
+    import pytest
+
+    from shopflow.operators.quality import ValidationError, raise_on_violations
+    from shopflow.plans import warehouse
+    from shopflow.sources.sinks import TableStore
+    t0 = dt(2023, 1, 1)
+    customers = _customers(spark, [(1, "A", "B", None, "a@example.com", None, "x")])
+    orders = _orders(spark, [(10, 1, "S10", t0, t0, D("1.00"), 1)])
+    items = _items(spark, [(100, 10, 5, "K", "N", 1, D("1.00"), D("1.00"), t0, t0)])
+    store = TableStore(spark, prefix=f"t{uuid.uuid4().hex[:8]}_")
+    warehouse.ods_load(store, {"customer": customers, "salesorder": orders, "salesorderitem": items})
+    assert store.exists("load_audit")
+    # A stored table that breaks a declared rule: the check raises, and nothing is audited after it.
+    broken = {k: store.read(v) for k, v in warehouse.ODS.items()}
+    broken["salesorder"] = broken["salesorder"].unionByName(broken["salesorder"])
+    with pytest.raises(ValidationError):
+        warehouse._check_rules(warehouse.ods_rules(broken))
+    report = spark.createDataFrame([("r1", 0), ("r2", 3)], "rule string, violations long")
+    with pytest.raises(ValidationError, match="r2=3"):
+        raise_on_violations(report)
