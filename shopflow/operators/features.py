@@ -155,14 +155,46 @@ def mart_features(mart: DataFrame) -> DataFrame:
                       "high_value_item", "email_domain", "gender_encoded")
 
 
-def segment_monthly_sales(mart: DataFrame, rfm: DataFrame) -> DataFrame:
-    """Sales, orders and active customers per (segment, month); each row takes its customer's segment."""
+def customer_months(mart: DataFrame) -> DataFrame:
+    """Per (customer, name, month): last order time, distinct orders and exact sales (decimal).
+
+    An order belongs to one customer and one month, so order counts and
+    sales add up exactly across months; RFM inputs and segment sales both
+    come from this much smaller table.
+    """
+    return mart.groupBy("customer_id", "customer_name",
+                        F.date_format("order_created_at", "yyyy-MM").alias("order_month")).agg(
+        F.max("order_created_at").alias("last_order_date"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum(F.col("item_unit_total").cast("decimal(18,2)")).alias("sales"))
+
+
+def rfm_base_from_months(months: DataFrame) -> DataFrame:
+    """:func:`rfm_base` computed from :func:`customer_months` rows."""
+    per_customer = months.groupBy("customer_id", "customer_name").agg(
+        F.max("last_order_date").alias("last_order_date"),
+        F.sum("orders").cast("bigint").alias("frequency"),
+        F.sum("sales").cast("double").alias("monetary"))
+    latest = months.agg(F.max("last_order_date").alias("_latest"))
+    return (attach_row(per_customer, latest)
+            .withColumn("recency_days", F.datediff(F.to_date("_latest"), F.to_date("last_order_date")))
+            .drop("_latest"))
+
+
+def segment_monthly_sales(mart: DataFrame) -> DataFrame:
+    """Sales, orders and active customers per (segment, month); each row takes its customer's segment.
+
+    The mart is reduced once to customer-month rows (materialised); the
+    segments come from those rows and join back to them, not to item rows.
+    """
     from shopflow.operators.joins import dimension_join
+    months = materialize(customer_months(mart))
+    rfm = rfm_scores(rfm_base_from_months(months))
     seg = rfm.select(F.col("customer_id").alias("_cid"), "segment")
-    tagged = dimension_join(mart, seg, "customer_id", "_cid", "inner")
-    return tagged.groupBy("segment", F.date_format("order_created_at", "yyyy-MM").alias("order_month")).agg(
-        money_sum("item_unit_total").alias("total_sales"),
-        F.count_distinct("order_id").alias("total_orders"),
+    tagged = dimension_join(months, seg, "customer_id", "_cid", "inner")
+    return tagged.groupBy("segment", "order_month").agg(
+        F.sum("sales").cast("double").alias("total_sales"),
+        F.sum("orders").cast("bigint").alias("total_orders"),
         F.count_distinct("customer_id").alias("customers"))
 
 

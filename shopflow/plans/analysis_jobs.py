@@ -94,8 +94,7 @@ def segment_counts(spark, data_dir):
 
 
 def segment_monthly_sales(spark, data_dir):
-    m = mart(spark, data_dir)
-    return features.segment_monthly_sales(m, features.customer_rfm(m))
+    return features.segment_monthly_sales(mart(spark, data_dir))
 
 
 def top_customers(spark, data_dir):
