@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from shopflow.operators.dedup import latest_per_key
 from shopflow.operators.merge import newest_wins
-from shopflow.session import checkpoint_dir
+from shopflow.session import checkpoint_dir, materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -56,11 +56,11 @@ def merge_newest(spark: SparkSession, batch: DataFrame, target_path: str, key: s
     cols = batch.columns
     incoming = latest_per_key(batch.where(F.col(key).isNotNull()), key,
                               [F.col(ts).desc_nulls_last()] + [F.col(c).asc() for c in cols if c not in (key, ts)])
-    incoming = incoming.withColumn("bucket", bucket_of(key, buckets))
-    touched = incoming.select("bucket").distinct()
+    incoming = materialize(incoming.withColumn("bucket", bucket_of(key, buckets)))
+    # At most ``buckets`` values: a static filter, so only those partitions are listed and read.
+    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
     if _exists(spark, target_path):
-        stored = (spark.read.parquet(target_path)
-                  .join(F.broadcast(touched), "bucket", "left_semi"))
+        stored = spark.read.parquet(target_path).where(F.col("bucket").isin(touched))
         merged = newest_wins(stored.select(*cols, "bucket"), incoming.select(*cols, "bucket"), key, ts)
     else:
         merged = incoming.select(*cols, "bucket")
