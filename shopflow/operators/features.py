@@ -126,15 +126,22 @@ def high_value_flag(mart: DataFrame, col: str = "item_unit_total", q: float = 0.
             .drop("_threshold"))
 
 
-def label_encode(df: DataFrame, col: str, out: str, fill: str = "Unknown") -> DataFrame:
+def label_encode(df: DataFrame, col: str, out: str, fill: str = "Unknown", small_labels: int = 10_000) -> DataFrame:
     """0-based position of the (NULL-filled) label among the distinct labels sorted by code point.
 
-    The distinct labels are a small set; they are ranked once and broadcast.
+    The distinct labels are materialised and counted.  A few labels are
+    ranked in one window and broadcast; beyond ``small_labels`` they are
+    numbered with the distributed row index and joined by shuffle.
     """
+    from shopflow.operators.extract import global_row_index
     label = F.coalesce(F.col(col), F.lit(fill))
-    labels = df.select(label.alias("_label")).distinct()
-    ranked = labels.withColumn(out, (F.row_number().over(Window.orderBy("_label")) - 1).cast("int"))
-    return df.withColumn("_label", label).join(F.broadcast(ranked), "_label").drop("_label")
+    labels = materialize(df.select(label.alias("_label")).distinct())
+    tagged = df.withColumn("_label", label)
+    if labels.count() <= small_labels:
+        ranked = labels.withColumn(out, (F.row_number().over(Window.orderBy("_label")) - 1).cast("int"))
+        return tagged.join(F.broadcast(ranked), "_label").drop("_label")
+    ranked = global_row_index(labels, [F.col("_label")], "_idx").select("_label", F.col("_idx").cast("int").alias(out))
+    return tagged.join(ranked, "_label").drop("_label")
 
 
 def date_features(df: DataFrame, ts: str = "order_created_at") -> DataFrame:

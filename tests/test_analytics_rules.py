@@ -113,3 +113,15 @@ def test_exact_quantiles_paths_agree(spark):
         assert small[k] == pytest.approx(big[k], rel=1e-12)
         g, p = k
         assert small[k] == pytest.approx(float(np.quantile(vals[np.arange(len(vals)) % 3 == g], p)))
+
+
+def test_segment_boundaries_and_label_codes(spark):
+    df = spark.createDataFrame([(s,) for s in [100, 101, 200, 201, 400, 401, 500, 501, 555]], "score int")
+    got = [r[0] for r in df.select(features.segment_of(df["score"])).collect()]
+    assert got == ["At Risk", "Needs Attention", "Needs Attention", "Potential Loyalist", "Potential Loyalist",
+                   "Loyal Customers", "Loyal Customers", "Champions", "Champions"]
+    g = spark.createDataFrame([("Male",), (None,), ("Female",), ("Male",)], "customer_gender string")
+    small = sorted(((r[0], r[1]) for r in features.label_encode(g, "customer_gender", "code").collect()), key=str)
+    large = sorted(((r[0], r[1]) for r in features.label_encode(g, "customer_gender", "code", small_labels=0)
+                    .collect()), key=str)
+    assert small == large == sorted([("Male", 1), (None, 2), ("Female", 0), ("Male", 1)], key=str)
