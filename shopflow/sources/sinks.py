@@ -31,6 +31,9 @@ class TableStore:
         self.root = (root or warehouse_root(spark).rstrip("/") + "/shopflow").rstrip("/")
         self.prefix = prefix
         self._pending: list[str] = []
+        # Versions written through this store, so a job reads what it wrote
+        # even if another job switches the same name meanwhile.
+        self._written: dict[str, DataFrame] = {}
 
     def _switch(self, statement: str, publish: bool) -> None:
         if publish:
@@ -47,12 +50,15 @@ class TableStore:
     def name(self, table: str) -> str:
         return _ident(self.prefix + table)
 
-    def exists(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table))
-
     def read(self, table: str) -> DataFrame:
+        """The version this store wrote last under ``table``, else the published table."""
+        if table in self._written:
+            return self._written[table]
         return self.spark.table(self.name(table))
 
+    def exists(self, table: str) -> bool:
+        return table in self._written or self.spark.catalog.tableExists(self.name(table))
+
     def write(self, df: DataFrame, table: str, bucket_by: str | None = None, buckets: int = 16,
               partition_by: list[str] | None = None, publish: bool = True) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and switch the name to it; returns the stored table.
@@ -71,7 +77,8 @@ class TableStore:
             writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
         writer.saveAsTable(vname)
         self._switch(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {vname}", publish)
-        return self.spark.table(name if publish else vname)
+        self._written[table] = self.spark.table(vname)
+        return self._written[table]
 
     def write_split(self, df: DataFrame, status: str, kept: str, rejected: str,
                     publish: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -88,9 +95,9 @@ class TableStore:
         rejected_sql = f"SELECT {cols}, `{status}` FROM {vname} WHERE `{status}` IS NOT NULL"
         self._switch(f"CREATE OR REPLACE VIEW {self.name(kept)} AS {kept_sql}", publish)
         self._switch(f"CREATE OR REPLACE VIEW {self.name(rejected)} AS {rejected_sql}", publish)
-        if publish:
-            return self.read(kept), self.read(rejected)
-        return self.spark.sql(kept_sql), self.spark.sql(rejected_sql)
+        self._written[kept] = self.spark.sql(kept_sql)
+        self._written[rejected] = self.spark.sql(rejected_sql)
+        return self._written[kept], self._written[rejected]
 
 
 def write_csv(df: DataFrame, path: str) -> None:
