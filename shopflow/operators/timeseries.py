@@ -13,19 +13,20 @@ from pyspark.sql import functions as F
 from shopflow.functions.money import money_sum
 
 
-def calendar(periods: DataFrame, by=(), day: str = "day") -> DataFrame:
-    """Every day from each series' first to its last day."""
-    by = list(by)
-    span = periods.groupBy(*by).agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
-    return span.select(*by, F.explode(F.sequence("_lo", "_hi")).alias(day))
-
-
 def fill_days(daily: DataFrame, value: str, by=(), day: str = "day") -> DataFrame:
-    """Daily values with every missing day of a series filled with 0."""
+    """Daily values with every missing day of a series filled with 0.
+
+    Each observed day expands to itself and the empty days up to the next
+    observed day (a ``lead`` over the series), so no calendar is joined
+    back and the rows stay partitioned by series for the windows after it.
+    """
     by = list(by)
-    cal = calendar(daily, by, day)
-    return (cal.join(daily, by + [day], "left")
-            .select(*by, day, F.coalesce(F.col(value), F.lit(0.0)).alias(value)))
+    w = Window.partitionBy(*by).orderBy(day)
+    upto = F.coalesce(F.date_sub(F.lead(day).over(w), 1), F.col(day))
+    spread = (daily.withColumn("_upto", upto)
+              .select(*by, day, value, F.explode(F.sequence(F.col(day), F.col("_upto"))).alias("_d")))
+    return spread.select(*by, F.col("_d").alias(day),
+                         F.when(F.col("_d") == F.col(day), F.col(value)).otherwise(F.lit(0.0)).alias(value))
 
 
 def trailing_mean(df: DataFrame, value: str, n: int, out: str, by=(), order: str = "day") -> DataFrame:
