@@ -257,3 +257,36 @@ def test_ods_load_accounts_for_every_order_row(spark, sf001):
     assert counts["salesorder"] == store.read("ods_salesorder").count()
     audit = {r["table_name"]: r for r in store.read("load_audit").collect()}
     assert json.loads(audit["ods.salesorder"]["data_quality"])["row_count"] == counts["salesorder"]
+
+
+def test_landing_load_advances_the_saved_window(spark, sf001):
+    from shopflow.plans import warehouse
+    from shopflow.sources.sinks import TableStore
+    from shopflow.sources.tables import source_tables
+    store = TableStore(spark, prefix=f"t{uuid.uuid4().hex[:8]}_")
+    src = source_tables(spark, sf001)
+    assert warehouse.next_window(store, "landing", dt(2023, 11, 25)) == (dt(2023, 11, 24), dt(2023, 11, 25))
+    counts = {r["table_name"]: r["row_count"] for r in
+              warehouse.landing_load(store, src, dt(2023, 11, 24), dt(2023, 11, 25)).collect()}
+    assert counts["salesorderitem"] == store.read("lz_salesorderitem").count()
+    assert warehouse.next_window(store, "landing", dt(2023, 12, 9)) == (dt(2023, 11, 25), dt(2023, 11, 26))
+    audit = {r["table_name"]: r["data_quality"] for r in store.read("load_audit").collect()}
+    assert audit["lz.customer"] is None and audit["lz.salesorderitem"] is None
+
+
+def test_summary_is_replaced_whole_and_analysis_run_saves_its_outputs(spark, sf001):
+    from shopflow.sources.sinks import TableStore
+    first = A.summary_publish(spark, sf001).collect()
+    second = A.summary_publish(spark, sf001).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, second))
+    assert spark.table("monthly_sales_summary").count() == len(second)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rfm = A.analysis_report(spark, sf001, out_dir=out)
+    assert rfm.count() == A.customer_rfm(spark, sf001).count()
+    monthly = spark.read.option("header", True).csv(f"{out}/sales_monthly")
+    assert "order_month" in monthly.columns and monthly.count() == len(second)
+    assert spark.read.option("header", True).csv(f"{out}/customer_rfm").count() == rfm.count()
+    assert spark.read.parquet(f"{out}/mart_features").count() == A.mart(spark, sf001).count()
+    total = sum(r["total_sales"] for r in second)
+    assert total == pytest.approx(sum(r["monetary"] for r in rfm.collect()))
+    assert TableStore(spark).exists("customer_rfm")
