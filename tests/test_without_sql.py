@@ -290,3 +290,22 @@ def test_summary_is_replaced_whole_and_analysis_run_saves_its_outputs(spark, sf0
     total = sum(r["total_sales"] for r in second)
     assert total == pytest.approx(sum(r["monetary"] for r in rfm.collect()))
     assert TableStore(spark).exists("customer_rfm")
+
+
+def test_bucketed_mart_has_sixteen_buckets_and_consolidation_removes_them(spark, sf001):
+    import re
+
+    def current_version():
+        text = spark.sql("SHOW CREATE TABLE mart_bucketed").collect()[0][0]
+        return re.search(r"mart_bucketed__v[0-9a-f]+", text).group(0)
+
+    def buckets(table):
+        info = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        return info.get("Num Buckets"), info.get("Bucket Columns")
+
+    stored = W.hash_bucket_table(spark, sf001)
+    assert buckets(current_version()) == ("16", "[`item_id`]")
+    plain = W.consolidate_table(spark, sf001)
+    assert buckets(current_version()) == (None, None)
+    assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
+    assert spark.table("mart_bucketed").count() == stored.count()
