@@ -309,3 +309,16 @@ def test_bucketed_mart_has_sixteen_buckets_and_consolidation_removes_them(spark,
     assert buckets(current_version()) == (None, None)
     assert sorted(map(tuple, plain.collect()), key=str) == sorted(map(tuple, stored.collect()), key=str)
     assert spark.table("mart_bucketed").count() == stored.count()
+
+
+def test_failed_jdbc_append_leaves_no_partial_load(spark):
+    from shopflow.sources.jdbc import _execute
+    url = f"jdbc:derby:memory:f{uuid.uuid4().hex};create=true"
+    _execute(spark, url, ['CREATE TABLE T ("k" BIGINT NOT NULL, "v" VARCHAR(10))'], DERBY)
+    good = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    assert jdbc_append(good, url, "T", batch_size=1, properties=DERBY) == 2
+    bad = spark.createDataFrame([(3, "c"), (None, "d"), (4, "e")], "k long, v string")
+    with pytest.raises(Exception):
+        jdbc_append(bad, url, "T", batch_size=1, properties=DERBY)
+    back = jdbc_scan(spark, url, table="T", properties=DERBY).collect()
+    assert sorted(r["k"] for r in back) == [1, 2]
