@@ -27,7 +27,8 @@ from shopflow.llm.samples import fold
 from shopflow.llm.words import bounded, encode_texts, lower_byte_words
 from shopflow.session import checkpoint_dir
 
-FRAME_CHARS = 16_000_000
+#: Characters to a chunk; a task holds the arrays of one chunk at a time.
+FRAME_CHARS = 8_000_000
 #: Class 0 is the end of a text; then come the frequent words, then the hashed endings.
 FREQUENT, ENDINGS = 7, 16
 CLASSES = 1 + FREQUENT + ENDINGS
@@ -132,20 +133,21 @@ def contexts(row: Row, frequent: np.ndarray) -> Contexts:
     is_word = np.ones(len(text), bool)
     is_word[last] = False
     word_at = np.flatnonzero(is_word)
-    kinds, words = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
+    kinds, words = np.zeros(len(text), np.int32), np.zeros(len(text), np.int64)
     kinds[word_at], words[word_at] = by_word[codes], hashes[codes]
-    since = np.arange(len(text)) - np.repeat(last - sizes + 1, sizes)
+    since = (np.arange(len(text)) - np.repeat(last - sizes + 1, sizes)).astype(np.int32)
 
     def back(values: np.ndarray, steps: int) -> np.ndarray:
-        moved = np.full(len(values), -1)
+        moved = np.full(len(values), -1, values.dtype)
         moved[steps:] = values[:-steps] if steps < len(values) else values[:0]
         moved[since < steps] = -1
         return moved
 
-    parts = [back(words, 1), back(words, 2), (back(kinds, 1) + 1) * (CLASSES + 1) + back(kinds, 3) + 1]
+    features = (lambda: back(words, 1), lambda: back(words, 2),
+                lambda: (back(kinds, 1) + 1) * (CLASSES + 1) + back(kinds, 3) + 1)
     buckets = np.empty((len(text), FEATURES), np.uint16)
-    for i, part in enumerate(parts):
-        mixed = (part.astype(np.uint64) * np.uint64(FEATURES) + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)
+    for i, feature in enumerate(features):
+        mixed = (feature().astype(np.uint64) * np.uint64(FEATURES) + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)
         buckets[:, i] = mixed >> np.uint64(64 - BITS)
     return Contexts(kinds, buckets, text, word_at)
 
