@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.samples import fold
-from shopflow.llm.words import bounded, encode_texts, lower_byte_words
+from shopflow.llm.words import arrow_batch_bytes, bounded, encode_texts, lower_byte_words
 from shopflow.session import checkpoint_dir
 
 #: Characters to a chunk; a task holds the arrays of one chunk at a time.
@@ -37,7 +37,7 @@ BITS = 15
 FEATURES = 3
 MINIBATCH, RATE = 16_384, 0.3
 ROUNDS = 2
-CHUNK_SCHEMA = "chunk string, doc_ids binary, held binary, ends binary, codes binary, hashes binary, endings binary, words array<binary>, counts array<long>"
+CHUNK_SCHEMA = "chunk long, doc_ids binary, held binary, ends binary, codes binary, hashes binary, endings binary, words array<binary>, counts array<long>"
 
 
 class CorpusCounts(NamedTuple):
@@ -69,12 +69,13 @@ def to_chunks(documents: DataFrame, folds: int, held_out: int) -> DataFrame:
                 counts = np.bincount(words.codes[~held[words.text_of_word]], minlength=len(words.vocabulary))
                 hashes = np.fromiter(map(zlib.crc32, words.vocabulary), "<u4", len(words.vocabulary))
                 endings = np.fromiter((zlib.crc32(word[-2:]) % ENDINGS for word in words.vocabulary), np.uint8, len(words.vocabulary))
-                yield pd.DataFrame([[uuid.uuid4().hex, rows["doc_id"].to_numpy("<i8").tobytes(), held.tobytes(), words.ends.astype("<i8").tobytes(),
+                yield pd.DataFrame([[uuid.uuid4().int >> 65, rows["doc_id"].to_numpy("<i8").tobytes(), held.tobytes(), words.ends.astype("<i8").tobytes(),
                                      words.codes.astype("<i4").tobytes(), hashes.tobytes(), endings.tobytes(), words.vocabulary, counts]],
                                    columns=[field.split()[0] for field in CHUNK_SCHEMA.split(", ")])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), (fold(F.col("doc_id"), folds) == held_out).alias("held_out"))
-    return stored(rows.mapInPandas(encode, CHUNK_SCHEMA))
+    with arrow_batch_bytes(documents.sparkSession, FRAME_CHARS):
+        return stored(rows.mapInPandas(encode, CHUNK_SCHEMA))
 
 
 def word_counts(chunks: DataFrame) -> DataFrame:

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import SparkSession
 
 BATCH_CHARS = 8_000_000
 
@@ -73,3 +75,18 @@ def bounded(texts: pd.Series, chars: int = BATCH_CHARS) -> Iterator[pd.Series]:
     for start, stop in zip(edges, edges[1:], strict=False):
         if stop > start:
             yield texts.iloc[start:stop]
+
+
+@contextmanager
+def arrow_batch_bytes(spark: SparkSession, size: int) -> Iterator[None]:
+    """While open, rows go to Python in batches of about ``size`` bytes, so a task's memory follows neither row count nor text length."""
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, str(size))
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
