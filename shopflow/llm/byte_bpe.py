@@ -16,7 +16,9 @@ from shopflow.llm.words import bounded, encode_texts
 
 #: The public split pattern of the rank files: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAME_CHARS = 24_000_000
+SPLITTER = regex.compile(SPLIT)
+#: Characters whose words are merged together.
+FRAME_CHARS = 12_000_000
 
 
 def read_ranks(rank_file: str) -> list[bytes]:
@@ -46,23 +48,29 @@ class ByteBpe:
         ids, ends = tokens.astype("<u4").tobytes(), (4 * np.cumsum(counts)).tolist()
         return [ids[start:end] for start, end in zip([0, *ends], ends, strict=False)]
 
+    def encode_texts(self, texts: pd.Series) -> list[bytes]:
+        """Ids of each whole text; its distinct words are merged once."""
+        words = encode_texts(texts, SPLITTER.findall)
+        encoded = self.encode(words.vocabulary)
+        return [b"".join(map(encoded.__getitem__, words.codes[start:end].tolist()))
+                for start, end in zip(words.starts, words.ends, strict=True)]
+
+    def decode(self, ids: bytes) -> bytes:
+        """The text's bytes."""
+        return b"".join(map(self.vocabulary.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
 
 def encode_text(text: Column, rank_file: str) -> Column:
     """Token ids of each whole text as little-endian unsigned 32-bit integers; NULL and empty texts give no ids.
 
-    Text that looks like a special token is ordinary text.  The distinct words of
-    a batch of rows are merged together, each once.
+    Text that looks like a special token is ordinary text.
     """
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = ByteBpe(read_ranks(rank_file))
-        split = regex.compile(SPLIT).findall
         for batch in batches:
             for texts in bounded(batch, FRAME_CHARS):
-                words = encode_texts(texts, split)
-                encoded = bpe.encode(words.vocabulary)
-                yield pd.Series([b"".join(map(encoded.__getitem__, words.codes[start:end].tolist()))
-                                 for start, end in zip(words.starts, words.ends, strict=True)], dtype=object)
+                yield pd.Series(bpe.encode_texts(texts), dtype=object)
 
     return encode(text.cast("string"))
 
@@ -71,15 +79,24 @@ def decode_ids(ids: Column, rank_file: str) -> Column:
     """UTF-8 bytes of token ids as ``encode_text`` returns them; NULL stays NULL."""
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = read_ranks(rank_file).__getitem__
+        bpe = ByteBpe(read_ranks(rank_file))
         for batch in batches:
-            yield pd.Series([None if data is None else b"".join(map(token, np.frombuffer(data, "<u4").tolist()))
-                             for data in batch], dtype=object)
+            yield pd.Series([None if data is None else bpe.decode(data) for data in batch], dtype=object)
 
     return decode(ids)
 
 
 def encode_decode(documents: DataFrame, rank_file: str) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``decoded`` bytes of every row; other columns are ignored, repeated rows stay."""
-    ids = documents.select("doc_id", encode_text(F.col("text"), rank_file).alias("ids"))
-    return ids.select("doc_id", "ids", decode_ids(F.col("ids"), rank_file).alias("decoded"))
+    """``doc_id``, ``ids`` and the ``decoded`` bytes of every row; other columns are ignored, repeated rows stay.
+
+    Both directions run in one pass, so each task needs one Python worker.
+    """
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = ByteBpe(read_ranks(rank_file))
+        for batch in batches:
+            for texts in bounded(batch, FRAME_CHARS):
+                ids = bpe.encode_texts(texts)
+                yield pd.DataFrame({"ids": ids, "decoded": list(map(bpe.decode, ids))})
+
+    return documents.select("doc_id", both(F.col("text").cast("string")).alias("coded")).select("doc_id", "coded.*")

@@ -87,6 +87,8 @@ def test_byte_bpe_equals_tiktoken_and_decodes_exactly(odd_documents, odd_texts):
         text = odd_texts[row.doc_id] or ""
         assert np.frombuffer(bytes(row.ids), "<u4").tolist() == encoding.encode_ordinary(text)
         assert bytes(row.decoded) == text.encode()
+    ids = byte_bpe.encode_text(F.col("text"), rank_file)
+    assert odd_documents.where(byte_bpe.decode_ids(ids, rank_file) != F.coalesce("text", F.lit("")).cast("binary")).count() == 0
 
 
 def fingerprint_by_force(text):
