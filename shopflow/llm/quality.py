@@ -82,7 +82,7 @@ def fit_ordinal(rows: np.ndarray, buckets: np.ndarray, values: np.ndarray, grade
 def train_quality(documents: DataFrame, ratings: DataFrame) -> QualityModel:
     """Fit on at most ``SAMPLE`` of ``ratings`` (``doc_id``, integer ``grade`` from 0), chosen by hashed id."""
     rated = ratings.where("grade >= 0").select("doc_id", F.col("grade").cast("long"), F.lit(0).alias("all"))
-    sample = sampled_texts(documents, rated, "all", SAMPLE).join(rated.drop("all"), "doc_id").select("grade", "text")
+    sample = sampled_texts(documents, rated, "all", SAMPLE).select("grade", "text")
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
