@@ -11,19 +11,15 @@ def fold(doc_id: Column, folds: int) -> Column:
     return (F.crc32(doc_id.cast("long").cast("string").cast("binary")) % folds).cast("int")
 
 
-#: Parts in which a group is thinned before its sample is drawn.
-PARTS = 256
-
-
 def sampled_texts(documents: DataFrame, rows: DataFrame, group: str, size: int) -> DataFrame:
     """At most ``size`` of ``rows`` (``doc_id``, ``group`` and others) per group value, by hashed id, with their whole texts.
 
-    The choice reads ids only.  Each of ``PARTS`` parts of a group first keeps its own
-    ``size`` lowest hashes, so a group with most rows is never sorted in one task.
-    The chosen ids, ``size`` per group at most, are broadcast to fetch the texts.
+    The choice reads ids only.  A group is first thinned to the share of hashes that
+    holds about twice ``size`` of its rows, so no task sorts a large group.  The
+    chosen ids, ``size`` per group at most, are broadcast to fetch the texts.
     """
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = rows.withColumn("part", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(PARTS)))
-    for keys in ([group, "part"], [group]):
-        chosen = chosen.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where(F.col("place") <= size)
-    return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen.drop("part", "place")), "doc_id")
+    shares = rows.groupBy(group).agg(((2 * size + 100) / F.count("*")).alias("share"))
+    place = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = (rows.join(F.broadcast(shares), group).where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+              .withColumn("place", place).where(F.col("place") <= size).drop("share", "place"))
+    return documents.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
