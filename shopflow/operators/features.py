@@ -27,14 +27,14 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return with_constant_key(df).join(F.broadcast(with_constant_key(one_row)), "_one").drop("_one")
 
 
-def rfm_base(mart: DataFrame) -> DataFrame:
-    """Per (customer_id, customer_name): last order time, distinct orders, sales and days since the last order.
+def rfm_base(mart: DataFrame, by: tuple[str, ...] = ("customer_id", "customer_name")) -> DataFrame:
+    """Per customer, or per value of ``by``: last order time, distinct orders, sales and days since the last order.
 
     Recency is measured to the latest order day of the whole mart, a one-row
     aggregate joined back by broadcast.  A customer with a tenth of all
     orders is pre-aggregated map-side before the shuffle on the customer key.
     """
-    per_customer = mart.groupBy("customer_id", "customer_name").agg(
+    per_customer = mart.groupBy(*by).agg(
         F.max("order_created_at").alias("last_order_date"),
         F.count_distinct("order_id").alias("frequency"),
         money_sum("item_unit_total").alias("monetary"))
@@ -101,6 +101,13 @@ def customer_rfm(mart: DataFrame, approx: bool = False) -> DataFrame:
     return rfm_scores(rfm_base(mart), approx).select(*RFM_COLUMNS)
 
 
+def product_rfm(mart: DataFrame) -> DataFrame:
+    """The customers' scoring rule applied to products, without segments."""
+    return rfm_scores(rfm_base(mart, ("product_id", "product_name"))).select(
+        "product_id", "product_name", "last_order_date", "frequency", "monetary", "recency_days",
+        "R_score", "F_score", "M_score", "RFM_score")
+
+
 def quantile_bins(df: DataFrame, col: str, key: str = "customer_id") -> DataFrame:
     """Zero-based quintile bin of ``col`` per row: ``key``, the value and ``bin``."""
     edges = _edges_row(df, [col], approx=False)

@@ -27,7 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LIMIT = 0.995
+#: The search runs over u with phi = tanh(u), likewise theta, which spans all of (-1, 1); this u is 1 - 1e-7.
+_REACH = 8.4
 
 
 def profile_nll(phi: np.ndarray, theta: np.ndarray, y: np.ndarray, mask: np.ndarray):
@@ -66,29 +67,30 @@ def profile_nll(phi: np.ndarray, theta: np.ndarray, y: np.ndarray, mask: np.ndar
     return nll, mu, a_y, a_1
 
 
-def fit_many(y: np.ndarray, mask: np.ndarray, starts: int = 3, levels: int = 16):
+def fit_many(y: np.ndarray, mask: np.ndarray, starts: int = 6, levels: int = 16):
     """Exact-likelihood (phi, theta, mu, next prediction) of each row's series."""
     p = y.shape[0]
-    coarse = np.linspace(-0.95, 0.95, 21)
+    coarse = np.linspace(-3.5, 3.5, 29)
     gp, gt = np.meshgrid(coarse, coarse, indexing="ij")
     phi = np.broadcast_to(gp.ravel(), (p, gp.size)).copy()
     theta = np.broadcast_to(gt.ravel(), (p, gt.size)).copy()
-    nll, _, _, _ = profile_nll(phi, theta, y, mask)
+    nll, _, _, _ = profile_nll(np.tanh(phi), np.tanh(theta), y, mask)
     best = np.argsort(nll, axis=1)[:, :starts]
     cp = np.take_along_axis(phi, best, 1)
     ct = np.take_along_axis(theta, best, 1)
-    offs = np.arange(-4, 5)
+    offs = np.arange(-3, 4)
     op, ot = np.meshgrid(offs, offs, indexing="ij")
     op, ot = op.ravel().astype(float), ot.ravel().astype(float)
     h = coarse[1] - coarse[0]
     for _ in range(levels):
         h /= 2.0
-        cand_p = np.clip(cp[:, :, None] + op[None, None, :] * h, -_LIMIT, _LIMIT).reshape(p, -1)
-        cand_t = np.clip(ct[:, :, None] + ot[None, None, :] * h, -_LIMIT, _LIMIT).reshape(p, -1)
-        nll, _, _, _ = profile_nll(cand_p, cand_t, y, mask)
+        cand_p = np.clip(cp[:, :, None] + op[None, None, :] * h, -_REACH, _REACH).reshape(p, -1)
+        cand_t = np.clip(ct[:, :, None] + ot[None, None, :] * h, -_REACH, _REACH).reshape(p, -1)
+        nll, _, _, _ = profile_nll(np.tanh(cand_p), np.tanh(cand_t), y, mask)
         k = np.argmin(nll.reshape(p, starts, -1), axis=2)
         cp = np.take_along_axis(cand_p.reshape(p, starts, -1), k[:, :, None], 2)[:, :, 0]
         ct = np.take_along_axis(cand_t.reshape(p, starts, -1), k[:, :, None], 2)[:, :, 0]
+    cp, ct = np.tanh(cp), np.tanh(ct)
     nll, mu, a_y, a_1 = profile_nll(cp, ct, y, mask)
     j = np.argmin(nll, axis=1)[:, None]
     pick = lambda a: np.take_along_axis(a, j, 1)[:, 0]

@@ -120,7 +120,8 @@ def pearson_test(df: DataFrame, x: str = "item_price", y: str = "item_unit_total
     s = _fit_sums(df, x, y)
     r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
     s = s.withColumn("r", clamp_unit(r))
-    t = F.col("r") * F.sqrt((F.col("n") - 2) / (1 - F.col("r") * F.col("r")))
+    # The p-value function sees every row, also those the conditions below decide, so t must never fail.
+    t = F.col("r") * F.sqrt(F.try_divide(F.col("n") - 2, 1 - F.col("r") * F.col("r")))
     p = (F.when(F.col("r").isNull() | (F.col("n") < 3), F.lit(None).cast("double"))
          .when(F.abs(F.col("r")) >= 1, F.lit(0.0))
          .otherwise(t_pvalue(t, (F.col("n") - 2).cast("double"))))
@@ -128,14 +129,18 @@ def pearson_test(df: DataFrame, x: str = "item_price", y: str = "item_unit_total
 
 
 def ols_fit(df: DataFrame, x: str = "item_price", y: str = "item_unit_total") -> DataFrame:
-    """Ordinary least squares of ``y`` on ``x`` with intercept: two rows, 'const' and ``x``."""
+    """Ordinary least squares of ``y`` on ``x`` with intercept: two rows, 'const' and ``x``.
+
+    What the rows can't determine is NULL: everything on a constant ``x`` or
+    without rows, the errors and tests on fewer than three rows.
+    """
     s = _fit_sums(df, x, y)
-    slope = F.col("sxy") / F.col("sxx")
+    slope = F.try_divide(F.col("sxy"), F.col("sxx"))
     s = s.withColumn("slope", slope).withColumn("const", F.col("ybar") - F.col("slope") * F.col("xbar"))
-    sse = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
-    s = s.withColumn("s2", sse / (F.col("n") - 2))
-    s = (s.withColumn("se_slope", F.sqrt(F.col("s2") / F.col("sxx")))
-         .withColumn("se_const", F.sqrt(F.col("s2") * (1 / F.col("n") + F.col("xbar") ** 2 / F.col("sxx"))))
+    sse = F.when(F.col("slope").isNotNull(), F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)))
+    s = s.withColumn("s2", F.when(F.col("n") > 2, F.try_divide(sse, F.col("n") - 2)))
+    s = (s.withColumn("se_slope", F.sqrt(F.try_divide("s2", "sxx")))
+         .withColumn("se_const", F.sqrt(F.col("s2") * (F.try_divide(F.lit(1.0), F.col("n")) + F.try_divide(F.col("xbar") ** 2, F.col("sxx")))))
          .withColumn("r_squared", F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy")))
          .withColumn("t_slope", F.try_divide(F.col("slope"), F.col("se_slope")))
          .withColumn("f_statistic", F.col("t_slope") * F.col("t_slope")))

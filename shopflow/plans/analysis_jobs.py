@@ -185,6 +185,11 @@ def product_weekly_forecast(spark, data_dir, steps: int = 8, min_weeks: int = 20
                min_weeks=min_weeks)
 
 
+def product_rfm(spark, data_dir):
+    """Quintile scores of products by recency, orders and revenue."""
+    return features.product_rfm(mart(spark, data_dir))
+
+
 def summary_publish(spark, data_dir):
     """Replace the monthly sales summary table in one switch; returns the stored table."""
     from shopflow.sources.sinks import TableStore
@@ -217,8 +222,9 @@ def analysis_report(spark, data_dir, date_from=None, out_dir: str | None = None)
     store = TableStore(spark)
     out_dir = out_dir or f"{store.root}/exports"
     m = mart_scan(spark, data_dir, date_from)
-    stored = store.write(m, "analysis_mart")
+    stored = store.write(m, "analysis_mart", publish=False)
     quality.raise_on_violations(quality.mart_rule_violations(stored))
+    store.publish()
     write_parquet(features.mart_features(stored), f"{out_dir}/mart_features")
     rfm = features.customer_rfm(stored)
     saved_rfm = store.write(rfm, "customer_rfm")

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 CUSTOMER_FIELDS = ["id", "first_name", "last_name", "gender", "email", "billing_address", "shipping_address"]
 
 # One field: quoted (doubled quotes inside), unquoted (no comma, not starting with a quote) or empty.
-_FIELD = '"(?:[^"]|"")*"|[^,"][^,]*|'
+# Possessive repeats keep no way back, so a long field needs no deep stack.
+_FIELD = '"[^"]*+(?:""[^"]*+)*+"|[^,"][^,]*+|'
 _RECORD = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*\\z"
 _EACH_FIELD = f"(?:^|,)({_FIELD})"
 

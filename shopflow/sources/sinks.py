@@ -74,6 +74,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
+            # The same hash as the buckets': each task holds whole buckets, so a bucket is one file, sorted throughout.
+            writer = df.repartition(buckets, bucket_by).write.format("parquet").option("path", path).mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
             writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
         writer.saveAsTable(vname)
         self._switch(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {vname}", publish)
@@ -101,8 +105,9 @@ class TableStore:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Comma-separated files with a header line, replacing the folder's earlier contents."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Comma-separated files with a header line, doubled inner quotes and edge spaces kept, replacing the folder's earlier contents."""
+    (df.write.mode("overwrite").option("header", True).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
