@@ -23,7 +23,7 @@ BITS = 18
 GRAMS = (4, 5)
 #: Bounds of the training sample and of the features kept for training.
 POSITIVES, UNLABELLED, SELECTED = 1_500, 4_500, 4_096
-PENALTY, STEPS, RATE = 1e-3, 200, 0.05
+PENALTY, STEPS, RATE = 2e-4, 300, 0.05
 
 
 class ToxicityModel(NamedTuple):
@@ -83,8 +83,8 @@ def fit_pu(rows: list[np.ndarray], positive: np.ndarray, prior: float) -> Toxici
     n, n_pos = len(rows), int(positive.sum())
     if n_pos == 0 or n_pos == n:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
-    row = np.repeat(np.arange(n), [len(r) for r in rows])
-    bucket = np.concatenate(rows).astype(np.int64)
+    row = np.repeat(np.arange(n, dtype=np.int32), [len(r) for r in rows])
+    bucket = np.concatenate(rows)
     share = (np.bincount(bucket[positive[row]], minlength=1 << BITS) / n_pos
              - np.bincount(bucket[~positive[row]], minlength=1 << BITS) / (n - n_pos))
     chosen = np.sort(np.argsort(-np.abs(share), kind="stable")[:SELECTED])
