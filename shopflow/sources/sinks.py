@@ -6,13 +6,19 @@ job can therefore read a table and replace it in the same plan (Parquet has
 no MERGE or in-place DELETE), and readers never see a half-written table:
 the view switches in one catalog operation after the write has committed.
 Old versions are left in place for readers still holding them.
+
+Names outlive the session: each publication is also appended to a journal in
+the folder, from which a later session without a shared catalog restores them.
 """
 
 from __future__ import annotations
 
 import re
+import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.session import new_version, warehouse_root
 
@@ -23,6 +29,9 @@ def _ident(name: str) -> str:
     return name
 
 
+JOURNAL_SCHEMA = "published_at long, name string, version string, path string, query string"
+
+
 class TableStore:
     """A folder of versioned Parquet tables with a catalog view per table name."""
 
@@ -30,23 +39,48 @@ class TableStore:
         self.spark = spark
         self.root = (root or warehouse_root(spark).rstrip("/") + "/shopflow").rstrip("/")
         self.prefix = prefix
-        self._pending: list[str] = []
+        self._pending: list[tuple[str, str, str, str]] = []
         # Versions written through this store, so a job reads what it wrote
         # even if another job switches the same name meanwhile.
         self._written: dict[str, DataFrame] = {}
 
-    def _switch(self, statement: str, publish: bool) -> None:
+    def _switch(self, name: str, version: str, path: str, query: str, publish: bool) -> None:
+        self._pending.append((name, version, path, query))
         if publish:
-            self.spark.sql(statement)
-        else:
-            self._pending.append(statement)
+            self._publish([self._pending.pop()])
 
     def publish(self) -> None:
         """Switch every staged name to its new version, after the caller's checks passed."""
-        for statement in self._pending:
-            self.spark.sql(statement)
+        self._publish(self._pending)
         self._pending = []
 
+    def _publish(self, entries: list[tuple[str, str, str, str]]) -> None:
+        """Enter all names in the journal in one commit, then switch the session's views."""
+        if not entries:
+            return
+        rows = [(time.time_ns(), *entry) for entry in entries]
+        self.spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+        for name, _, _, query in entries:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+    def _restore(self, name: str) -> bool:
+        """Register the last published version of ``name`` from the journal, if there is one."""
+        try:
+            journal = self.spark.read.schema(JOURNAL_SCHEMA).parquet(f"{self.root}/_published")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        last = journal.where(F.col("name") == name).orderBy(F.desc("published_at")).first()
+        if last is None:
+            return False
+        if not self.spark.catalog.tableExists(last["version"]):
+            self.spark.catalog.createTable(last["version"], path=last["path"], source="parquet")
+            if any(column.isPartition for column in self.spark.catalog.listColumns(last["version"])):
+                self.spark.catalog.recoverPartitions(last["version"])
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {last['query']}")
+        return True
+
     def name(self, table: str) -> str:
         return _ident(self.prefix + table)
 
@@ -54,10 +88,13 @@ class TableStore:
         """The version this store wrote last under ``table``, else the published table."""
         if table in self._written:
             return self._written[table]
+        self.exists(table)
         return self.spark.table(self.name(table))
 
     def exists(self, table: str) -> bool:
-        return table in self._written or self.spark.catalog.tableExists(self.name(table))
+        """Whether ``table`` was published, in this session or an earlier one over the same folder."""
+        name = self.name(table)
+        return table in self._written or self.spark.catalog.tableExists(name) or self._restore(name)
 
     def write(self, df: DataFrame, table: str, bucket_by: str | None = None, buckets: int = 16,
               partition_by: list[str] | None = None, publish: bool = True) -> DataFrame:
@@ -80,7 +117,7 @@ class TableStore:
                 writer = writer.partitionBy(*partition_by)
             writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
         writer.saveAsTable(vname)
-        self._switch(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {vname}", publish)
+        self._switch(name, vname, path, f"SELECT * FROM {vname}", publish)
         self._written[table] = self.spark.table(vname)
         return self._written[table]
 
@@ -97,8 +134,8 @@ class TableStore:
         cols = ", ".join(f"`{c}`" for c in df.columns if c != status)
         kept_sql = f"SELECT {cols} FROM {vname} WHERE `{status}` IS NULL"
         rejected_sql = f"SELECT {cols}, `{status}` FROM {vname} WHERE `{status}` IS NOT NULL"
-        self._switch(f"CREATE OR REPLACE VIEW {self.name(kept)} AS {kept_sql}", publish)
-        self._switch(f"CREATE OR REPLACE VIEW {self.name(rejected)} AS {rejected_sql}", publish)
+        self._switch(self.name(kept), vname, path, kept_sql, publish)
+        self._switch(self.name(rejected), vname, path, rejected_sql, publish)
         self._written[kept] = self.spark.sql(kept_sql)
         self._written[rejected] = self.spark.sql(rejected_sql)
         return self._written[kept], self._written[rejected]

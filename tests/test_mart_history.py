@@ -57,7 +57,7 @@ def test_csv_takes_long_quoted_fields_and_returns_quotes(spark, tmp_path):
 def test_each_bucket_is_one_file(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), prefix="bucket_files_")
     store.write(spark.range(5_000, numPartitions=6), "ids", bucket_by="id", buckets=16)
-    assert len(glob.glob(os.path.join(tmp_path, "**", "part-*.parquet"), recursive=True)) == 16
+    assert len(glob.glob(os.path.join(tmp_path, "bucket_files_ids", "v=*", "part-*.parquet"))) == 16
 
 
 def test_forecast_fit_reaches_likelihood_maxima_near_the_edge():
@@ -71,3 +71,21 @@ def test_forecast_fit_reaches_likelihood_maxima_near_the_edge():
         found_phi, found_theta, _, _ = forecast.fit_many(y, mask)
         found = forecast.profile_nll(found_phi[:, None], found_theta[:, None], y, mask)[0].min()
         assert found <= forecast.profile_nll(phi, theta, y, mask)[0].min() + 1e-6
+
+
+def test_stored_tables_outlive_the_session(spark, tmp_path):
+    """Dropping every catalog entry leaves what a new session over the same folder finds."""
+    store = TableStore(spark, str(tmp_path), prefix="outlive_")
+    store.write(spark.range(3), "ids")
+    store.write(spark.range(5), "ids")
+    rows = spark.createDataFrame([(1, None), (2, "orphan")], "id long, status string")
+    store.write_split(rows, "status", "kept", "rejected")
+    store.write(spark.range(9), "staged", publish=False)
+    for table in spark.catalog.listTables():
+        if table.name.startswith("outlive_"):
+            spark.sql(f"DROP {'VIEW' if table.tableType == 'VIEW' else 'TABLE'} {table.name}")
+    later = TableStore(spark, str(tmp_path), prefix="outlive_")
+    assert later.exists("ids") and later.read("ids").count() == 5
+    assert [row.id for row in later.read("kept").collect()] == [1]
+    assert [(row.id, row.status) for row in later.read("rejected").collect()] == [(2, "orphan")]
+    assert not later.exists("staged") and not later.exists("unknown")
