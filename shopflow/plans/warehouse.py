@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import extract, merge, quality
 from shopflow.operators.quality import ValidationError
+from shopflow.operators.validate import conform_types
 from shopflow.plans.store import OperationalStore, build_mart
 from shopflow.schemas import LOAD_AUDIT
+from shopflow.sources.csv_records import ParsedRecords
 from shopflow.sources.sinks import TableStore
 
 LANDING = {"customer": "lz_customer", "salesorder": "lz_salesorder", "salesorderitem": "lz_salesorderitem"}
 ODS = {"customer": "ods_customer", "salesorder": "ods_salesorder", "product": "ods_product",
        "salesorderitem": "ods_salesorderitem"}
 MART_TABLE = "dm_sales_order_item_flat"
+MART_KEY = ["item_id", "order_id"]
 
 
 def audit_rows(spark: SparkSession, rows: list[tuple[str, datetime, str | None]]) -> DataFrame:
@@ -43,13 +46,13 @@ def upsert_audit(store: TableStore, new_rows: DataFrame, seed: DataFrame | None
     return store.write(merged.drop("action"), "load_audit")
 
 
-def save_position(store: TableStore, job: str, position: datetime) -> None:
+def save_position(store: TableStore, job: str, position: datetime, publish: bool = True) -> None:
     """Record the end of the last successful window of ``job``."""
     spark = store.spark
     row = spark.createDataFrame([(job, position)], "job string, position timestamp_ntz")
     current = store.read("load_position") if store.exists("load_position") else row.where(F.lit(False))
     merged = merge.upsert_changed(current, row, "job", ["position"]).drop("action")
-    store.write(merged, "load_position")
+    store.write(merged, "load_position", publish=publish)
 
 
 def next_window(store: TableStore, job: str, run_time: datetime, days: int = 1):
@@ -233,16 +236,20 @@ def ods_load(store: TableStore, landing: dict[str, DataFrame], loaded_at: dateti
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def mart_load(store: TableStore, ods: dict[str, DataFrame] | None = None, loaded_at: datetime | None = None,
-              audit_seed: DataFrame | None = None) -> DataFrame:
-    """Build and write the flat mart from the stored operational tables; check, report and audit it."""
-    spark = store.spark
-    loaded_at = loaded_at or datetime.now()
-    ods = ods or {k: store.read(v) for k, v in ODS.items()}
-    flat = build_mart(OperationalStore(ods["customer"], ods["salesorder"], ods["product"],
+def flat_rows(store: TableStore) -> DataFrame:
+    """The mart rows of the stored operational tables, not yet written."""
+    ods = {k: store.read(v) for k, v in ODS.items()}
+    return build_mart(OperationalStore(ods["customer"], ods["salesorder"], ods["product"],
                                        ods["salesorderitem"], {}),
                       customer_rows=ods["customer"].count(), product_rows=ods["product"].count())
-    mart = store.write(flat, MART_TABLE, publish=False)
+
+
+def mart_load(store: TableStore, rows: DataFrame | None = None, loaded_at: datetime | None = None,
+              audit_seed: DataFrame | None = None, side_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``rows``, by default those of the stored operational tables, as the mart; check, report and audit it."""
+    spark = store.spark
+    loaded_at = loaded_at or datetime.now()
+    mart = store.write(flat_rows(store) if rows is None else rows, MART_TABLE, publish=False, side_columns=side_columns)
     quality.raise_on_violations(quality.mart_rule_violations(mart))
     store.publish()
     rep = quality.quality_report(mart, "item_id", null_cols=["customer_email"],
@@ -252,22 +259,80 @@ def mart_load(store: TableStore, ods: dict[str, DataFrame] | None = None, loaded
     return mart
 
 
+def load_window(store: TableStore, src: dict[str, DataFrame], start, end, loaded_at: datetime,
+                audit_seed: DataFrame | None = None) -> None:
+    """Land a window's rows and build the operational store from them."""
+    for name, rows in select_landing(src, start, end).items():
+        store.write(rows, LANDING[name])
+    upsert_audit(store, audit_rows(store.spark, [(f"lz.{n}", loaded_at, None) for n in LANDING]), audit_seed)
+    ods_load(store, {k: store.read(v) for k, v in LANDING.items()}, loaded_at)
+
+
 def warehouse_load(store: TableStore, src: dict[str, DataFrame], start, end, loaded_at: datetime | None = None,
                    audit_seed: DataFrame | None = None) -> DataFrame:
     """Window extraction to landing, then the operational store, then the mart; stops at a failed step."""
     loaded_at = loaded_at or datetime.now()
-    spark = store.spark
-    counts = []
-    for name, rows in select_landing(src, start, end).items():
-        counts.append((name, store.write(rows, LANDING[name]).count()))
-    upsert_audit(store, audit_rows(spark, [(f"lz.{n}", loaded_at, None) for n in LANDING]), audit_seed)
-    landing = {k: store.read(v) for k, v in LANDING.items()}
-    ods_load(store, landing, loaded_at)
+    load_window(store, src, start, end, loaded_at, audit_seed)
     mart = mart_load(store, loaded_at=loaded_at)
     save_position(store, "warehouse", extract_end(end))
     return mart
 
 
+def mart_load_merge(store: TableStore, src: dict[str, DataFrame], stored: DataFrame, start, end,
+                    loaded_at: datetime | None = None, audit_seed: DataFrame | None = None) -> DataFrame:
+    """Merge a window's mart rows into ``stored`` as a new version; returns every row with what happened to it."""
+    loaded_at = loaded_at or datetime.now()
+    load_window(store, src, start, end, loaded_at, audit_seed)
+    merged = merge.upsert_changed(stored, flat_rows(store), MART_KEY)
+    return mart_load(store, merged, loaded_at, side_columns=("action",))
+
+
+def catch_up(store: TableStore, src: dict[str, DataFrame], position: datetime, now: datetime, first_mart: DataFrame,
+             audit_seed: DataFrame | None = None) -> DataFrame:
+    """Load every whole day from the saved position up to ``now``, each merged into the stored mart.
+
+    ``position`` and ``first_mart`` serve the first run only.  A day's mart
+    and the position after it are published in one commit, so a stopped run
+    is repeated or complete, never counted without its rows.  ``loaded_day``
+    tells which day's load delivered a row last.
+    """
+    if not store.exists(MART_TABLE):
+        store.write(first_mart.withColumn("loaded_day", F.lit(None).cast("date")), MART_TABLE)
+    start = saved_position(store, "catch_up") or position
+    while start + timedelta(days=1) <= now:
+        end = start + timedelta(days=1)
+        # A store per run: what a failed run has staged is never published.
+        run = TableStore(store.spark, store.root, store.prefix)
+        loaded_at = datetime.now()
+        stored = run.read(MART_TABLE)
+        load_window(run, src, start, end, loaded_at, audit_seed)
+        delivered = flat_rows(run).withColumn("loaded_day", F.lit(start.date()))
+        kept = stored.join(delivered.select(*MART_KEY), MART_KEY, "left_anti")
+        save_position(run, "catch_up", end, publish=False)
+        mart_load(run, kept.unionByName(delivered, allowMissingColumns=True), loaded_at)
+        start = end
+    return TableStore(store.spark, store.root, store.prefix).read(MART_TABLE)
+
+
+def append_customers(store: TableStore, customers: DataFrame, parsed: ParsedRecords) -> DataFrame:
+    """Store the customer source with the parsed CSV records as further rows, and the malformed records apart.
+
+    Rows from files carry their ``file_name`` and ``line_no``.
+    """
+    store.write(parsed.quarantine, "customer_csv_quarantine")
+    return store.write(customers.unionByName(parsed.rows, allowMissingColumns=True), "source_customer")
+
+
+def initial_load(store: TableStore, src: dict[str, DataFrame], parsed: ParsedRecords, source_zone: str,
+                 audit_seed: DataFrame | None = None) -> DataFrame:
+    """First load of everything: CSV customers join the source, and the mart's times move from ``source_zone`` to UTC."""
+    loaded_at = datetime.now()
+    customers = append_customers(store, src["customer"], parsed).select(*src["customer"].columns)
+    ods_load(store, {**src, "customer": customers}, loaded_at, audit_seed)
+    rows = conform_types(flat_rows(store), zones={"order_created_at": (source_zone, "UTC")})
+    return mart_load(store, rows, loaded_at)
+
+
 def backfill_sets(src: dict[str, DataFrame], first_day: date, last_day: date) -> dict[str, DataFrame]:
     """Each day's change sets for a range of days, tagged with ``day``, in one distributed pass.
 

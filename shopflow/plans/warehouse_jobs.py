@@ -402,15 +402,7 @@ def batch_transform_pages(spark, data_dir):
 
 
 def customer_csv_ingest(spark, data_dir):
-    """Parse customer CSV records; quarantine malformed ones; append the rest to the customer source table.
-
-    The source table is partitioned by file, and a file's partition is
-    replaced when the file is loaded again, so re-ingesting is idempotent.
-    """
-    store = TableStore(spark)
+    """Parse customer CSV records; quarantine malformed ones; append the rest to the customer source table."""
     parsed = parse_customer_records(read_table(spark, data_dir, "customer_csv_lines"))
-    (parsed.quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(f"{store.root}/customer_csv_quarantine"))
-    (parsed.rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_name").parquet(f"{store.root}/source_customer_csv"))
-    return parsed.rows
+    source = warehouse.append_customers(TableStore(spark), read_table(spark, data_dir, "shop_customer"), parsed)
+    return source.where(F.col("file_name").isNotNull()).select(*parsed.rows.columns)

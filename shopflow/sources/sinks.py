@@ -97,11 +97,12 @@ class TableStore:
         return table in self._written or self.spark.catalog.tableExists(name) or self._restore(name)
 
     def write(self, df: DataFrame, table: str, bucket_by: str | None = None, buckets: int = 16,
-              partition_by: list[str] | None = None, publish: bool = True) -> DataFrame:
+              partition_by: list[str] | None = None, publish: bool = True, side_columns: tuple[str, ...] = ()) -> DataFrame:
         """Write ``df`` as a new version of ``table`` and switch the name to it; returns the stored table.
 
         With ``publish=False`` the switch waits for :meth:`publish`, and the
-        returned frame reads the new version directly.
+        returned frame reads the new version directly.  ``side_columns`` are
+        stored and returned, but readers of the name don't see them.
         """
         name = self.name(table)
         version = new_version()
@@ -117,9 +118,11 @@ class TableStore:
                 writer = writer.partitionBy(*partition_by)
             writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
         writer.saveAsTable(vname)
-        self._switch(name, vname, path, f"SELECT * FROM {vname}", publish)
-        self._written[table] = self.spark.table(vname)
-        return self._written[table]
+        seen = ", ".join(f"`{c}`" for c in df.columns if c not in side_columns)
+        query = f"SELECT {seen} FROM {vname}"
+        self._switch(name, vname, path, query, publish)
+        self._written[table] = self.spark.sql(query)
+        return self.spark.table(vname)
 
     def write_split(self, df: DataFrame, status: str, kept: str, rejected: str,
                     publish: bool = True) -> tuple[DataFrame, DataFrame]:

@@ -5,68 +5,94 @@ folder records which files each micro-batch took, so a restart resumes
 after the last committed batch and a run that finds no new files does
 nothing.
 
-The target is a Parquet table partitioned by ``bucket = pmod(xxhash64(key),
-buckets)``.  Each batch is reduced to its newest row per key, merged with
-the stored rows of only the buckets it touches (partition pruning), and
-those buckets are replaced with dynamic partition overwrite.  The merged
-rows are checkpointed first, so the write never reads the folder it
-replaces.  The merge keeps the stored row unless the incoming one is
-strictly newer, which makes it idempotent: a replayed batch, or a batch of
-older versions arriving late, changes nothing.
+The target is a folder of versions.  Keys are hashed into buckets; each batch
+is reduced to its newest row per key, merged with the stored rows of only the
+buckets it touches, and written as a new version of those buckets.  A journal
+then takes in the new versions in one commit.  Readers follow the journal, so a
+run stopped at any point leaves the stored rows as they were.  The journal also
+keeps the number of buckets, which therefore holds for the table's whole life.
+The merge keeps the stored row unless the incoming one is strictly newer, which
+makes it idempotent: a replayed batch, or a batch of older versions arriving
+late, changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.operators.dedup import latest_per_key
 from shopflow.operators.merge import newest_wins
-from shopflow.session import checkpoint_dir, materialize
+from shopflow.session import materialize, new_version
 
 DEFAULT_BUCKETS = 64
+JOURNAL_SCHEMA = "stored_at long, bucket int, version string, buckets int"
 
 
 def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _journal(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of each bucket, or None if nothing was stored yet."""
+    try:
+        entries = spark.read.schema(JOURNAL_SCHEMA).parquet(f"{path}/_journal")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    current = entries.groupBy("bucket").agg(F.max_by("version", "stored_at").alias("version"), F.max("buckets").alias("buckets"))
+    return current if current.take(1) else None
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, current: DataFrame) -> DataFrame:
+    """The rows of the listed bucket versions: at most one folder per bucket, named to the scan."""
+    folders = [f"{path}/v={row.version}/bucket={row.bucket}" for row in current.collect()]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+
+
 def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored rows (without the bucket column); empty if nothing was stored yet."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    stored = T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(stored).parquet(path).drop("bucket")
+    """The stored rows; empty if nothing was stored yet."""
+    current = _journal(spark, path)
+    return spark.createDataFrame([], schema) if current is None else _read_buckets(spark, path, schema, current)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
+def _store(rows: DataFrame, path: str, buckets: int) -> None:
+    """Write ``rows`` as a new version of their buckets, then enter it in the journal.
+
+    The rebalancing splits a large bucket over several tasks and joins small ones.
+    """
+    spark, version = rows.sparkSession, new_version()
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/v={version}")
+    touched = [row.bucket for row in rows.select("bucket").distinct().collect()]
+    entries = [(time.time_ns(), bucket, version, buckets) for bucket in touched]
+    if entries:
+        spark.createDataFrame(entries, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_journal")
 
 
 def merge_newest(spark: SparkSession, batch: DataFrame, target_path: str, key: str, ts: str,
                  buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch into the bucketed target; only touched buckets are read and rewritten."""
-    checkpoint_dir(spark)
+    """Merge one batch into the target; only touched buckets are read and rewritten.
+
+    ``buckets`` serves the first batch; a stored table keeps its own number.
+    """
     cols = batch.columns
     incoming = latest_per_key(batch.where(F.col(key).isNotNull()), key,
                               [F.col(ts).desc_nulls_last()] + [F.col(c).asc() for c in cols if c not in (key, ts)])
+    current = _journal(spark, target_path)
+    if current is not None:
+        buckets = current.first().buckets
     incoming = materialize(incoming.withColumn("bucket", bucket_of(key, buckets)))
-    # At most ``buckets`` values: a static filter, so only those partitions are listed and read.
-    touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
-    if _exists(spark, target_path):
-        stored = spark.read.parquet(target_path).where(F.col("bucket").isin(touched))
-        merged = newest_wins(stored.select(*cols, "bucket"), incoming.select(*cols, "bucket"), key, ts)
-    else:
-        merged = incoming.select(*cols, "bucket")
-    merged = merged.checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(target_path))
+    if current is not None:
+        touched = current.join(incoming.select("bucket").distinct(), "bucket", "left_semi")
+        stored = _read_buckets(spark, target_path, batch.schema, touched).withColumn("bucket", bucket_of(key, buckets))
+        incoming = materialize(newest_wins(stored, incoming, key, ts))
+    _store(incoming, target_path, buckets)
 
 
 def run_upsert_stream(spark: SparkSession, source_dir: str, schema: T.StructType, target_path: str,
@@ -110,9 +136,8 @@ def order_stream_upsert(spark: SparkSession, source_dir: str, snapshot: DataFram
     """
     from shopflow.operators.validate import valid_orders
 
-    if not _exists(spark, target_path):
-        seed = snapshot.withColumn("bucket", bucket_of("id", DEFAULT_BUCKETS))
-        seed.write.partitionBy("bucket").parquet(target_path)
+    if _journal(spark, target_path) is None:
+        _store(snapshot.withColumn("bucket", bucket_of("id", DEFAULT_BUCKETS)), target_path, DEFAULT_BUCKETS)
 
     def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
         checked = valid_orders(batch)
