@@ -37,16 +37,22 @@ def clean_customer_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("id", *[clean_text(x).alias(x) for x in CUSTOMER_COLUMNS[1:]])
 
 
+def _keep_rejected(checked: validate.Checked, table: str) -> DataFrame:
+    """Store the rejected rows, with their reasons, as ``rejected_<table>``; returns the valid ones."""
+    TableStore(checked.rejected.sparkSession).write(checked.rejected, f"rejected_{table}")
+    return checked.valid
+
+
 def valid_customers(spark, data_dir):
-    return validate.valid_customers(read_table(spark, data_dir, "shop_customer")).valid
+    return _keep_rejected(validate.valid_customers(read_table(spark, data_dir, "shop_customer")), "customer")
 
 
 def valid_orders(spark, data_dir):
-    return validate.valid_orders(read_table(spark, data_dir, "salesorder")).valid
+    return _keep_rejected(validate.valid_orders(read_table(spark, data_dir, "salesorder")), "salesorder")
 
 
 def valid_items(spark, data_dir):
-    return validate.valid_items(read_table(spark, data_dir, "salesorderitem")).valid
+    return _keep_rejected(validate.valid_items(read_table(spark, data_dir, "salesorderitem")), "salesorderitem")
 
 
 def valid_products(spark, data_dir):
@@ -83,7 +89,11 @@ def ods_customer(spark, data_dir):
 
 
 def ods_order(spark, data_dir):
-    return dedup.ods_order(valid_orders(spark, data_dir))
+    """The latest valid version of each order; versions that lost are stored as ``superseded_salesorder``."""
+    valid = valid_orders(spark, data_dir)
+    latest = dedup.ods_order(valid)
+    TableStore(spark).write(valid.exceptAll(latest).withColumn("reject_reason", F.lit("superseded")), "superseded_salesorder")
+    return latest
 
 
 def ods_product(spark, data_dir):
@@ -103,17 +113,17 @@ def min_per_column(spark, data_dir):
 
 
 def prune_orphan_orders(spark, data_dir):
-    kept, _ = joins.prune_orphan_orders(ods_order(spark, data_dir), ods_customer(spark, data_dir),
-                                        dim_rows=read_table(spark, data_dir, "shop_customer").count())
+    kept, orphans = joins.prune_orphan_orders(ods_order(spark, data_dir), ods_customer(spark, data_dir),
+                                              dim_rows=read_table(spark, data_dir, "shop_customer").count())
+    TableStore(spark).write(orphans, "orphan_salesorder")
     return kept
 
 
 def prune_orphan_items(spark, data_dir):
     n_items = read_table(spark, data_dir, "salesorderitem").count()
-    orders, _ = joins.prune_orphan_orders(ods_order(spark, data_dir), ods_customer(spark, data_dir),
-                                          dim_rows=read_table(spark, data_dir, "shop_customer").count())
-    kept, _ = joins.prune_orphan_items(ods_item(spark, data_dir), orders, ods_product(spark, data_dir),
-                                       dim_rows=n_items)
+    kept, orphans = joins.prune_orphan_items(ods_item(spark, data_dir), prune_orphan_orders(spark, data_dir),
+                                             ods_product(spark, data_dir), dim_rows=n_items)
+    TableStore(spark).write(orphans, "orphan_salesorderitem")
     return kept
 
 
@@ -370,9 +380,10 @@ def order_upsert(spark, data_dir, loaded_at: datetime | None = None):
     store = TableStore(spark)
     target = read_table(spark, data_dir, "order_snapshot")
     merged = merge.upsert_changed(target, ods_order(spark, data_dir), "id")
-    out = store.write(merged, "ods_salesorder_merged")
+    out = store.write(merged, warehouse.ODS["salesorder"], side_columns=("action",))
+    report = quality.quality_report(out, "id", null_cols=["customer_id"], negative_cols=["order_total", "total_qty_ordered"]).first()
     warehouse.upsert_audit(store, warehouse.audit_rows(
-        spark, [("ods.salesorder", loaded_at or datetime.now(), None)]),
+        spark, [("ods.salesorder", loaded_at or datetime.now(), report["data_quality"])]),
         read_table(spark, data_dir, "load_audit"))
     return out
 
