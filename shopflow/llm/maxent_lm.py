@@ -1,17 +1,20 @@
 """Language-model scores by a hashed maximum-entropy model with a class-factored softmax.
 
 The chance of a word is that of its class given the words before it, times that
-of the word within its class.  Classes are the most frequent words, each alone,
-and word endings for the rest.  Hashed n-gram and skip features, of words and of
-classes, add up to the class logits; their weights are trained by gradient steps
-inside tasks, whose changes are averaged between rounds.
-
-Documents are stored once as chunks of word codes.  Each chunk fetches the corpus
-counts of its own words only, so no task holds the whole vocabulary.
+of the word within its class given the same words.  Classes gather words with like
+endings; their number grows with the vocabulary.  Both softmaxes are factored
+along Huffman trees: a word is the outcome of about as many binary choices as its
+frequency has bits, and without any feature its chance is about its frequency.
+Hashed n-gram and skip features add up to the logit of every choice; their weights
+are trained by gradient steps inside tasks, whose changes are averaged between rounds.
+
+Documents are stored as chunks of word codes, each with the counts and tree
+positions of its own words only, so no task holds the whole vocabulary.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 import uuid
 import zlib
@@ -20,7 +23,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Row, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopflow.llm.samples import fold
@@ -29,114 +33,206 @@ from shopflow.session import checkpoint_dir
 
 #: Characters to a chunk; a task holds the arrays of one chunk at a time.
 FRAME_CHARS = 8_000_000
-#: Class 0 is the end of a text; then come the frequent words, then the hashed endings.
-FREQUENT, ENDINGS = 7, 16
-CLASSES = 1 + FREQUENT + ENDINGS
-#: Buckets fit 16 bits, which numpy sorts fastest.
-BITS = 15
+#: Distinct words to a class and to a weight, about.
+CLASS_WORDS, WEIGHT_WORDS = 512, 2
+#: A small vocabulary still makes many pairs of words: least weights, as a power of two.
+LEAST_BITS = 20
 FEATURES = 3
-MINIBATCH, RATE = 16_384, 0.3
+MINIBATCH, RATE, DAMPING = 32_768, 0.3, 1.0
 ROUNDS = 2
-CHUNK_SCHEMA = "chunk long, doc_ids binary, held binary, ends binary, codes binary, hashes binary, endings binary, words array<binary>, counts array<long>"
+TEXT_SCHEMA = "chunk long, doc_ids binary, held binary, ends binary, codes binary"
+CHUNK_SCHEMA = f"{TEXT_SCHEMA}, vocabulary binary"
+#: A word of a chunk: training count in the chunk and in the corpus, whether this entry stands for the word in corpus totals, and its place in the tree of its class.
+WORD = np.dtype([("hash", "<u4"), ("kind", "<i4"), ("own", "<i4"), ("first", "?"), ("size", "u1"), ("count", "<i8"), ("path", "<i8")])
+
+
+class Shape(NamedTuple):
+    """Classes are ``endings`` times ``groups``; weights number two to the power of ``bits``."""
+
+    endings: int
+    groups: int
+    bits: int
 
 
 class CorpusCounts(NamedTuple):
-    """Training tokens and distinct ones overall; per class its tokens and the words seen once."""
+    """Training tokens and distinct ones overall; per class its tokens and the words seen once.  The last class is the end of a text."""
 
     tokens: int
     distinct: int
     texts: int
     by_class: np.ndarray
     once: np.ndarray
-    frequent: np.ndarray
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Compressed by byte position, which suits small numbers in wide types; their count comes first."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: np.dtype | str) -> np.ndarray:
+    """The values that ``packed`` was given."""
+    size, kind = int.from_bytes(data[:8], "little"), np.dtype(kind)
+    planes = np.frombuffer(pa.decompress(data[8:], size * kind.itemsize, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(kind.itemsize, size).T).reshape(-1).view(kind)
 
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write once to the shared checkpoint folder as Parquet, so later passes read only the columns they need."""
     path = f"{checkpoint_dir(frame.sparkSession).rstrip('/')}/chunks-{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def to_chunks(documents: DataFrame, folds: int, held_out: int) -> DataFrame:
     """Word codes of the whole texts, several thousand documents to a row."""
+    schema = f"{TEXT_SCHEMA}, words array<binary>, counts array<int>"
+
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for texts in bounded(frame["text"], FRAME_CHARS):
                 rows = frame.loc[texts.index]
                 words = encode_texts(texts, lower_byte_words)
                 held = rows["held_out"].to_numpy(bool)
-                counts = np.bincount(words.codes[~held[words.text_of_word]], minlength=len(words.vocabulary))
-                hashes = np.fromiter(map(zlib.crc32, words.vocabulary), "<u4", len(words.vocabulary))
-                endings = np.fromiter((zlib.crc32(word[-2:]) % ENDINGS for word in words.vocabulary), np.uint8, len(words.vocabulary))
+                counts = np.bincount(words.codes[~held[words.text_of_word]], minlength=len(words.vocabulary)).astype(np.int32)
                 yield pd.DataFrame([[uuid.uuid4().int >> 65, rows["doc_id"].to_numpy("<i8").tobytes(), held.tobytes(), words.ends.astype("<i8").tobytes(),
-                                     words.codes.astype("<i4").tobytes(), hashes.tobytes(), endings.tobytes(), words.vocabulary, counts]],
-                                   columns=[field.split()[0] for field in CHUNK_SCHEMA.split(", ")])
+                                     packed(words.codes.astype("<i4")), words.vocabulary, counts]],
+                                   columns=[field.split()[0] for field in schema.split(", ")])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), (fold(F.col("doc_id"), folds) == held_out).alias("held_out"))
     with arrow_batch_bytes(documents.sparkSession, FRAME_CHARS):
-        return stored(rows.mapInPandas(encode, CHUNK_SCHEMA))
-
-
-def word_counts(chunks: DataFrame) -> DataFrame:
-    """``chunk``, ``place`` and corpus ``count`` for every word of every chunk; ``first`` marks one row per word."""
-    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word"))
-    same = Window.partitionBy("word.words")
-    return stored(words.select(
-        "chunk", "place", F.col("word.counts").alias("own"), F.crc32("word.words").alias("hash"),
-        F.pmod(F.crc32(F.expr("substring(word.words, -2, 2)")), F.lit(ENDINGS)).cast("int").alias("ending"),
-        F.sum("word.counts").over(same).alias("count"),
-        (F.row_number().over(same.orderBy("chunk")) == 1).alias("first")))
-
-
-def summarise(counts: DataFrame, texts: int) -> CorpusCounts:
-    """Totals of the training part; the most frequent words become classes of their own."""
-    used = counts.where("first AND count > 0")
-    frequent = np.array([row["hash"] for row in used.orderBy(F.desc("count"), "hash", "chunk", "place").limit(FREQUENT).collect()], np.int64)
-    place = F.array_position(F.array(*[F.lit(int(h)) for h in frequent]), F.col("hash")) if len(frequent) else F.lit(0)
-    kind = F.when(place > 0, place).otherwise(F.col("ending") + 1 + FREQUENT)
-    by_class, once = np.zeros(CLASSES), np.zeros(CLASSES)
-    distinct = 0
-    for row in used.groupBy(kind.alias("kind")).agg(F.sum("count").alias("n"), F.count("*").alias("words"),
-                                                    F.sum((F.col("count") == 1).cast("long")).alias("once")).collect():
-        by_class[row["kind"]], once[row["kind"]] = row["n"], row["once"]
-        distinct += row["words"]
-    by_class[0] = texts
-    return CorpusCounts(int(by_class.sum()), distinct + (texts > 0), texts, by_class, once, frequent)
-
-
-def word_classes(hashes: np.ndarray, endings: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Class of each word; the first of equal entries of ``frequent`` wins."""
-    kinds = endings.astype(np.int64) + 1 + FREQUENT
-    for place in reversed(range(len(frequent))):
-        kinds[hashes == frequent[place]] = place + 1
-    return kinds
+        return stored(rows.mapInPandas(encode, schema))
+
+
+def shape_for(distinct: int) -> Shape:
+    """Classes and weights in proportion to the distinct words, in powers of two."""
+    classes = max(4, math.ceil(math.log2(max(1, distinct / CLASS_WORDS))))
+    return Shape(1 << (classes + 1) // 2, 1 << classes // 2, max(LEAST_BITS, math.ceil(math.log2(max(1, distinct / WEIGHT_WORDS)))))
+
+
+def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Path from the root to each entry, one bit to a choice, and its length."""
+    n = len(counts)
+    heap = [(count, i) for i, count in enumerate(counts.tolist())]
+    heapq.heapify(heap)
+    parent, side = [0] * (2 * n), [0] * (2 * n)
+    for node in range(n, 2 * n - 1):
+        low, a = heapq.heappop(heap)
+        high, b = heap[0]
+        parent[a] = parent[b] = node
+        side[b] = 1
+        heapq.heapreplace(heap, (low + high, node))
+    path, size = [0] * (2 * n), [0] * (2 * n)
+    for node in range(2 * n - 3, -1, -1):
+        path[node], size[node] = path[parent[node]] << 1 | side[node], size[parent[node]] + 1
+    return np.array(path[:n], np.int64), np.array(size[:n], np.int64)
+
+
+def with_vocabulary(chunks: DataFrame, shape: Shape) -> DataFrame:
+    """Chunks with a ``WORD`` for each of their words, from one pass over the words of each class."""
+    def place_words(frame: pd.DataFrame) -> pd.DataFrame:
+        _, first, same = np.unique(frame["word"].to_numpy(), return_index=True, return_inverse=True)
+        counts = np.bincount(same, frame["own"].to_numpy(), len(first)).astype(np.int64)
+        seen = np.flatnonzero(counts)
+        path, size = np.zeros((2, len(counts)), np.int64)
+        if len(seen):
+            path[seen], size[seen] = huffman(counts[seen])
+        is_first = np.zeros(len(frame), bool)
+        is_first[first] = True
+        return frame.assign(count=counts[same], path=path[same], size=size[same], first=is_first)
+
+    def join(chunk: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        vocabulary = np.zeros(len(words), WORD)
+        at = words["place"].to_numpy()
+        vocabulary["hash"][at] = words["word"].to_numpy().astype(np.uint64) & np.uint64(0xFFFFFFFF)
+        for name in WORD.names[1:]:
+            vocabulary[name][at] = words[name].to_numpy()
+        return chunk.assign(vocabulary=[packed(vocabulary)])
+
+    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
+        "chunk", "place", F.xxhash64("word.words").alias("word"), F.col("word.counts").alias("own"),
+        F.pmod(F.crc32(F.expr("substring(word.words, -2, 2)")), F.lit(shape.endings)).alias("ending"))
+    words = words.select("chunk", "place", "word", "own", (F.col("ending") * shape.groups + F.pmod("word", F.lit(shape.groups))).cast("int").alias("kind"))
+    placed = words.groupBy("kind").applyInPandas(place_words, "chunk long, place int, word long, own int, kind int, count long, path long, size int, first boolean")
+    return stored(chunks.drop("words", "counts").groupBy("chunk").cogroup(placed.groupBy("chunk")).applyInPandas(join, CHUNK_SCHEMA))
+
+
+def summarise(chunks: DataFrame, texts: int, shape: Shape) -> CorpusCounts:
+    """Totals of the training part."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for data in frame["vocabulary"]:
+                words = unpacked(data, WORD)
+                new = words["first"] & (words["count"] > 0)
+                yield (pd.DataFrame({"kind": words["kind"], "n": words["own"].astype(np.int64), "words": new.astype(np.int64), "once": (new & (words["count"] == 1)).astype(np.int64)})
+                       .groupby("kind", as_index=False).sum())
+
+    found = (chunks.select("vocabulary").mapInPandas(count, "kind int, n long, words long, once long")
+             .groupBy("kind").agg(F.sum("n").alias("n"), F.sum("words").alias("words"), F.sum("once").alias("once")).toPandas())
+    by_class, once = np.zeros((2, shape.endings * shape.groups + 1))
+    by_class[found["kind"]], once[found["kind"]] = found["n"], found["once"]
+    by_class[-1] = texts
+    return CorpusCounts(int(by_class.sum()), int(found["words"].sum()) + (texts > 0), texts, by_class, once)
+
+
+def class_paths(by_class: np.ndarray, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
+    """Path to each class and its length: first to its ending (or the end of a text), then to the group within the ending."""
+    share = np.maximum(by_class, 0.5)
+    groups = share[:-1].reshape(shape.endings, shape.groups)
+    path, size = huffman(np.append(groups.sum(axis=1), share[-1]))
+    inner = [huffman(row) for row in groups]
+    paths = [p << s | q for p, (q, s) in zip(path, inner, strict=False)]
+    return np.append(np.concatenate(paths), path[-1]), np.append(np.concatenate([n + s for n, (_, s) in zip(size, inner, strict=False)]), size[-1])
+
+
+class Choices(NamedTuple):
+    """The choices that lead to word ``i`` of a chunk are ``nodes[starts[i]:starts[i] + sizes[i]]``; ``sides`` is 1 or -1."""
+
+    starts: np.ndarray
+    sizes: np.ndarray
+    nodes: np.ndarray
+    sides: np.ndarray
+
+
+def choices(kinds: np.ndarray, path: np.ndarray, size: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> Choices:
+    """Choices of the class, then of the word within it."""
+    outer, inner = classes[1][kinds], size.astype(np.int64)
+    sizes = outer + inner
+    starts = np.cumsum(sizes) - sizes
+    nodes, sides = np.empty(sizes.sum(), np.uint32), np.empty(sizes.sum(), np.float32)
+    for depth in range(int(sizes.max(initial=0))):
+        word = np.flatnonzero(sizes > depth)
+        within = depth >= outer[word]
+        step = depth - np.where(within, outer[word], 0)
+        left = np.where(within, inner[word], outer[word]) - step
+        way = np.where(within, path[word], classes[0][kinds[word]])
+        node = (way >> left | 1 << step).astype(np.uint64) + np.where(within, kinds[word] + 1, 0).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
+        at = starts[word] + depth
+        nodes[at] = node * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+        sides[at] = 1 - 2 * (way >> (left - 1) & 1)
+    return Choices(starts, sizes, nodes, sides)
 
 
 class Contexts(NamedTuple):
-    """Classes and feature buckets of the tokens of a chunk, each text followed by its end."""
+    """Tokens of a chunk, each text followed by its end: place in the vocabulary, hashed features of the words before, text."""
 
-    kinds: np.ndarray
-    buckets: np.ndarray
+    words: np.ndarray
+    features: np.ndarray
     text: np.ndarray
-    word_at: np.ndarray
 
 
-def contexts(row: Row, frequent: np.ndarray) -> Contexts:
-    """Unpack a chunk into one entry per token with the features of the words before it."""
-    codes, ends = np.frombuffer(row["codes"], "<i4"), np.frombuffer(row["ends"], "<i8")
-    hashes = np.frombuffer(row["hashes"], "<u4").astype(np.int64)
-    by_word = word_classes(hashes, np.frombuffer(row["endings"], np.uint8), frequent)
-    texts = np.arange(len(ends))
+def contexts(row: Row | pd.Series, vocabulary: np.ndarray, shape: Shape) -> Contexts:
+    """Unpack a chunk; the end of a text comes after the last word of ``vocabulary``."""
+    codes, ends = unpacked(row["codes"], "<i4"), np.frombuffer(row["ends"], "<i8")
     sizes = np.diff(ends, prepend=0) + 1
-    text = np.repeat(texts, sizes)
+    text = np.repeat(np.arange(len(ends), dtype=np.int32), sizes)
     last = np.cumsum(sizes) - 1
+    words = np.full(len(text), len(vocabulary), np.int32)
     is_word = np.ones(len(text), bool)
     is_word[last] = False
-    word_at = np.flatnonzero(is_word)
-    kinds, words = np.zeros(len(text), np.int32), np.zeros(len(text), np.int64)
-    kinds[word_at], words[word_at] = by_word[codes], hashes[codes]
+    words[is_word] = codes
     since = (np.arange(len(text)) - np.repeat(last - sizes + 1, sizes)).astype(np.int32)
+    hashes, endings = np.append(vocabulary["hash"], 0).astype(np.int64)[words], np.append(vocabulary["kind"] // shape.groups, 0)[words]
 
     def back(values: np.ndarray, steps: int) -> np.ndarray:
         moved = np.full(len(values), -1, values.dtype)
@@ -144,99 +240,101 @@ def contexts(row: Row, frequent: np.ndarray) -> Contexts:
         moved[since < steps] = -1
         return moved
 
-    features = (lambda: back(words, 1), lambda: back(words, 2),
-                lambda: (back(kinds, 1) + 1) * (CLASSES + 1) + back(kinds, 3) + 1)
-    buckets = np.empty((len(text), FEATURES), np.uint16)
-    for i, feature in enumerate(features):
-        mixed = (feature().astype(np.uint64) * np.uint64(FEATURES) + np.uint64(i)) * np.uint64(0x9E3779B97F4A7C15)
-        buckets[:, i] = mixed >> np.uint64(64 - BITS)
-    return Contexts(kinds, buckets, text, word_at)
-
-
-def class_chances(weights: np.ndarray, bias: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each token."""
-    logits = weights[buckets[:, 0]] + bias
-    for i in range(1, FEATURES):
-        logits += weights[buckets[:, i]]
-    logits -= logits.max(axis=1, keepdims=True)
-    np.exp(logits, out=logits)
-    logits /= logits.sum(axis=1, keepdims=True)
-    return logits
-
-
-def train_chunk(weights: np.ndarray, bias: np.ndarray, kinds: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One pass of minibatch gradient steps with per-weight step sizes; returns the new weights and each bucket's uses."""
-    weights, squares = weights.copy(), np.full_like(weights, 1.0)
-    for start in range(0, len(kinds), MINIBATCH):
-        some, target = buckets[start:start + MINIBATCH], kinds[start:start + MINIBATCH]
-        slope = class_chances(weights, bias, some)
-        slope[np.arange(len(target)), target] -= 1
-        for i in range(FEATURES):
-            order = np.argsort(some[:, i], kind="stable")
-            bucket = some[order, i]
-            first = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-            total, bucket = np.add.reduceat(slope[order], first, axis=0), bucket[first]
-            squares[bucket] += total * total
-            weights[bucket] -= RATE * total / np.sqrt(squares[bucket])
-    return weights, np.bincount(buckets.ravel(), minlength=len(weights)).astype(np.float32)
-
-
-def train(chunks: DataFrame, counts: CorpusCounts) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and bias after ``ROUNDS`` rounds; each chunk takes part in one, so they pass once over all training text.
-
-    Each task starts from the weights of the round before.  Changes are averaged by
-    how often each task met a feature, in a tree of partial sums, so neither an
-    executor nor the Spark driver gathers more than a few weight tables.
+    kinds = (lambda: back(hashes, 1), lambda: back(hashes, 2),
+             lambda: (back(endings, 1).astype(np.int64) + 1) * (shape.endings + 1) + back(endings, 3) + 1)
+    features = np.empty((FEATURES, len(text)), np.uint32)
+    for i, feature in enumerate(kinds):
+        features[i] = (feature().astype(np.uint64) * np.uint64(FEATURES) + np.uint64(i + 1)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return Contexts(words, features, text)
+
+
+def chances(weights: np.ndarray, features: np.ndarray, words: np.ndarray, tree: Choices) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """For every choice of every token: the token, the side taken, its chance and the weights' places by feature."""
+    sizes = tree.sizes[words]
+    token = np.repeat(np.arange(len(words), dtype=np.int32), sizes)
+    at = np.arange(len(token)) + np.repeat(tree.starts[words] - np.cumsum(sizes) + sizes, sizes)
+    node, side = tree.nodes[at], tree.sides[at]
+    shift = np.uint32(33 - len(weights).bit_length())
+    places = [((feature[token] ^ node) * np.uint32(0x9E3779B1) >> shift).astype(np.int64) for feature in features]
+    logit = weights[places[0]]
+    for place in places[1:]:
+        logit += weights[place]
+    return token, side, 1 / (1 + np.exp(-np.clip(side * logit, -30, 30))), places
+
+
+def train_chunk(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, words: np.ndarray, tree: Choices) -> None:
+    """One pass of minibatch gradient steps; ``squares`` has each weight's summed squared slopes, which set its step size."""
+    for start in range(0, len(words), MINIBATCH):
+        some = slice(start, start + MINIBATCH)
+        _, side, chance, places = chances(weights, features[:, some], words[some], tree)
+        slope = (chance - 1) * side
+        total = np.bincount(np.concatenate(places), np.tile(slope, len(places)), len(weights)).astype(np.float32)
+        squares += total * total
+        total *= RATE
+        total /= np.sqrt(squares + DAMPING)
+        weights -= total
+
+
+def tree_of(vocabulary: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> Choices:
+    """Choices of the words of a chunk and, last, of the end of a text."""
+    return choices(np.append(vocabulary["kind"], len(classes[0]) - 1), np.append(vocabulary["path"], 0), np.append(vocabulary["size"], 0), classes)
+
+
+def train(chunks: DataFrame, classes: tuple[np.ndarray, np.ndarray], shape: Shape) -> np.ndarray:
+    """Weights after ``ROUNDS`` rounds; each chunk takes part in one, so they pass once over all training text.
+
+    There are as many tasks as cores.  Each starts from the weights of the round before
+    and learns from its chunks in turn.  Changes are averaged by how much each task
+    learned about a weight, in a tree of partial sums, so neither an executor nor the
+    Spark driver gathers more than a few weight tables.
     """
-    share = np.maximum(counts.by_class, 0.5)
-    bias = np.log(share / share.sum()).astype(np.float32)
-    weights = np.zeros((1 << BITS, CLASSES), np.float32)
-    frequent = counts.frequent
+    weights = np.zeros(1 << shape.bits, np.float32)
     for turn in range(ROUNDS):
-        shared = chunks.sparkSession.sparkContext.broadcast(weights)
+        shared = chunks.sparkSession.sparkContext.broadcast((weights, classes))
 
         def changes(rows: Iterator[Row], shared=shared, turn=turn) -> Iterator[np.ndarray]:
-            start, total = shared.value, None
+            start, classes = shared.value
+            weights, squares = start.copy(), np.zeros_like(start)
             for row in rows:
                 if zlib.crc32(row["doc_ids"][:8]) % ROUNDS != turn:
                     continue
-                context = contexts(row, frequent)
+                vocabulary = unpacked(row["vocabulary"], WORD)
+                context = contexts(row, vocabulary, shape)
                 learned = ~np.frombuffer(row["held"], bool)[context.text]
-                new, uses = train_chunk(start, bias, context.kinds[learned], context.buckets[learned])
-                change = np.concatenate([(new - start) * uses[:, None], uses[:, None]], axis=1)
-                total = change if total is None else total + change
-            if total is not None:
-                yield total
+                train_chunk(weights, squares, context.features[:, learned], context.words[learned], tree_of(vocabulary, classes))
+            if squares.any():
+                yield np.stack([(weights - start) * squares, squares])
 
-        rows = chunks.select("doc_ids", "held", "ends", "codes", "hashes", "endings").rdd
+        rows = chunks.select("doc_ids", "held", "ends", "codes", "vocabulary").rdd
+        rows = rows.coalesce(chunks.sparkSession.sparkContext.defaultParallelism)
         depth = max(2, math.ceil(math.log(max(2, rows.getNumPartitions()), 16)))
-        table = rows.mapPartitions(changes).treeAggregate(np.zeros((1, CLASSES + 1), np.float32), np.add, np.add, depth)
-        weights = weights + table[:, :-1] / np.maximum(table[:, -1:], 1)
+        table = rows.mapPartitions(changes).treeAggregate(np.zeros((2, 1), np.float32), np.add, np.add, depth)
+        weights = (weights + table[0] / np.maximum(table[1], 1e-9)).astype(np.float32)
         shared.unpersist()
-    return weights.astype(np.float32), bias
+    return weights
 
 
-def score_chunk(row: Row, by_word: np.ndarray, counts: CorpusCounts, weights: np.ndarray, bias: np.ndarray) -> pd.DataFrame:
-    """Scores of the texts of a chunk; ``by_word`` has the corpus count of each of its words."""
-    context = contexts(row, counts.frequent)
-    n = np.full(len(context.kinds), counts.texts)
-    n[context.word_at] = by_word[np.frombuffer(row["codes"], "<i4")]
-    base = np.log10((n + 1) / (counts.tokens + counts.distinct + 1))
+def score_chunk(row: pd.Series, counts: CorpusCounts, weights: np.ndarray, classes: tuple[np.ndarray, np.ndarray], shape: Shape) -> pd.DataFrame:
+    """Scores of the texts of a chunk."""
+    vocabulary = unpacked(row["vocabulary"], WORD)
+    context, tree = contexts(row, vocabulary, shape), tree_of(vocabulary, classes)
+    by_word = np.append(vocabulary["count"], counts.texts)
     # Within a class, words seen once tell how much to leave for unseen ones.
-    unseen = (counts.once + 1) / (counts.by_class + 2)
-    unseen[0] = 0
-    inside = np.where(n > 0, n * ((1 - unseen) / np.maximum(counts.by_class, 1))[context.kinds], unseen[context.kinds])
-    chance = np.empty(len(n))
-    for start in range(0, len(n), MINIBATCH):
+    unseen = np.where(counts.by_class > 0, (counts.once + 1) / (counts.by_class + 2), 1)
+    unseen[-1] = 0
+    unseen = unseen[np.append(vocabulary["kind"], len(unseen) - 1)]
+    known = np.log10(np.where(by_word > 0, 1 - unseen, np.maximum(unseen, 1e-30)))
+    base = np.log10((by_word + 1) / (counts.tokens + counts.distinct + 1))
+    score = known[context.words]
+    for start in range(0, len(score), MINIBATCH):
         some = slice(start, start + MINIBATCH)
-        chances = class_chances(weights, bias, context.buckets[some])
-        chance[some] = chances[np.arange(len(chances)), context.kinds[some]]
-    score = np.log10(np.maximum(chance, 1e-30)) + np.log10(np.maximum(inside, 1e-30))
+        token, _, chance, _ = chances(weights, context.features[:, some], context.words[some], tree)
+        score[some] += np.bincount(token, np.log10(chance), len(score[some]))
     texts = len(np.frombuffer(row["ends"], "<i8"))
     return pd.DataFrame({
         "doc_id": np.frombuffer(row["doc_ids"], "<i8"), "held_out": np.frombuffer(row["held"], bool),
-        "n_tokens": np.bincount(context.text, minlength=texts), "n_known": np.bincount(context.text[n > 0], minlength=texts),
-        "train_tokens": counts.tokens, "base_score": np.bincount(context.text, base, texts), "score": np.bincount(context.text, score, texts)})
+        "n_tokens": np.bincount(context.text, minlength=texts), "n_known": np.bincount(context.text[by_word[context.words] > 0], minlength=texts),
+        "train_tokens": counts.tokens, "base_score": np.bincount(context.text, base[context.words], texts), "score": np.bincount(context.text, score, texts)})
 
 
 def score_documents(documents: DataFrame, folds: int = 7, held_out: int = 2) -> DataFrame:
@@ -246,17 +344,17 @@ def score_documents(documents: DataFrame, folds: int = 7, held_out: int = 2) ->
     word per class.  NULL and empty texts consist of their end alone.  Columns
     besides ``doc_id`` and ``text`` are ignored; repeated rows each count.
     """
-    chunks = to_chunks(documents, folds, held_out)
     texts = documents.where(fold(F.col("doc_id"), folds) != held_out).count()
-    by_word = word_counts(chunks)
-    counts = summarise(by_word, texts)
-    weights, bias = train(chunks, counts)
-    model = documents.sparkSession.sparkContext.broadcast((counts, weights, bias))
-
-    def score(chunk: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        found = np.zeros(len(words), np.int64)
-        found[words["place"].to_numpy()] = words["count"].to_numpy()
-        return pd.concat([score_chunk(row, found, *model.value) for _, row in chunk.iterrows()])
-
-    return (chunks.drop("words", "counts").groupBy("chunk").cogroup(by_word.select("chunk", "place", "count").groupBy("chunk"))
-            .applyInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
+    chunks = to_chunks(documents, folds, held_out)
+    shape = shape_for(chunks.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0])
+    chunks = with_vocabulary(chunks, shape)
+    counts = summarise(chunks, texts, shape)
+    classes = class_paths(counts.by_class, shape)
+    model = documents.sparkSession.sparkContext.broadcast((counts, train(chunks, classes, shape), classes, shape))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for _, row in frame.iterrows():
+                yield score_chunk(row, *model.value)
+
+    return chunks.mapInPandas(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

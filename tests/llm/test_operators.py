@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -248,11 +249,34 @@ def test_language_model_counts_and_beats_word_counts(labelled):
     assert sum(row.score for row in held) > sum(row.base_score for row in held)
 
 
-def test_class_chances_and_words_within_classes_add_up_to_one():
+def test_chances_of_classes_and_of_words_within_them_add_up_to_one():
     rng = np.random.default_rng(1)
-    weights = rng.normal(size=(1 << maxent_lm.BITS, maxent_lm.CLASSES)).astype(np.float32)
-    chances = maxent_lm.class_chances(weights, np.zeros(maxent_lm.CLASSES, np.float32), rng.integers(0, 1 << maxent_lm.BITS, (50, maxent_lm.FEATURES)))
-    assert chances.sum(axis=1) == pytest.approx(np.ones(50), abs=1e-5)
+    shape = maxent_lm.shape_for(600)
+    kinds = rng.integers(0, shape.endings * shape.groups, 600)
+    counts = rng.integers(1, 1000, 600)
+    path, size = np.zeros((2, 600), np.int64)
+    for kind in np.unique(kinds):
+        path[kinds == kind], size[kinds == kind] = maxent_lm.huffman(counts[kinds == kind])
+    by_class = np.append(np.bincount(kinds, counts, shape.endings * shape.groups), 50)
+    tree = maxent_lm.choices(np.append(kinds, len(by_class) - 1), np.append(path, 0), np.append(size, 0), maxent_lm.class_paths(by_class, shape))
+    weights = rng.normal(size=1 << shape.bits).astype(np.float32)
+    for _ in range(5):
+        features = np.repeat(rng.integers(0, 1 << 32, (maxent_lm.FEATURES, 1), np.uint32), 601, axis=1)
+        token, _, chance, _ = maxent_lm.chances(weights, features, np.arange(601), tree)
+        assert np.exp(np.bincount(token, np.log(chance), 601)).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_context_favours_a_word_over_others_of_its_ending(spark):
+    """Made-up texts in which each first word calls for one of thirty equally frequent words with the same ending."""
+    rng = random.Random(4)
+    texts = []
+    for i in range(3000):
+        shift = i % 2 if zlib.crc32(str(i).encode()) % 7 == 2 else 0
+        pairs = [rng.randrange(30) for _ in range(20)]
+        texts.append((i, " ".join(f"first{k}go then{(k + shift) % 30}at" for k in pairs)))
+    held = [row for row in maxent_lm.score_documents(spark.createDataFrame(texts, "doc_id long, text string")).collect() if row.held_out]
+    fitting, swapped = ([row.score for row in held if row.doc_id % 2 == odd] for odd in (0, 1))
+    assert np.mean(fitting) > np.mean(swapped) + 5
 
 
 @pytest.mark.parametrize("table", ["odd_documents", "no_documents"])
