@@ -49,7 +49,7 @@ CRAWL_RULES = (
     UrlRule("block", r"^(?:[^/]*[.-])?adserver[.-]", ("adserver",)),
     UrlRule("block", r"^(?:[^/]*\.)?doubleclick\.", ("doubleclick",)),
     UrlRule("block", r"/cgi-bin/", ("cgi", "bin")),
-    UrlRule("block", r"/wp-login\.php", ("wp", "login", "php")),
+    UrlRule("block", r"/wp-login\.php", ("wp", "login")),
     UrlRule("block", r"/cart/checkout", ("cart",)),
 )
 

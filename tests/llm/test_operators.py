@@ -187,6 +187,12 @@ def test_url_rules_pick_the_longest_fit(spark):
     assert verdicts[None] == "allow" and verdicts["http://m.ads-track.example.com/en/1"] == verdicts["http://x.net/cgi-bin/a"] == "block"
 
 
+def test_login_pages_are_blocked_whichever_token_is_rarest(spark):
+    urls = ["http://x.net/wp-login.php5", "http://x.net/wp-login.php", "http://x.net/wp/login"]
+    rows = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    assert [row.verdict for row in sorted(rows, key=lambda row: row.page_id)] == ["block", "block", "allow"]
+
+
 def test_rules_are_indexed_by_their_rarest_token():
     rules = [url_rules.host_rule("block", "example.org", "/es/x")]
     assert url_rules.token_index(rules, {"example": 9, "org": 5, "es": 7}) == {"org": [0]}
