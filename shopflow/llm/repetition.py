@@ -23,10 +23,12 @@ SPACES = b" \t\n\v\f\r"
 WINDOW = 5
 MIN_WORDS = 10
 MAX_WINDOW_PERCENT = 20
-#: A repeat counts towards the covered share from this many words on.
-MIN_REPEAT = 8
-MAX_COVERED = 0.2
-MAX_REPEAT = 100
+#: A repeat counts towards the covered share from this many words on; ordinary texts repeat up to about 13.
+MIN_REPEAT = 16
+#: Below the share of ``MAX_WINDOW_PERCENT``, which short repeats count towards too.
+MAX_COVERED = 0.1
+#: Two such passages are a fifth of a text of 300 words.
+MAX_REPEAT = 30
 SCHEMA = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
           "covered double, longest_repeat long, kept boolean")
 

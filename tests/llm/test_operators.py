@@ -67,6 +67,17 @@ def test_repetition_matches_a_comparison_of_all_pairs(spark):
         assert row.base_failed == (len(words) < 10 or 100 * len(inside) > 20 * len(words))
 
 
+def test_long_repeats_fail_texts_that_pass_the_base_rule(spark):
+    """Made-up texts of distinct words in which some passages come twice."""
+    def text(words, passages, length):
+        plain = [f"w{i}" for i in range(words)]
+        return " ".join(plain + [word for i in range(passages) for word in [*plain[i * 50:i * 50 + length], f"end{i}"]])
+
+    texts = [text(2000, 8, 20), text(500, 1, 40), text(500, 3, 12)]
+    rows = repetition.repetition_rules(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(row.base_failed, row.kept) for row in rows] == [(False, False), (False, False), (False, True)]
+
+
 def test_repetition_counts_of_odd_texts(odd_documents, odd_texts):
     for row in repetition.repetition_rules(odd_documents).collect():
         text = odd_texts[row.doc_id]
