@@ -7,8 +7,9 @@ no MERGE or in-place DELETE), and readers never see a half-written table:
 the view switches in one catalog operation after the write has committed.
 Old versions are left in place for readers still holding them.
 
-Names outlive the session: each publication is also appended to a journal in
-the folder, from which a later session without a shared catalog restores them.
+Names outlive the session: each publication also leaves a small record in a
+folder of its own, from which a later session without a shared catalog restores
+them.  No two writes share a folder, so loads can run side by side.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ def _ident(name: str) -> str:
     return name
 
 
-JOURNAL_SCHEMA = "published_at long, name string, version string, path string, query string"
+RECORD_SCHEMA = "published_at long, name string, version string, path string, query string"
 
 
 class TableStore:
@@ -55,23 +56,23 @@ class TableStore:
         self._pending = []
 
     def _publish(self, entries: list[tuple[str, str, str, str]]) -> None:
-        """Enter all names in the journal in one commit, then switch the session's views."""
+        """Record all names in one commit, then switch the session's views."""
         if not entries:
             return
         rows = [(time.time_ns(), *entry) for entry in entries]
-        self.spark.createDataFrame(rows, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_published")
+        self.spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{self.root}/_published/record={new_version()}")
         for name, _, _, query in entries:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
     def _restore(self, name: str) -> bool:
-        """Register the last published version of ``name`` from the journal, if there is one."""
+        """Register the last published version of ``name`` from the records, if there is one."""
         try:
-            journal = self.spark.read.schema(JOURNAL_SCHEMA).parquet(f"{self.root}/_published")
+            records = self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.root}/_published")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return False
-        last = journal.where(F.col("name") == name).orderBy(F.desc("published_at")).first()
+        last = records.where(F.col("name") == name).orderBy(F.desc("published_at")).first()
         if last is None:
             return False
         if not self.spark.catalog.tableExists(last["version"]):
