@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import byte_bpe, language, maxent_lm, packing, quality, repetition, simhash, toxicity, url_rules, vector_search
+from shopflow.llm import (byte_bpe, language, maxent_lm, packing, periodic_runs, quality, repetition, simhash, toxicity, url_rules, vector_search,
+                          web_archives, whitening)
+from shopflow.session import checkpoint_dir
 from shopflow.sources.tables import read_table
 
 
@@ -67,3 +70,32 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages in a new folder, equal ones once, and say of each page what the archives hold of it."""
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
+    web_archives.write_archives(read_table(spark, data_dir, "pages"), folder)
+
+    def page_of(record_id: str) -> Column:
+        return F.expr(f"try_cast(substring_index({record_id}, ':', -1) AS LONG)")
+
+    return web_archives.read_archives(spark, folder).select(
+        page_of("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_of("refers_to").alias("refers_to"), "problem")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Periodic runs of each document: their number, the one with most periods, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.periodic_runs(documents)
+    # Runs come by start, then period, so the first of equals stays.
+    most = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length DIV most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
