@@ -16,6 +16,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 BATCH_CHARS = 8_000_000
@@ -64,6 +66,26 @@ def encode_texts(texts: Iterable[str | None], split: Callable[[str], list] = byt
     return WordBatch(list(index), np.concatenate(parts), np.cumsum(sizes, dtype=np.int64))
 
 
+def lower_words(texts: pd.Series) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """What ``encode_texts`` gives for ``lower_byte_words``, with the vocabulary as Arrow text.
+
+    Splitting and coding run inside Arrow, which takes less than half the time and
+    suits callers that need no Python object per word.
+    """
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string(), from_pandas=True)).fill_null(""))
+    words, offsets = found.values, found.offsets.to_numpy()
+    # White space at the edges of a text leaves empty words.
+    filled = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(filled)])[offsets[1:]].astype(np.int64)
+    coded = words.filter(pa.array(filled)).dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), ends
+
+
+def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions ``starts[i]`` to ``starts[i] + sizes[i] - 1`` of every i in turn."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 def bounded(texts: pd.Series, chars: int = BATCH_CHARS) -> Iterator[pd.Series]:
     """Cut a series of texts into series of about ``chars`` characters, so memory follows the text, not the row count.
 
