@@ -102,7 +102,7 @@ class WordTokenizer:
         lower = pc.utf8_lower(vocabulary.filter(plain))
         # Most words are all letters and stay whole.  The others are cut in one pass; a line break ends each.
         mixed = pc.invert(pc.match_substring_regex(lower, "^\\pL+$"))
-        pieces = pa.array(self.split("".join(pc.binary_join_element_wise(lower.filter(mixed), "", "\n").to_pylist())), lower.type)
+        pieces = pa.array(self.split("\n".join([*lower.filter(mixed).to_pylist(), ""])), lower.type)
         inside = pc.not_equal(pieces, "\n")
         breaks = np.flatnonzero(~inside.to_numpy(zero_copy_only=False))
         is_mixed, cuts = mixed.to_numpy(zero_copy_only=False), np.ones(len(lower), np.int64)
