@@ -1,15 +1,17 @@
 """Language-model scores by a hashed maximum-entropy model with a class-factored softmax.
 
-The chance of a word is that of its class given the words before it, times that
-of the word within its class given the same words.  Classes gather words with like
-endings; their number grows with the vocabulary.  Both softmaxes are factored
-along Huffman trees: a word is the outcome of about as many binary choices as its
+A word's class is its ending, its group within the class a hash of the whole word.  The
+chance of a word is that of its class given the words before it, times that of its group
+within the class given the same words, times its share of the group's training tokens.
+Groups number in proportion to the corpus's distinct words.  Both softmaxes are factored
+along Huffman trees: a group is the outcome of about as many binary choices as its
 frequency has bits, and without any feature its chance is about its frequency.
 Hashed n-gram and skip features add up to the logit of every choice; their weights
 are trained by gradient steps inside tasks, whose changes are averaged between rounds.
 
-Documents are stored as chunks of word codes, each with the counts and tree
-positions of its own words only, so no task holds the whole vocabulary.
+Documents are stored as chunks of word codes, each with the corpus counts of its own
+words only, so no task holds the whole vocabulary.  The words of a chunk are counted
+in parts by hash, packed as arrays, not as rows.
 """
 
 from __future__ import annotations
@@ -24,17 +26,20 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopflow.llm.samples import fold
-from shopflow.llm.words import arrow_batch_bytes, bounded, encode_texts, lower_byte_words
+from shopflow.llm.words import arrow_batch_bytes, bounded, lower_words
 from shopflow.session import checkpoint_dir
 
 #: Characters to a chunk; a task holds the arrays of one chunk at a time.
-FRAME_CHARS = 8_000_000
-#: Distinct words to a class and to a weight, about.
-CLASS_WORDS, WEIGHT_WORDS = 512, 2
+FRAME_CHARS = 16_000_000
+#: Distinct words to a group and to a weight, about, and entries of words to a part.
+GROUP_WORDS, WEIGHT_WORDS, PART_WORDS = 512, 2, 1 << 19
+#: Classes, as bits of a word's key, and least groups to a class, as a power of two.
+CLASS_BITS, LEAST_GROUPS = 6, 7
 #: A small vocabulary still makes many pairs of words: least weights, as a power of two.
 LEAST_BITS = 20
 FEATURES = 3
@@ -42,12 +47,14 @@ MINIBATCH, RATE, DAMPING = 32_768, 0.3, 1.0
 ROUNDS = 2
 TEXT_SCHEMA = "chunk long, doc_ids binary, held binary, ends binary, codes binary"
 CHUNK_SCHEMA = f"{TEXT_SCHEMA}, vocabulary binary"
-#: A word of a chunk: training count in the chunk and in the corpus, whether this entry stands for the word in corpus totals, and its place in the tree of its class.
-WORD = np.dtype([("hash", "<u4"), ("kind", "<i4"), ("own", "<i4"), ("first", "?"), ("size", "u1"), ("count", "<i8"), ("path", "<i8")])
+#: A word of a chunk: hash, class and group, training count in the chunk and in the corpus, and whether this entry stands for the word in corpus totals.
+WORD = np.dtype([("hash", "<u4"), ("kind", "<i4"), ("own", "<i4"), ("first", "?"), ("count", "<i8")])
+#: What the corpus says of an entry.
+FOUND = np.dtype([("first", "?"), ("count", "<i8")])
 
 
 class Shape(NamedTuple):
-    """Classes are ``endings`` times ``groups``; weights number two to the power of ``bits``."""
+    """Kinds of words are ``endings`` times ``groups``; weights number two to the power of ``bits``."""
 
     endings: int
     groups: int
@@ -84,19 +91,29 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def word_keys(vocabulary: pa.Array) -> np.ndarray:
+    """64-bit keys of words; the upper ``CLASS_BITS`` are a hash of the last two characters."""
+    endings = pc.utf8_slice_codeunits(vocabulary, -2).dictionary_encode()
+    upper = pd.util.hash_array(np.array(endings.dictionary.to_pylist(), object))[endings.indices.to_numpy()] if len(vocabulary) else np.zeros(0, np.uint64)
+    lower = pd.util.hash_array(np.array(vocabulary.to_pylist(), object), categorize=False)
+    shift = np.uint64(64 - CLASS_BITS)
+    return upper >> shift << shift | lower >> np.uint64(CLASS_BITS)
+
+
 def to_chunks(documents: DataFrame, folds: int, held_out: int) -> DataFrame:
-    """Word codes of the whole texts, several thousand documents to a row."""
-    schema = f"{TEXT_SCHEMA}, words array<binary>, counts array<int>"
+    """Word codes of the whole texts, several thousand documents to a row, with the key and training count of each word."""
+    schema = f"{TEXT_SCHEMA}, words int, keys binary, own binary"
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for texts in bounded(frame["text"], FRAME_CHARS):
                 rows = frame.loc[texts.index]
-                words = encode_texts(texts, lower_byte_words)
+                vocabulary, codes, ends = lower_words(texts)
                 held = rows["held_out"].to_numpy(bool)
-                counts = np.bincount(words.codes[~held[words.text_of_word]], minlength=len(words.vocabulary)).astype(np.int32)
-                yield pd.DataFrame([[uuid.uuid4().int >> 65, rows["doc_id"].to_numpy("<i8").tobytes(), held.tobytes(), words.ends.astype("<i8").tobytes(),
-                                     packed(words.codes.astype("<i4")), words.vocabulary, counts]],
+                learned = np.repeat(~held, np.diff(ends, prepend=0))
+                own = np.bincount(codes[learned], minlength=len(vocabulary))
+                yield pd.DataFrame([[uuid.uuid4().int >> 65, rows["doc_id"].to_numpy("<i8").tobytes(), held.tobytes(), ends.astype("<i8").tobytes(),
+                                     packed(codes.astype("<i4")), len(vocabulary), word_keys(vocabulary).astype("<u8").tobytes(), packed(own.astype("<i4"))]],
                                    columns=[field.split()[0] for field in schema.split(", ")])
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), (fold(F.col("doc_id"), folds) == held_out).alias("held_out"))
@@ -105,9 +122,26 @@ def to_chunks(documents: DataFrame, folds: int, held_out: int) -> DataFrame:
 
 
 def shape_for(distinct: int) -> Shape:
-    """Classes and weights in proportion to the distinct words, in powers of two."""
-    classes = max(4, math.ceil(math.log2(max(1, distinct / CLASS_WORDS))))
-    return Shape(1 << (classes + 1) // 2, 1 << classes // 2, max(LEAST_BITS, math.ceil(math.log2(max(1, distinct / WEIGHT_WORDS)))))
+    """Groups and weights in proportion to the distinct words, in powers of two."""
+    groups = max(LEAST_GROUPS, math.ceil(math.log2(max(1, distinct / GROUP_WORDS))) - CLASS_BITS)
+    return Shape(1 << CLASS_BITS, 1 << groups, max(LEAST_BITS, math.ceil(math.log2(max(1, distinct / WEIGHT_WORDS)))))
+
+
+def distinct_words(chunks: DataFrame) -> int:
+    """About how many distinct words there are: those whose key falls in one of 64 slices, counted, times 64."""
+    def some(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for data in frame["keys"]:
+                keys = np.frombuffer(data, "<i8")
+                yield pd.DataFrame({"word": keys[keys & 63 == 0]})
+
+    return 64 * chunks.select("keys").mapInPandas(some, "word long").agg(F.approx_count_distinct("word")).first()[0]
+
+
+def by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that gathers ``keys`` by part, and where each part starts, the end included."""
+    part = (keys % np.uint64(parts)).astype(np.int64)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
 
 
 def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,33 +162,56 @@ def huffman(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(path[:n], np.int64), np.array(size[:n], np.int64)
 
 
+def corpus_words(chunks: DataFrame) -> tuple[DataFrame, int]:
+    """What the corpus says of the words of each chunk, as ``FOUND`` entries in the order of ``by_part``, and the number of parts.
+
+    Each part of the keys is counted on its own.  It holds at most one entry per
+    chunk and word, however frequent the word is.
+    """
+    parts = max(1, (chunks.agg(F.sum("words")).first()[0] or 0) // PART_WORDS)
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for chunk, data, own in zip(frame["chunk"], frame["keys"], frame["own"], strict=True):
+                keys, counts = np.frombuffer(data, "<u8"), unpacked(own, "<i4")
+                order, edges = by_part(keys, parts)
+                filled = np.flatnonzero(np.diff(edges))
+                pieces = [order[edges[i]:edges[i + 1]] for i in filled]
+                yield pd.DataFrame({"part": filled, "chunk": chunk, "keys": [keys[piece].tobytes() for piece in pieces], "own": [packed(counts[piece]) for piece in pieces]})
+
+    def count(frame: pd.DataFrame) -> pd.DataFrame:
+        keys = [np.frombuffer(data, "<u8") for data in frame["keys"]]
+        own = np.concatenate([unpacked(data, "<i4") for data in frame["own"]])
+        _, first, same = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+        found = np.zeros(len(own), FOUND)
+        found["count"] = np.bincount(same, own, len(first)).astype(np.int64)[same]
+        found["first"][first] = True
+        edges = np.cumsum([len(some) for some in keys])
+        return pd.DataFrame({"chunk": frame["chunk"], "part": frame["part"], "found": [packed(some) for some in np.split(found, edges[:-1])]})
+
+    counted = (chunks.select("chunk", "keys", "own").mapInPandas(cut, "part long, chunk long, keys binary, own binary")
+               .groupBy("part").applyInPandas(count, "chunk long, part long, found binary"))
+    return counted, parts
+
+
 def with_vocabulary(chunks: DataFrame, shape: Shape) -> DataFrame:
-    """Chunks with a ``WORD`` for each of their words, from one pass over the words of each class."""
-    def place_words(frame: pd.DataFrame) -> pd.DataFrame:
-        _, first, same = np.unique(frame["word"].to_numpy(), return_index=True, return_inverse=True)
-        counts = np.bincount(same, frame["own"].to_numpy(), len(first)).astype(np.int64)
-        seen = np.flatnonzero(counts)
-        path, size = np.zeros((2, len(counts)), np.int64)
-        if len(seen):
-            path[seen], size[seen] = huffman(counts[seen])
-        is_first = np.zeros(len(frame), bool)
-        is_first[first] = True
-        return frame.assign(count=counts[same], path=path[same], size=size[same], first=is_first)
-
-    def join(chunk: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
-        vocabulary = np.zeros(len(words), WORD)
-        at = words["place"].to_numpy()
-        vocabulary["hash"][at] = words["word"].to_numpy().astype(np.uint64) & np.uint64(0xFFFFFFFF)
-        for name in WORD.names[1:]:
-            vocabulary[name][at] = words[name].to_numpy()
-        return chunk.assign(vocabulary=[packed(vocabulary)])
-
-    words = chunks.select("chunk", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "word")).select(
-        "chunk", "place", F.xxhash64("word.words").alias("word"), F.col("word.counts").alias("own"),
-        F.pmod(F.crc32(F.expr("substring(word.words, -2, 2)")), F.lit(shape.endings)).alias("ending"))
-    words = words.select("chunk", "place", "word", "own", (F.col("ending") * shape.groups + F.pmod("word", F.lit(shape.groups))).cast("int").alias("kind"))
-    placed = words.groupBy("kind").applyInPandas(place_words, "chunk long, place int, word long, own int, kind int, count long, path long, size int, first boolean")
-    return stored(chunks.drop("words", "counts").groupBy("chunk").cogroup(placed.groupBy("chunk")).applyInPandas(join, CHUNK_SCHEMA))
+    """Chunks with a ``WORD`` for each of their words."""
+    counted, parts = corpus_words(chunks)
+    shift = np.uint64(64 - CLASS_BITS - shape.groups.bit_length() + 1)
+
+    def join(chunk: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        row = chunk.iloc[0]
+        keys = np.frombuffer(row["keys"], "<u8")
+        vocabulary = np.zeros(len(keys), WORD)
+        vocabulary["hash"], vocabulary["kind"], vocabulary["own"] = keys & np.uint64(0xFFFFFFFF), keys >> shift, unpacked(row["own"], "<i4")
+        if len(found):
+            entries = np.concatenate([unpacked(data, FOUND) for data in found.sort_values("part")["found"]])
+            order = by_part(keys, parts)[0]
+            for name in FOUND.names:
+                vocabulary[name][order] = entries[name]
+        return chunk.drop(columns=["words", "keys", "own"]).assign(vocabulary=[packed(vocabulary)])
+
+    return stored(chunks.groupBy("chunk").cogroup(counted.groupBy("chunk")).applyInPandas(join, CHUNK_SCHEMA))
 
 
 def summarise(chunks: DataFrame, texts: int, shape: Shape) -> CorpusCounts:
@@ -194,23 +251,15 @@ class Choices(NamedTuple):
     sides: np.ndarray
 
 
-def choices(kinds: np.ndarray, path: np.ndarray, size: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> Choices:
-    """Choices of the class, then of the word within it."""
-    outer, inner = classes[1][kinds], size.astype(np.int64)
-    sizes = outer + inner
-    starts = np.cumsum(sizes) - sizes
-    nodes, sides = np.empty(sizes.sum(), np.uint32), np.empty(sizes.sum(), np.float32)
-    for depth in range(int(sizes.max(initial=0))):
-        word = np.flatnonzero(sizes > depth)
-        within = depth >= outer[word]
-        step = depth - np.where(within, outer[word], 0)
-        left = np.where(within, inner[word], outer[word]) - step
-        way = np.where(within, path[word], classes[0][kinds[word]])
-        node = (way >> left | 1 << step).astype(np.uint64) + np.where(within, kinds[word] + 1, 0).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-        at = starts[word] + depth
-        nodes[at] = node * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
-        sides[at] = 1 - 2 * (way >> (left - 1) & 1)
-    return Choices(starts, sizes, nodes, sides)
+def choices(kinds: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> Choices:
+    """Choices of the class of each word, then of its group within the class."""
+    path, size = classes
+    whole = np.repeat(np.arange(len(size)), size)
+    starts = np.cumsum(size) - size
+    depth = np.arange(len(whole)) - starts[whole]
+    left = size[whole] - depth
+    nodes = ((path[whole] >> left | 1 << depth).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32)
+    return Choices(starts[kinds], size[kinds], nodes, (1 - 2 * (path[whole] >> (left - 1) & 1)).astype(np.float32))
 
 
 class Contexts(NamedTuple):
@@ -277,7 +326,7 @@ def train_chunk(weights: np.ndarray, squares: np.ndarray, features: np.ndarray,
 
 def tree_of(vocabulary: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> Choices:
     """Choices of the words of a chunk and, last, of the end of a text."""
-    return choices(np.append(vocabulary["kind"], len(classes[0]) - 1), np.append(vocabulary["path"], 0), np.append(vocabulary["size"], 0), classes)
+    return choices(np.append(vocabulary["kind"], len(classes[0]) - 1), classes)
 
 
 def train(chunks: DataFrame, classes: tuple[np.ndarray, np.ndarray], shape: Shape) -> np.ndarray:
@@ -323,7 +372,9 @@ def score_chunk(row: pd.Series, counts: CorpusCounts, weights: np.ndarray, class
     unseen = np.where(counts.by_class > 0, (counts.once + 1) / (counts.by_class + 2), 1)
     unseen[-1] = 0
     unseen = unseen[np.append(vocabulary["kind"], len(unseen) - 1)]
-    known = np.log10(np.where(by_word > 0, 1 - unseen, np.maximum(unseen, 1e-30)))
+    # Seen words share the rest of their group by their counts.
+    share = by_word / np.maximum(counts.by_class[np.append(vocabulary["kind"], len(counts.by_class) - 1)], 1)
+    known = np.log10(np.where(by_word > 0, (1 - unseen) * share, np.maximum(unseen, 1e-30)))
     base = np.log10((by_word + 1) / (counts.tokens + counts.distinct + 1))
     score = known[context.words]
     for start in range(0, len(score), MINIBATCH):
@@ -341,12 +392,12 @@ def score_documents(documents: DataFrame, folds: int = 7, held_out: int = 2) ->
     """log10 probability of every whole text under the model (``score``) and under smoothed word counts (``base_score``).
 
     Both learn from all documents outside the ``held_out`` fold.  Unseen words count as one
-    word per class.  NULL and empty texts consist of their end alone.  Columns
+    word per group.  NULL and empty texts consist of their end alone.  Columns
     besides ``doc_id`` and ``text`` are ignored; repeated rows each count.
     """
     texts = documents.where(fold(F.col("doc_id"), folds) != held_out).count()
     chunks = to_chunks(documents, folds, held_out)
-    shape = shape_for(chunks.select(F.explode("words").alias("word")).agg(F.approx_count_distinct("word")).first()[0])
+    shape = shape_for(distinct_words(chunks))
     chunks = with_vocabulary(chunks, shape)
     counts = summarise(chunks, texts, shape)
     classes = class_paths(counts.by_class, shape)

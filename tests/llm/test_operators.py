@@ -266,21 +266,22 @@ def test_language_model_counts_and_beats_word_counts(labelled):
     assert sum(row.score for row in held) > sum(row.base_score for row in held)
 
 
-def test_chances_of_classes_and_of_words_within_them_add_up_to_one():
+def test_chances_of_groups_and_shares_of_words_within_them_add_up_to_one():
     rng = np.random.default_rng(1)
     shape = maxent_lm.shape_for(600)
     kinds = rng.integers(0, shape.endings * shape.groups, 600)
     counts = rng.integers(1, 1000, 600)
-    path, size = np.zeros((2, 600), np.int64)
-    for kind in np.unique(kinds):
-        path[kinds == kind], size[kinds == kind] = maxent_lm.huffman(counts[kinds == kind])
     by_class = np.append(np.bincount(kinds, counts, shape.endings * shape.groups), 50)
-    tree = maxent_lm.choices(np.append(kinds, len(by_class) - 1), np.append(path, 0), np.append(size, 0), maxent_lm.class_paths(by_class, shape))
+    # Groups without words have a small chance too; one word stands for each.
+    empty = np.flatnonzero(by_class == 0)
+    share = np.concatenate([counts / by_class[kinds], np.ones(len(empty) + 1)])
+    kinds = np.concatenate([kinds, empty, [len(by_class) - 1]])
+    tree = maxent_lm.choices(kinds, maxent_lm.class_paths(by_class, shape))
     weights = rng.normal(size=1 << shape.bits).astype(np.float32)
     for _ in range(5):
-        features = np.repeat(rng.integers(0, 1 << 32, (maxent_lm.FEATURES, 1), np.uint32), 601, axis=1)
-        token, _, chance, _ = maxent_lm.chances(weights, features, np.arange(601), tree)
-        assert np.exp(np.bincount(token, np.log(chance), 601)).sum() == pytest.approx(1, abs=1e-4)
+        features = np.repeat(rng.integers(0, 1 << 32, (maxent_lm.FEATURES, 1), np.uint32), len(kinds), axis=1)
+        token, _, chance, _ = maxent_lm.chances(weights, features, np.arange(len(kinds)), tree)
+        assert (share * np.exp(np.bincount(token, np.log(chance), len(kinds)))).sum() == pytest.approx(1, abs=1e-4)
 
 
 def test_context_favours_a_word_over_others_of_its_ending(spark):
