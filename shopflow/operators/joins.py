@@ -1,25 +1,33 @@
 """Joins of the warehouse: orphan pruning, dimension lookups and the flat mart.
 
 Dimension tables (customers, products) are joined with :func:`dimension_join`,
-which broadcasts the dimension only after counting it against a row limit.
-Beyond the limit it shuffles, and it first splits off the fact side's hot
-keys (a key holding more than ``hot_fraction`` of the fact rows).  There can
-be at most ``1 / hot_fraction`` such keys, so their dimension rows form a
-table of proven size that is broadcast to where the hot fact rows already
-are, and only the remaining, evenly spread keys go through the shuffle join.
+which broadcasts the dimension only after counting it against a limit.
+Beyond the limit it shuffles, and spreads the fact side's hot keys (a key
+holding more than ``hot_fraction`` of the fact rows) over ``SALTS`` tasks each:
+their fact rows carry one of that many salts, their dimension rows all of them.
+There can be at most ``1 / hot_fraction`` hot keys, so few rows are repeated,
+and each side is computed once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.text import clean_text, cut, email_matches
 
-# Largest dimension, in rows, that is broadcast whole.
-BROADCAST_ROWS = 2_000_000
-# A fact key holding more than this share of the rows is split off as hot.
+# Largest dimension that is broadcast whole.  A text column counts as 64 bytes a row, any other as 16.
+BROADCAST_BYTES = 128_000_000
+# A fact key holding more than this share of the rows is hot.
 HOT_FRACTION = 0.01
+# Tasks that share the rows of a hot key.
+SALTS = 64
+
+
+def broadcast_limit(dim: DataFrame) -> int:
+    """Rows of ``dim`` that fit ``BROADCAST_BYTES``."""
+    return BROADCAST_BYTES // sum(64 if field.dataType == T.StringType() else 16 for field in dim.schema)
 
 
 def hot_keys(fact: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
@@ -38,7 +46,7 @@ def hot_keys(fact: DataFrame, key: str, fraction: float = HOT_FRACTION) -> list:
 
 
 def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "inner",
-                   broadcast_rows: int = BROADCAST_ROWS, hot_fraction: float = HOT_FRACTION,
+                   broadcast_rows: int | None = None, hot_fraction: float = HOT_FRACTION,
                    dim_rows: int | None = None, hot_from: DataFrame | None = None) -> DataFrame:
     """Join ``fact`` to a dimension with at most one row per key.
 
@@ -55,21 +63,18 @@ def dimension_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
     def _finish(df: DataFrame) -> DataFrame:
         return df.drop(dim[dim_key]) if how in ("inner", "left") and fact_key != dim_key else df
 
-    if (dim.count() if dim_rows is None else dim_rows) <= broadcast_rows:
+    limit = broadcast_limit(dim) if broadcast_rows is None else broadcast_rows
+    if (dim.count() if dim_rows is None else dim_rows) <= limit:
         return _finish(fact.join(F.broadcast(dim), cond, how))
     hot = hot_keys(hot_from if hot_from is not None else fact, fact_key, hot_fraction)
     if not hot:
         return _finish(fact.join(dim, cond, how))
-    is_hot = F.col(fact_key).isin(hot)
-    dim_hot = dim.where(F.col(dim_key).isin(hot))
-    dim_rest = dim.where(~F.col(dim_key).isin(hot))
-    fact_hot = fact.where(is_hot)
-    fact_rest = fact.where(~is_hot | F.col(fact_key).isNull())
-    part_hot = fact_hot.join(F.broadcast(dim_hot), fact_hot[fact_key] == dim_hot[dim_key], how)
-    part_rest = fact_rest.join(dim_rest, fact_rest[fact_key] == dim_rest[dim_key], how)
-    if how in ("inner", "left") and fact_key != dim_key:
-        part_hot, part_rest = part_hot.drop(dim_hot[dim_key]), part_rest.drop(dim_rest[dim_key])
-    return part_hot.unionByName(part_rest)
+    salt = F.when(F.col(fact_key).isin(hot), F.pmod(F.xxhash64(*fact.columns), F.lit(SALTS)).cast("int")).otherwise(0)
+    salts = F.when(F.col(dim_key).isin(hot), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    fact = fact.withColumn("_salt", salt)
+    dim = dim.withColumn("_dim_salt", F.explode(salts))
+    spread = fact.join(dim, (fact[fact_key] == dim[dim_key]) & (fact["_salt"] == dim["_dim_salt"]), how)
+    return _finish(spread).drop("_salt", "_dim_salt")
 
 
 def flag_missing_parent(child: DataFrame, fk: str, parent: DataFrame, pk: str, status: str, reason: str,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,6 @@ from shopflow.functions.money import money_sum
 from shopflow.operators.extract import DEFAULT_END, DEFAULT_START
 from shopflow.operators.reconcile import mart_reconciliation as reconcile
 from shopflow.plans import warehouse
-from shopflow.plans.analysis_jobs import publish_summary
 from shopflow.schemas import MART_COLUMNS
 from shopflow.sources.csv_records import parse_customer_records
 from shopflow.sources.sinks import TableStore
@@ -22,10 +22,18 @@ from shopflow.sources.tables import read_table, source_tables
 SOURCE_ZONE = "+04:00"
 
 
+def merged_history(spark: SparkSession, data_dir: str, start, end) -> tuple[TableStore, DataFrame, list[str]]:
+    """Start a mart from the stored snapshot and merge a window into it; returns its store, the merged rows and their months."""
+    store = TableStore(spark, prefix=f"history{uuid.uuid4().hex[:10]}_")
+    warehouse.start_history(store, read_table(spark, data_dir, "mart_snapshot"))
+    return store, *warehouse.mart_load_merge(store, source_tables(spark, data_dir), start, end, audit_seed=read_table(spark, data_dir, "load_audit"))
+
+
 def mart_load_merge(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Upsert a window's rows into the stored mart; each row says whether it was inserted, updated or left."""
-    return warehouse.mart_load_merge(TableStore(spark), source_tables(spark, data_dir), read_table(spark, data_dir, "mart_snapshot"),
-                                     start, end, audit_seed=read_table(spark, data_dir, "load_audit"))
+    store, merged, months = merged_history(spark, data_dir, start, end)
+    others = store.read(warehouse.MART_TABLE).where(~F.col(warehouse.MONTH).isin(months))
+    return merged.unionByName(others.withColumn("action", F.lit("unchanged"))).select(*MART_COLUMNS, "action")
 
 
 def warehouse_catch_up(spark: SparkSession, data_dir: str, position: datetime = datetime(2023, 11, 20),
@@ -60,12 +68,20 @@ def monthly_figures(mart: DataFrame, prefix: str, *more) -> DataFrame:
 
 
 def summary_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the default window into the stored mart, republish the monthly summary and compare it with the former one."""
-    merged = mart_load_merge(spark, data_dir)
-    old = monthly_figures(read_table(spark, data_dir, "mart_snapshot"), "old")
+    """Merge the default window into the stored mart, refresh the published monthly summary and say what changed.
+
+    Only the months that the merge touched are computed anew; the summary keeps its figures of all others.
+    """
+    before = monthly_figures(read_table(spark, data_dir, "mart_snapshot"), "old")
+    store, merged, months = merged_history(spark, data_dir, DEFAULT_START, DEFAULT_END)
+    summary = store.write(before, "monthly_sales_summary_before")
     new = monthly_figures(merged, "total", F.count_if(F.col("action") != "unchanged").alias("restated_rows"))
-    store = TableStore(spark)
-    restated = store.write(old.join(new, "month", "full_outer").na.fill(0), "monthly_sales_restated", publish=False)
-    publish_summary(store, merged)
-    store.publish()
+    others = summary.where(~F.col("month").isin(months)).select(
+        "*", F.col("old_sales").alias("total_sales"), F.col("old_orders").alias("total_orders"), F.col("old_qty").alias("total_qty"),
+        F.lit(0).cast("long").alias("restated_rows"))
+    touched = summary.where(F.col("month").isin(months)).join(new, "month", "full_outer").na.fill(0)
+    shared = TableStore(spark)
+    restated = shared.write(touched.unionByName(others), "monthly_sales_restated", publish=False)
+    shared.write(restated.where("total_orders > 0").select("month", "total_sales", "total_orders", "total_qty"), "monthly_sales_summary", publish=False)
+    shared.publish()
     return restated

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopflow.operators import dedup, joins, validate
 from shopflow.sources.tables import source_tables
@@ -70,10 +71,14 @@ def mart_from_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     vi = validate.valid_items(src["salesorderitem"]).valid
     vp = validate.valid_products(src["salesorderitem"]).valid
     # Deduplication only shrinks a table, so the source row counts (read from
-    # Parquet metadata) bound the dimensions without computing them.
+    # Parquet metadata) bound the dimensions without computing them.  Beyond a
+    # million items the products, which are far fewer, are counted roughly.
+    products = src["salesorderitem"].count()
+    if products > 1_000_000:
+        products = int(1.2 * src["salesorderitem"].agg(F.approx_count_distinct("product_id")).first()[0])
     return joins.sales_flat(dedup.ods_item(vi), dedup.ods_order(vo), dedup.ods_customer(vc),
                             dedup.ods_product(vp), customer_rows=src["customer"].count(),
-                            product_rows=src["salesorderitem"].count())
+                            product_rows=products)
 
 
 def _read_sql(name: str) -> str:

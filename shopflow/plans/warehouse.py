@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import extract, merge, quality
@@ -28,6 +28,8 @@ ODS = {"customer": "ods_customer", "salesorder": "ods_salesorder", "product": "o
        "salesorderitem": "ods_salesorderitem"}
 MART_TABLE = "dm_sales_order_item_flat"
 MART_KEY = ["item_id", "order_id"]
+#: Partition column of a mart that keeps its history.
+MONTH = "order_month"
 
 
 def audit_rows(spark: SparkSession, rows: list[tuple[str, datetime, str | None]]) -> DataFrame:
@@ -278,40 +280,72 @@ def warehouse_load(store: TableStore, src: dict[str, DataFrame], start, end, loa
     return mart
 
 
-def mart_load_merge(store: TableStore, src: dict[str, DataFrame], stored: DataFrame, start, end,
-                    loaded_at: datetime | None = None, audit_seed: DataFrame | None = None) -> DataFrame:
-    """Merge a window's mart rows into ``stored`` as a new version; returns every row with what happened to it."""
+def start_history(store: TableStore, first_mart: DataFrame) -> None:
+    """Store ``first_mart`` as the mart that merging loads add to, one partition per month of order creation."""
+    store.write(first_mart.withColumn(MONTH, order_month()), MART_TABLE, partition_by=[MONTH])
+
+
+def order_month() -> Column:
+    return F.date_format("order_created_at", "yyyy-MM")
+
+
+def merge_months(store: TableStore, delivered: DataFrame, loaded_at: datetime, audit_seed: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Merge ``delivered`` rows into the stored mart; returns the rows of the months it touches, with what happened to each, and these months.
+
+    A month is touched if a delivered row belongs to it or had its place there
+    before.  To find the latter, only the keys of the other months are read.  The merged
+    months are written and checked apart, then replace the stored ones in one
+    dynamic partition overwrite; the files of all other months stay as they are.  A
+    run that stops within the overwrite is repeated with the same result.
+    """
+    delivered = store.write(delivered.withColumn(MONTH, order_month()), "dm_delivered", publish=False)
+    stored = store.read(MART_TABLE)
+    moved = stored.select(*MART_KEY, MONTH).join(delivered.select(*MART_KEY), MART_KEY, "left_semi")
+    months = [row[0] for row in delivered.select(MONTH).union(moved.select(MONTH)).distinct().collect()]
+    merged = store.write(merge.upsert_changed(stored.where(F.col(MONTH).isin(months)), delivered, MART_KEY), "dm_merged", publish=False)
+    quality.raise_on_violations(quality.mart_rule_violations(merged))
+    filled = {row[0] for row in merged.select(MONTH).distinct().collect()}
+    if filled == set(months):
+        store.replace_partitions(merged.drop("action"), MART_TABLE)
+    else:
+        # An overwrite can't empty a month that all rows have left.
+        rest = stored.where(~F.col(MONTH).isin(months))
+        store.write(rest.unionByName(merged.drop("action")), MART_TABLE, partition_by=[MONTH])
+    report = quality.quality_report(merged, "item_id", null_cols=["customer_email"], negative_cols=["order_total", "item_price", "item_unit_total"]).first()
+    upsert_audit(store, audit_rows(store.spark, [("dm.sales_order_item_flat", loaded_at, report["data_quality"])]), audit_seed)
+    return merged, months
+
+
+def mart_load_merge(store: TableStore, src: dict[str, DataFrame], start, end, loaded_at: datetime | None = None,
+                    audit_seed: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Merge a window's mart rows into the stored mart; see :func:`merge_months`."""
     loaded_at = loaded_at or datetime.now()
     load_window(store, src, start, end, loaded_at, audit_seed)
-    merged = merge.upsert_changed(stored, flat_rows(store), MART_KEY)
-    return mart_load(store, merged, loaded_at, side_columns=("action",))
+    return merge_months(store, flat_rows(store), loaded_at)
 
 
 def catch_up(store: TableStore, src: dict[str, DataFrame], position: datetime, now: datetime, first_mart: DataFrame,
              audit_seed: DataFrame | None = None) -> DataFrame:
     """Load every whole day from the saved position up to ``now``, each merged into the stored mart.
 
-    ``position`` and ``first_mart`` serve the first run only.  A day's mart
-    and the position after it are published in one commit, so a stopped run
-    is repeated or complete, never counted without its rows.  ``loaded_day``
-    tells which day's load delivered a row last.
+    ``position`` and ``first_mart`` serve the first run only.  The position
+    advances after a day's merge, and merging a day again changes nothing, so
+    a stopped run can always be repeated.  ``loaded_day`` tells which day's load delivered a
+    row last.
     """
     if not store.exists(MART_TABLE):
-        store.write(first_mart.withColumn("loaded_day", F.lit(None).cast("date")), MART_TABLE)
+        start_history(store, first_mart.withColumn("loaded_day", F.lit(None).cast("date")))
     start = saved_position(store, "catch_up") or position
     while start + timedelta(days=1) <= now:
         end = start + timedelta(days=1)
         # A store per run: what a failed run has staged is never published.
         run = TableStore(store.spark, store.root, store.prefix)
         loaded_at = datetime.now()
-        stored = run.read(MART_TABLE)
         load_window(run, src, start, end, loaded_at, audit_seed)
-        delivered = flat_rows(run).withColumn("loaded_day", F.lit(start.date()))
-        kept = stored.join(delivered.select(*MART_KEY), MART_KEY, "left_anti")
-        save_position(run, "catch_up", end, publish=False)
-        mart_load(run, kept.unionByName(delivered, allowMissingColumns=True), loaded_at)
+        merge_months(run, flat_rows(run).withColumn("loaded_day", F.lit(start.date())), loaded_at)
+        save_position(run, "catch_up", end)
         start = end
-    return TableStore(store.spark, store.root, store.prefix).read(MART_TABLE)
+    return TableStore(store.spark, store.root, store.prefix).read(MART_TABLE).drop(MONTH)
 
 
 def append_customers(store: TableStore, customers: DataFrame, parsed: ParsedRecords) -> DataFrame:
@@ -390,7 +424,7 @@ def landing_backfill(store: TableStore, src: dict[str, DataFrame], first_day: da
             path = f"{store.root}/{store.name('lz_backfill_' + name)}"
             (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day")
              .parquet(path))
-            rows.append(spark.read.parquet(path).where(F.col("day").isin(group)).groupBy("day").count()
+            rows.append(spark.read.schema(df.schema).parquet(path).where(F.col("day").isin(group)).groupBy("day").count()
                         .select("day", F.lit(name).alias("table_name"), F.col("count").alias("row_count")))
         grid = spark.createDataFrame([(d, n) for d in group for n in sets], "day date, table_name string")
         counted = rows[0]

@@ -8,6 +8,7 @@ warehouse folder and return what they stored, read back.
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -326,9 +327,20 @@ def raw_flat_rows(spark, data_dir) -> DataFrame:
         F.col("qty_ordered").alias("item_qty_order"), F.col("line_total").alias("item_unit_total"))
 
 
+def validate_mart(spark, data_dir, store: TableStore | None = None) -> None:
+    """Check the 21 mart rules over the raw flat rows, save the report, then stop with an error if any is broken."""
+    report = (store or TableStore(spark)).write(quality.mart_rule_violations(raw_flat_rows(spark, data_dir)), "mart_validation")
+    quality.raise_on_violations(report)
+
+
 def validate_mart_report(spark, data_dir):
-    """The 21 mart rules over raw flat rows.  ``quality.raise_on_violations`` fails a run on it."""
-    return quality.mart_rule_violations(raw_flat_rows(spark, data_dir))
+    """The report that :func:`validate_mart` saves, also when it stopped."""
+    store = TableStore(spark)
+    try:
+        validate_mart(spark, data_dir, store)
+    except quality.ValidationError as stopped:
+        logging.getLogger(__name__).warning("%s", stopped)
+    return store.read("mart_validation")
 
 
 def table_profile(spark, data_dir):

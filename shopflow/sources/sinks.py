@@ -18,7 +18,7 @@ import re
 import time
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.session import new_version, warehouse_root
@@ -64,15 +64,19 @@ class TableStore:
         for name, _, _, query in entries:
             self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
-    def _restore(self, name: str) -> bool:
-        """Register the last published version of ``name`` from the records, if there is one."""
+    def _last(self, name: str) -> Row | None:
+        """The record of the last publication of ``name``, if there is one."""
         try:
             records = self.spark.read.schema(RECORD_SCHEMA).parquet(f"{self.root}/_published")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return False
-        last = records.where(F.col("name") == name).orderBy(F.desc("published_at")).first()
+            return None
+        return records.where(F.col("name") == name).orderBy(F.desc("published_at")).first()
+
+    def _restore(self, name: str) -> bool:
+        """Register the last published version of ``name`` from the records, if there is one."""
+        last = self._last(name)
         if last is None:
             return False
         if not self.spark.catalog.tableExists(last["version"]):
@@ -125,6 +129,19 @@ class TableStore:
         self._written[table] = self.spark.sql(query)
         return self.spark.table(vname)
 
+    def replace_partitions(self, df: DataFrame, table: str) -> None:
+        """Overwrite the partitions of a published table that ``df`` has rows of, and leave all others alone.
+
+        ``df`` must not read the table itself.
+        """
+        last = self._last(self.name(table))
+        keys = [column.name for column in self.spark.catalog.listColumns(last["version"]) if column.isPartition]
+        # Few partitions, each in several files if it is large.
+        (df.hint("rebalance", *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys)
+         .parquet(last["path"]))
+        self.spark.catalog.recoverPartitions(last["version"])
+        self.spark.catalog.refreshTable(last["version"])
+
     def write_split(self, df: DataFrame, status: str, kept: str, rejected: str,
                     publish: bool = True) -> tuple[DataFrame, DataFrame]:
         """Write ``df`` once, partitioned by ``status``; publish the NULL-status rows as ``kept``

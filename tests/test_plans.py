@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from shopflow.operators import dedup, extract, joins, validate
 from shopflow.plans import analysis_jobs as A
-from shopflow.sources.tables import read_table
+from shopflow.plans.store import build_mart, build_store
+from shopflow.sources.tables import read_table, source_tables
+from tests.conftest import assert_same_rows
 
 
 def _plan(df) -> str:
@@ -37,13 +39,26 @@ def test_projection_is_pruned_at_the_scan(spark, sf001):
     assert item_scans
 
 
-def test_small_dimensions_are_broadcast_and_large_ones_split(spark):
+def test_small_dimensions_are_broadcast_and_large_ones_salted(spark):
     fact = spark.range(0, 1000).select((F.col("id") % 10).alias("k"), F.col("id").alias("v"))
     dim = spark.range(0, 10).select(F.col("id").alias("dk"))
     assert "BroadcastHashJoin" in _plan(joins.dimension_join(fact, dim, "k", "dk", "inner", dim_rows=10))
-    split = _plan(joins.dimension_join(fact, dim, "k", "dk", "inner", broadcast_rows=5, hot_fraction=0.05,
-                                       dim_rows=10))
-    assert "Union" in split
+    salted = _plan(joins.dimension_join(fact, dim, "k", "dk", "inner", broadcast_rows=5, hot_fraction=0.05,
+                                        dim_rows=10))
+    assert "_salt" in salted and "Union" not in salted
+
+
+def test_the_mart_scans_each_source_as_often_above_the_broadcast_limit(spark, sf001):
+    """Hot customers and products are spread in the same pass, not split off into one of their own."""
+    src = source_tables(spark, sf001)
+    store = build_store(src["customer"], src["salesorder"], src["salesorderitem"])
+    few, many = (build_mart(store, customer_rows=10, product_rows=10, broadcast_rows=limit) for limit in (10, 5))
+
+    def scans(mart):
+        return mart._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+
+    assert "_salt" in _plan(many) and scans(many) == scans(few)
+    assert_same_rows(many.collect(), few.collect())
 
 
 def test_mart_and_sales_plans_have_no_python(spark, sf001):

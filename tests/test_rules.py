@@ -181,7 +181,7 @@ def test_backfill_resumes_after_completed_days(spark, sf001):
 
 
 def test_mart_split_join_path_matches_broadcast_path(spark, sf001):
-    # The shuffle path with hot customers and products split off gives the same mart.
+    # The shuffle path with hot customers and products spread over salts gives the same mart.
     from shopflow.plans.store import mart_from_sources
     from shopflow.sources.tables import source_tables
     small = mart_from_sources(spark, sf001)
@@ -193,7 +193,7 @@ def test_mart_split_join_path_matches_broadcast_path(spark, sf001):
     split = joins.sales_flat(dedup.ods_item(vi), dedup.ods_order(vo), dedup.ods_customer(vc),
                              dedup.ods_product(vp), customer_rows=10**9, product_rows=10**9,
                              broadcast_rows=1000, hot_fraction=0.02)
-    assert "Union" in split._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in split._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, split.collect()), key=str) == sorted(map(tuple, small.collect()), key=str)
 
 
