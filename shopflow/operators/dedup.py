@@ -57,11 +57,16 @@ ODS_ITEM_COLS = ["item_id", "order_id", "product_id", "qty_ordered", "price", "l
                  "created_at", "modified_at"]
 
 
-def ods_item(valid: DataFrame) -> DataFrame:
-    """Latest valid version per item id, without SKU and name."""
+def latest_item(valid: DataFrame, keys) -> DataFrame:
+    """Latest valid item version per ``keys``."""
     order = [F.col(c).desc() for c in
              ["modified_at", "qty_ordered", "line_total", "price", "order_id", "product_id", "created_at"]]
-    return latest_per_key(valid, "item_id", order).select(*ODS_ITEM_COLS)
+    return latest_per_key(valid, keys, order)
+
+
+def ods_item(valid: DataFrame) -> DataFrame:
+    """Latest valid version per item id, without SKU and name."""
+    return latest_item(valid, "item_id").select(*ODS_ITEM_COLS)
 
 
 def latest_per_column(items: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.operators.keys import final_keys
+
 
 def upsert_changed(target: DataFrame, updates: DataFrame, keys, cols=None) -> DataFrame:
     """Insert new keys; take the update only where some value differs NULL-safely; never delete.
@@ -46,16 +48,18 @@ def newest_wins(current: DataFrame, incoming: DataFrame, key: str, ts: str,
     return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_src")
 
 
-def cascade_keys(parent_deleted: DataFrame, rekeyed: DataFrame, children: DataFrame, fk: str) -> DataFrame:
+def cascade_keys(changes: DataFrame, children: DataFrame, fk: str) -> DataFrame:
     """Carry parent deletes and key changes to a child table.
 
-    Children of deleted parents go (anti join on the deleted keys); children
-    of re-keyed parents take the new key (left join on an old-to-new map).
-    ``rekeyed`` has columns ``old_key`` and ``new_key``; each map is a
-    table of changed keys and is joined, not collected.
+    ``changes`` has one row per changed parent: ``old_id`` and ``new_id``, NULL if
+    it was deleted.  A new key may itself have been replaced or deleted; every
+    child takes the key at the chain's end, and children whose chain ends in a
+    deletion go.  Keys that lead into a circle have no end and stop the run with an error.
     """
-    kept = children.join(parent_deleted.select(F.col(parent_deleted.columns[0]).alias("_del")),
-                         F.col(fk) == F.col("_del"), "left_anti")
-    mapped = kept.join(rekeyed.select(F.col("old_key").alias("_old"), F.col("new_key").alias("_new")),
-                       F.col(fk) == F.col("_old"), "left")
-    return mapped.withColumn(fk, F.coalesce(F.col("_new"), F.col(fk))).drop("_old", "_new")
+    ends = final_keys(changes)
+    circular = ends.where("circular").agg(F.count("*"), F.min("old_id")).first()
+    if circular[0]:
+        raise ValueError(f"{circular[0]} changed keys lead into a circle, for example {circular[1]}")
+    ends = ends.select(F.col("old_id").alias("_old"), F.col("new_id").alias("_new"))
+    followed = children.join(ends, F.col(fk) == F.col("_old"), "left")
+    return followed.where("_old IS NULL OR _new IS NOT NULL").withColumn(fk, F.coalesce("_new", fk)).drop("_old", "_new")

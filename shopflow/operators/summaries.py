@@ -53,8 +53,8 @@ def active_customers(days: DataFrame) -> DataFrame:
     windows = {"active_1": (0, 0), "active_7": (0, 6), "active_30": (0, 29), "before": (30, 59)}
     span = days.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     calendar = span.where("first IS NOT NULL").select(F.explode(F.sequence("first", "last")).alias("day"))
-    uses = F.explode(F.concat(*[F.transform(F.sequence(F.lit(a), F.lit(b)), lambda k, name=name: F.struct(F.lit(name).alias("name"), k.alias("later")))
-                                for name, (a, b) in windows.items()])).alias("use")
+    uses = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.lit(later).alias("later"))
+                               for name, (first, last) in windows.items() for later in range(first, last + 1)])).alias("use")
     sent = days.select("day", "sketch", uses).select(F.date_add("day", F.col("use.later")).alias("day"), "use.name", "sketch")
     merged = (sent.groupBy("day", "name").agg(F.theta_union_agg("sketch", F.lit(CUSTOMER_BITS)).alias("sketch"))
               .groupBy("day").agg(*[F.max(F.when(F.col("name") == name, F.col("sketch"))).alias(name) for name in windows]))

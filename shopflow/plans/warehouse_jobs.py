@@ -140,13 +140,13 @@ def cascade_keys(spark, data_dir):
     src = _src(spark, data_dir)
     customers = dedup.ods_customer(validate.valid_customers(src["customer"]).valid)
     deleted = (src["customer"].select("id").where(F.col("id").isNotNull()).distinct()
-               .join(customers.select("id"), "id", "left_anti"))
-    survivor = customers.groupBy("email").agg(F.min("id").alias("new_key"))
-    rekeyed = (customers.join(survivor, "email").where(F.col("id") != F.col("new_key"))
-               .select(F.col("id").alias("old_key"), "new_key"))
+               .join(customers.select("id"), "id", "left_anti").select(F.col("id").alias("old_id"), F.lit(None).cast("bigint").alias("new_id")))
+    survivor = customers.groupBy("email").agg(F.min("id").alias("new_id"))
+    rekeyed = (customers.join(survivor, "email").where(F.col("id") != F.col("new_id"))
+               .select(F.col("id").alias("old_id"), "new_id"))
     orders = dedup.ods_order(validate.valid_orders(src["salesorder"]).valid)
     items = dedup.ods_item(validate.valid_items(src["salesorderitem"]).valid)
-    after = merge.cascade_keys(deleted, rekeyed, orders, "customer_id")
+    after = merge.cascade_keys(deleted.unionByName(rekeyed), orders, "customer_id")
     order_changes = (orders.select("id", F.col("customer_id").alias("old_parent"))
                      .join(after.select("id", F.col("customer_id").alias("new_parent")), "id", "left")
                      .where(~F.col("old_parent").eqNullSafe(F.col("new_parent")))
