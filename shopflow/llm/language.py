@@ -7,6 +7,7 @@ found by the forward algorithm; a text's is the product over its words.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,15 +21,14 @@ from shopflow.llm.words import bounded, encode_texts
 
 #: Bound of the training sample, in documents per language.
 SAMPLE = 1_000
-#: Pieces of up to this many characters take part.
-PIECE_CHARS = 12
-#: Longer words are scored in parts of this many characters.
-WORD_CHARS = 64
-GROUP = 16_384
+#: Words scored together, and their characters, padding included.
+GROUP, GROUP_CHARS = 16_384, 1 << 20
 #: Probability of a character that no piece covers.
 UNKNOWN = 1e-7
 #: Factor per character that keeps products in range; it is the same in all languages and cancels out.
 LIFT = 12.0
+#: Characters after which what is left of the drift is taken out, per word and language.
+SETTLE = 32
 BASE = np.uint64(0x100000001B3)
 FRAME_CHARS = 24_000_000
 
@@ -69,24 +69,28 @@ def build_model(pieces: list[str], languages: list[str], counts: np.ndarray, smo
 
 
 def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
-    """Natural logarithm of each word's probability per language, less a part that all languages share."""
-    parts = [("▁" + word)[i:i + WORD_CHARS] for word in words for i in range(0, len(word) + 1, WORD_CHARS)]
-    owner = np.repeat(np.arange(len(words)), [len(word) // WORD_CHARS + 1 for word in words])
-    sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+    """Natural logarithm of each whole word's probability per language, less a part that all languages share."""
+    marked = ["▁" + word for word in words]
+    lengths = np.fromiter(map(len, marked), np.int64, len(marked))
     total = np.zeros((len(words), len(model.languages)))
-    order = np.argsort(-sizes, kind="stable")
-    by_size = [np.flatnonzero(model.sizes == size) for size in range(PIECE_CHARS + 1)]
-    powers = [np.uint64(pow(int(BASE), size, 1 << 64)) for size in range(PIECE_CHARS + 1)]
-    for start in range(0, len(order), GROUP):
-        group = order[start:start + GROUP]
-        width = int(sizes[group[0]])
-        hashes = prefix_hashes(code_points([parts[i] for i in group], width))
-        forward = [np.ones((len(group), len(model.languages)))]
+    order = np.argsort(-lengths, kind="stable")
+    longest = int(model.sizes.max(initial=1))
+    by_size = [np.flatnonzero(model.sizes == size) for size in range(longest + 1)]
+    powers = [np.uint64(pow(int(BASE), size, 1 << 64)) for size in range(longest + 1)]
+    start = 0
+    while start < len(order):
+        width = int(lengths[order[start]])
+        group = order[start:start + max(1, min(GROUP, GROUP_CHARS // width))]
+        start += len(group)
+        hashes = prefix_hashes(code_points([marked[i] for i in group], width))
+        # Sums over all segmentations up to each of the last characters; no piece reaches further back.
+        forward = deque([np.ones((len(group), len(model.languages)))], maxlen=longest)
+        drift = np.zeros((len(group), len(model.languages)))
         for end in range(1, width + 1):
-            # Longer parts come first, so those that reach this far are the first rows.
-            active = int(np.searchsorted(-sizes[group], -end, side="right"))
+            # Longer words come first, so those that reach this far are the first rows.
+            active = int(np.searchsorted(-lengths[group], -end, side="right"))
             reached = np.zeros((active, len(model.languages)))
-            for size in range(1, min(end, PIECE_CHARS) + 1):
+            for size in range(1, min(end, longest) + 1):
                 known = model.hashes[by_size[size]]
                 if not len(known) and size > 1:
                     continue
@@ -95,15 +99,18 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
                 found = known[at] == piece if len(known) else np.zeros(active, bool)
                 if size == 1:
                     row = np.where(found, by_size[1][at] if len(known) else 0, len(model.chances) - 1)
-                    reached += forward[end - 1][:active] * model.chances[row]
+                    reached += forward[-1][:active] * model.chances[row]
                 else:
                     hit = np.flatnonzero(found)
-                    reached[hit] += forward[end - size][hit] * model.chances[by_size[size][at[hit]]]
+                    reached[hit] += forward[-size][hit] * model.chances[by_size[size][at[hit]]]
             forward.append(reached)
-        ends = sizes[group]
-        for end in np.unique(ends):
-            rows = np.flatnonzero(ends == end)
-            np.add.at(total, owner[group[rows]], np.log(np.maximum(forward[end][rows], 1e-300)))
+            ended = int(np.searchsorted(-lengths[group], -end, side="left"))
+            total[group[ended:active]] = np.log(reached[ended:]) + drift[ended:active]
+            if end % SETTLE == 0:
+                factor = reached.copy()
+                drift[:active] += np.log(factor)
+                for sums in forward:
+                    sums[:active] /= factor
     return total
 
 
@@ -143,7 +150,7 @@ def model_from_counts(vocabulary_file: str, counted: pd.DataFrame) -> LanguageMo
 
     tokenizer = SentencePieceProcessor(model_file=vocabulary_file)
     ids = [i for i in range(tokenizer.get_piece_size()) if not (
-        tokenizer.is_control(i) or tokenizer.is_unknown(i) or tokenizer.is_byte(i)) and len(tokenizer.id_to_piece(i)) <= PIECE_CHARS]
+        tokenizer.is_control(i) or tokenizer.is_unknown(i) or tokenizer.is_byte(i))]
     languages = sorted(counted["lang"].unique())
     counts = np.zeros((tokenizer.get_piece_size(), len(languages)))
     counts[counted["piece"].to_numpy(np.int64), np.searchsorted(languages, counted["lang"])] = counted["n"]
@@ -151,12 +158,14 @@ def model_from_counts(vocabulary_file: str, counted: pd.DataFrame) -> LanguageMo
 
 
 def language(text: Column, model: LanguageModel) -> Column:
-    """``lang_pred`` and its posterior ``score`` for each whole text, all languages equally likely beforehand.
+    """``lang_pred``, its posterior ``score`` and ``word_share`` for each whole text, all languages equally likely beforehand.
 
-    A text that is NULL or has no letter, or any text when no language was
-    learned, gives ``und`` with score 0.  Ties go to the first language by name.
+    ``word_share`` is the part of the words with letters that are likelier in that
+    language than in any other; unlike the posterior it tells mixed texts from pure
+    ones.  A text that is NULL or has no letter, or any text when no language was
+    learned, gives ``und`` with zeros.  Ties go to the first language by name.
     """
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, word_share double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         names = np.array([*model.languages, "und"], object)
         for batch in batches:
@@ -165,13 +174,16 @@ def language(text: Column, model: LanguageModel) -> Column:
                 letters = np.fromiter((any(map(str.isalpha, word)) for word in words.vocabulary), bool, len(words.vocabulary))
                 known = (words.sums(letters[words.codes]) > 0) & (len(model.languages) > 0)
                 if not known.any():
-                    yield pd.DataFrame({"lang_pred": ["und"] * len(texts), "score": 0.0})
+                    yield pd.DataFrame({"lang_pred": ["und"] * len(texts), "score": 0.0, "word_share": 0.0})
                     continue
                 by_word = word_scores(words.vocabulary, model)
                 total = np.stack([words.sums(by_word[words.codes, i]) for i in range(len(model.languages))], axis=1)
                 best = np.where(known, total.argmax(axis=1), len(model.languages))
                 share = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
-                yield pd.DataFrame({"lang_pred": names[best], "score": np.where(known, share, 0.0)})
+                filled = letters[words.codes]
+                own = words.sums(filled & (by_word.argmax(axis=1)[words.codes] == best[words.text_of_word]))
+                yield pd.DataFrame({"lang_pred": names[best], "score": np.where(known, share, 0.0),
+                                    "word_share": np.where(known, own / np.maximum(words.sums(filled), 1), 0.0)})
 
     return predict(text.cast("string"))
 

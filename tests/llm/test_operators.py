@@ -8,6 +8,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -227,6 +228,27 @@ def test_word_score_sums_all_segmentations():
             assert language.word_scores([word], model)[0, i] == pytest.approx(math.log(want))
 
 
+def test_long_words_and_pieces_are_summed_whole():
+    """Words far beyond any real one, against the same sum in exact fractions."""
+    rng = random.Random(9)
+    text = "".join(rng.choice("ab") for _ in range(400))
+    pieces = ["▁", "a", "b", *{text[i:i + size] for size in (2, 5, 16) for i in range(0, 380, 7)}]
+    counts = np.array([[rng.randint(1, 9), rng.randint(1, 9)] for _ in pieces], float)
+    model = language.build_model(pieces, ["x", "y"], counts)
+    shares = (counts + 0.5) / (counts.sum(axis=0) + 0.5 * len(pieces))
+    words = [text, text[:65], text[:64], text[:31] + "?" + text[40:90], "a"]
+    found = language.word_scores(words, model)
+    for i in range(2):
+        chance = {piece: Fraction(share) for piece, share in zip(pieces, shares[:, i], strict=True)}
+        for word, scores in zip(words, found, strict=True):
+            marked, sums = "▁" + word, [Fraction(1)]
+            for end in range(1, len(marked) + 1):
+                unknown = 0 if marked[end - 1] in chance else sums[-1] * Fraction(language.UNKNOWN)
+                sums.append(unknown + sum(sums[end - size] * chance.get(marked[end - size:end], 0) for size in (1, 2, 5, 16) if size <= end))
+            want = math.log(sums[-1].numerator) - math.log(sums[-1].denominator) + len(marked) * math.log(language.LIFT)
+            assert scores[i] == pytest.approx(want, rel=1e-9)
+
+
 def test_language_held_out_accuracy(labelled):
     documents, _ = labelled
     result = language.identify_languages(documents, tokenizer_path("piece_bpe_32k.model")).where("held_out")
