@@ -19,10 +19,10 @@ from shopflow.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: without text or letters, or torn between languages."""
+    """Drop documents whose language can't be told: without text or letters, or mixed so that no language suits three fifths of their words."""
     model = language.train_language(docs, tokenizer_path("piece_bpe_32k.model"), F.lit(True))
     found = language.language(F.col("text"), model)
-    return docs.where(F.when(found["lang_pred"] != "und", found["score"]).otherwise(0) >= 0.5)
+    return docs.where(F.when(found["lang_pred"] != "und", found["word_share"]).otherwise(0) >= 0.6)
 
 
 def keep_sound_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,10 +32,15 @@ def keep_sound_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates, once if its row is repeated."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=3)
-    first = groups.where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep the first row of each group of near-duplicates.
+
+    Rows are told apart by their place in the stored table, not by ``doc_id``: different
+    texts that share an id, or have none, all stay, and of a repeated row one stays.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = simhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle=3, distance=3)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_row"))
+    return rows.join(first, "_row", "left_semi").drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
