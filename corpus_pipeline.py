@@ -19,10 +19,10 @@ from shopflow.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: without text or letters, or mixed so that no language suits three fifths of their words."""
+    """Drop documents whose language can't be told: without text or letters, or mixed so that no language suits 55% of their words."""
     model = language.train_language(docs, tokenizer_path("piece_bpe_32k.model"), F.lit(True))
     found = language.language(F.col("text"), model)
-    return docs.where(F.when(found["lang_pred"] != "und", found["word_share"]).otherwise(0) >= 0.6)
+    return docs.where(F.when(found["lang_pred"] != "und", found["word_share"]).otherwise(0) >= 0.55)
 
 
 def keep_sound_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

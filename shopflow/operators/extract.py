@@ -224,10 +224,24 @@ def offset_pages(df: DataFrame, ordering: list[Column], size: int = 10000) -> Da
                           *[c for c in df.columns])
 
 
-def table_diff(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Multiset differences in both directions, one row per surplus copy, tagged by side."""
-    return (a.exceptAll(b).select(F.lit("a_only").alias("side"), "*")
-            .unionByName(b.exceptAll(a).select(F.lit("b_only").alias("side"), "*")))
+def table_diff(a: DataFrame, b: DataFrame, buckets: int = 4096) -> DataFrame:
+    """Multiset differences in both directions, one row per surplus copy, tagged by side; two NULLs are equal.
+
+    Both tables are first reduced to a row count and a checksum per bucket of
+    hashed rows.  Only the rows of buckets that differ are shuffled and compared, so two loads that
+    are almost equal cost little more than reading them.
+    """
+    # Spark's hash skips NULLs, so where they are counts too.
+    places = [F.col(f"`{c}`") for c in a.columns] + [F.col(f"`{c}`").isNull() for c in a.columns]
+    signed = a.withColumn("_sign", F.lit(1)).union(b.withColumn("_sign", F.lit(-1))).withColumn(
+        "_bucket", F.pmod(F.xxhash64(*places), F.lit(buckets)))
+    checksum = F.xxhash64(F.lit("row"), *places).cast("decimal(38,0)")
+    differing = (signed.groupBy("_bucket").agg(F.sum("_sign").alias("rows"), F.sum(checksum * F.col("_sign")).alias("sum"))
+                 .where("rows <> 0 OR sum <> 0").select("_bucket"))
+    surplus = (signed.join(F.broadcast(differing), "_bucket", "left_semi").groupBy(*[f"`{c}`" for c in a.columns])
+               .agg(F.sum("_sign").alias("_surplus")).where("_surplus <> 0"))
+    sides = F.array_repeat(F.when(F.col("_surplus") > 0, "a_only").otherwise("b_only"), F.abs("_surplus").cast("int"))
+    return surplus.select(F.explode(sides).alias("side"), *[f"`{c}`" for c in a.columns])
 
 
 def resolve_product_keys(items: DataFrame, products: DataFrame) -> DataFrame:
