@@ -93,7 +93,10 @@ def fit_many(y: np.ndarray, mask: np.ndarray, starts: int = 6, levels: int = 16)
     cp, ct = np.tanh(cp), np.tanh(ct)
     nll, mu, a_y, a_1 = profile_nll(cp, ct, y, mask)
     j = np.argmin(nll, axis=1)[:, None]
-    pick = lambda a: np.take_along_axis(a, j, 1)[:, 0]
+
+    def pick(a):
+        return np.take_along_axis(a, j, 1)[:, 0]
+
     mu_b = pick(mu)
     return pick(cp), pick(ct), mu_b, pick(a_y) - mu_b * pick(a_1)
 
