@@ -1,150 +1,72 @@
-"""Streaming upserts where the newest version of each key wins.
-
-A file stream is read with ``trigger(availableNow=True)``; the checkpoint
-folder records which files each micro-batch took, so a restart resumes
-after the last committed batch and a run that finds no new files does
-nothing.
-
-The target is a folder of versions.  Keys are hashed into buckets; each batch
-is reduced to its newest row per key, merged with the stored rows of only the
-buckets it touches, and written as a new version of those buckets.  A journal
-then takes in the new versions in one commit.  Readers follow the journal, so a
-run stopped at any point leaves the stored rows as they were.  The journal also
-keeps the number of buckets, which therefore holds for the table's whole life.
-The merge keeps the stored row unless the incoming one is strictly newer, which
-makes it idempotent: a replayed batch, or a batch of older versions arriving
-late, changes nothing.
+"""Streaming loads where the newest version of each key wins.
+
+A file stream appends every version it reads to a folder with Spark's own file
+sink, and the table is the newest version per key of what the folder holds.  The
+sink and the stream's checkpoint together store each version exactly once, so a run
+stopped at any point resumes after the last finished batch, a repeated batch changes
+nothing, and neither does the order in which versions arrive.
+
+The folder grows with the changes.  To start a new one, store the table that a load
+returns and pass it as ``base`` to later loads with a new folder and checkpoint.
+Source files archived by then are not needed again; any still there are read once
+more and change nothing.
 """
 
 from __future__ import annotations
 
-import time
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.operators.dedup import latest_per_key
 from shopflow.operators.merge import newest_wins
-from shopflow.session import materialize, new_version
+from shopflow.operators.validate import valid_orders
+
 
-DEFAULT_BUCKETS = 64
-JOURNAL_SCHEMA = "stored_at long, bucket int, version string, buckets int"
+def append_stream(rows: DataFrame, path: str, checkpoint: str) -> None:
+    """Append the rows of every file not yet seen to ``path``, then stop."""
+    (rows.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def file_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source_dir)
 
 
-def _journal(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current version of each bucket, or None if nothing was stored yet."""
+def newest_versions(spark: SparkSession, path: str, schema: T.StructType, key: str, ts: str, base: DataFrame | None = None) -> DataFrame:
+    """One row per key of ``base`` and the versions in ``path``: the one with the greatest ``ts``, on a tie that of ``base``."""
+    base = spark.createDataFrame([], schema) if base is None else base
     try:
-        entries = spark.read.schema(JOURNAL_SCHEMA).parquet(f"{path}/_journal")
+        versions = spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
+        # Nothing has arrived yet.
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
-    current = entries.groupBy("bucket").agg(F.max_by("version", "stored_at").alias("version"), F.max("buckets").alias("buckets"))
-    return current if current.take(1) else None
-
-
-def _read_buckets(spark: SparkSession, path: str, schema: T.StructType, current: DataFrame) -> DataFrame:
-    """The rows of the listed bucket versions: at most one folder per bucket, named to the scan."""
-    folders = [f"{path}/v={row.version}/bucket={row.bucket}" for row in current.collect()]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def read_target(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The stored rows; empty if nothing was stored yet."""
-    current = _journal(spark, path)
-    return spark.createDataFrame([], schema) if current is None else _read_buckets(spark, path, schema, current)
-
-
-def _store(rows: DataFrame, path: str, buckets: int) -> None:
-    """Write ``rows`` as a new version of their buckets, then enter it in the journal.
-
-    The rebalancing splits a large bucket over several tasks and joins small ones.
-    """
-    spark, version = rows.sparkSession, new_version()
-    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(f"{path}/v={version}")
-    touched = [row.bucket for row in rows.select("bucket").distinct().collect()]
-    entries = [(time.time_ns(), bucket, version, buckets) for bucket in touched]
-    if entries:
-        spark.createDataFrame(entries, JOURNAL_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/_journal")
+        versions = spark.createDataFrame([], schema)
+    return newest_wins(base, versions, key, ts, [F.col(c) for c in schema.names if c not in (key, ts)])
 
 
-def merge_newest(spark: SparkSession, batch: DataFrame, target_path: str, key: str, ts: str,
-                 buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge one batch into the target; only touched buckets are read and rewritten.
-
-    ``buckets`` serves the first batch; a stored table keeps its own number.
-    """
-    cols = batch.columns
-    incoming = latest_per_key(batch.where(F.col(key).isNotNull()), key,
-                              [F.col(ts).desc_nulls_last()] + [F.col(c).asc() for c in cols if c not in (key, ts)])
-    current = _journal(spark, target_path)
-    if current is not None:
-        buckets = current.first().buckets
-    incoming = materialize(incoming.withColumn("bucket", bucket_of(key, buckets)))
-    if current is not None:
-        touched = current.join(incoming.select("bucket").distinct(), "bucket", "left_semi")
-        stored = _read_buckets(spark, target_path, batch.schema, touched).withColumn("bucket", bucket_of(key, buckets))
-        incoming = materialize(newest_wins(stored, incoming, key, ts))
-    _store(incoming, target_path, buckets)
-
-
-def run_upsert_stream(spark: SparkSession, source_dir: str, schema: T.StructType, target_path: str,
-                      checkpoint: str, key: str, ts: str, prepare: Callable[[DataFrame, int], DataFrame] | None = None,
-                      buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None) -> None:
-    """Process every file of ``source_dir`` not yet seen, then stop.
-
-    ``prepare(batch, batch_id)`` may filter or clean a batch (and write side
-    outputs keyed by batch id) before it is merged.
-    """
-    stream = spark.readStream.schema(schema).parquet(source_dir)
-    if max_files_per_trigger:
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(
-            source_dir)
-
-    def each(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch, batch_id) if prepare else batch
-        merge_newest(spark, rows, target_path, key, ts, buckets)
-
-    query = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
-def incremental_ingest(spark: SparkSession, source_dir: str, target_path: str, checkpoint: str,
-                       schema: T.StructType, key: str = "item_id", ts: str = "modified_at",
+def incremental_ingest(spark: SparkSession, source_dir: str, target_path: str, checkpoint: str, schema: T.StructType,
+                       key: str = "item_id", ts: str = "modified_at", base: DataFrame | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Load new item files into the target, newest version per key; returns the stored table."""
-    run_upsert_stream(spark, source_dir, schema, target_path, checkpoint, key, ts,
-                      max_files_per_trigger=max_files_per_trigger)
-    return read_target(spark, target_path, schema)
+    """Load new item files; returns the table, newest version per key.  Rows without a key are left out."""
+    rows = file_stream(spark, source_dir, schema, max_files_per_trigger).where(F.col(key).isNotNull())
+    append_stream(rows, target_path, checkpoint)
+    return newest_versions(spark, target_path, schema, key, ts, base)
 
 
 def order_stream_upsert(spark: SparkSession, source_dir: str, snapshot: DataFrame, target_path: str,
                         checkpoint: str, quarantine_path: str, schema: T.StructType,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert validated order versions into an order table seeded from ``snapshot``.
+    """Load new order files over ``snapshot``; returns the order table, newest valid version per order.
 
-    Rows failing order validation go to ``quarantine_path``, partitioned by
-    batch id so a replayed batch replaces its own quarantine rows.
+    Orders failing validation go to ``quarantine_path`` with their reason.  Valid and
+    rejected rows are two streams over the same files, each with its own position.
     """
-    from shopflow.operators.validate import valid_orders
-
-    if _journal(spark, target_path) is None:
-        _store(snapshot.withColumn("bucket", bucket_of("id", DEFAULT_BUCKETS)), target_path, DEFAULT_BUCKETS)
-
-    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
-        checked = valid_orders(batch)
-        (checked.rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(quarantine_path))
-        return checked.valid
-
-    run_upsert_stream(spark, source_dir, schema, target_path, checkpoint, "id", "modified_at", prepare,
-                      max_files_per_trigger=max_files_per_trigger)
-    return read_target(spark, target_path, schema)
+    checked = valid_orders(file_stream(spark, source_dir, schema, max_files_per_trigger))
+    append_stream(checked.rejected, quarantine_path, f"{checkpoint}/rejected")
+    append_stream(checked.valid, target_path, f"{checkpoint}/valid")
+    return newest_versions(spark, target_path, schema, "id", "modified_at", snapshot)
