@@ -14,8 +14,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Rows per index and queries per group that meet in one task.
-BLOCK, QUERIES = 16_384, 1_024
+#: Rows per index and queries per group that meet in one task.  Rows are copied once per group of queries and
+#: queries once per index, so equal sizes copy least.
+BLOCK, QUERIES = 16_384, 16_384
 #: Lower bits left out of the index.
 DROPPED = 3
 
