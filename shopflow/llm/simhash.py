@@ -2,14 +2,16 @@
 
 Distinct fingerprints are compared exactly, in tiles, with exclusive-or and bit
 counts; tile pairs whose bit counts differ by more than the allowed distance are
-skipped.  Two fingerprints within d bits agree in at least one of d + 1 blocks of
-bits, so only those that share a block meet, and the work grows with the number
-of documents instead of its square.
+skipped.  Cut into b blocks of bits, two fingerprints within d bits agree in at least
+b - d of them, so only those that share that many blocks meet.  Larger tables are cut
+into more blocks, whose longer shared parts keep the work growing with the number of
+documents instead of its square.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -71,18 +73,33 @@ def near_pairs(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarra
     return linked, roots[linked]
 
 
-def link_fingerprints(nodes: DataFrame, distance: int) -> DataFrame:
+def shared_masks(distance: int, blocks: int) -> list[int]:
+    """Masks of which any two fingerprints within ``distance`` bits agree under at least one."""
+    edges = [64 * i // blocks for i in range(blocks + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    return [sum(chosen) for chosen in combinations(masks, blocks - distance)]
+
+
+def enough_blocks(distance: int, nodes: int) -> int:
+    """The fewest blocks whose shared bits have a value for every ``CELL`` of ``nodes`` fingerprints."""
+    blocks = distance + 1
+    while nodes > CELL << min(mask.bit_count() for mask in shared_masks(distance, blocks)) and blocks < 2 * distance:
+        blocks += 1
+    return blocks
+
+
+def link_fingerprints(nodes: DataFrame, distance: int, blocks: int | None = None) -> DataFrame:
     """Links ``a``-``b`` that join exactly the ``nodes`` (``print``, ``node``; prints distinct) reachable within ``distance`` bits.
 
-    A cell holds the fingerprints of some block values.  A crowded cell is cut into
-    slices, and every pair of slices is compared as a group of its own, so no task
-    grows with a cell.
+    A cell holds the fingerprints of some values of the shared bits.  A crowded cell is cut
+    into slices, and every pair of slices is compared as a group of its own, so no task
+    grows with a cell.  The number of ``blocks`` (more than ``distance``) changes the work, never the result.
     """
-    blocks = distance + 1
-    edges = [64 * i // blocks for i in range(blocks + 1)]
-    cells = max(1, -(-nodes.count() // CELL))
-    keys = F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(F.shiftleft("print", 64 - high), 64 - high + low).alias("value"))
-                     for i, (low, high) in enumerate(zip(edges, edges[1:], strict=False))])
+    count = nodes.count()
+    cells = max(1, -(-count // CELL))
+    masks = shared_masks(distance, blocks or enough_blocks(distance, count))
+    keys = F.array(*[F.struct(F.lit(i).alias("block"), F.col("print").bitwiseAND(F.lit(mask - (mask >> 63 << 64))).alias("value"))
+                     for i, mask in enumerate(masks)])
     rows = nodes.withColumn("key", F.explode(keys)).select(
         "print", "node", "key.block", F.pmod(F.xxhash64("key.block", "key.value"), F.lit(cells)).alias("cell"))
     slices = rows.groupBy("block", "cell").agg(F.ceil(F.count("*") / SLICE).cast("int").alias("slices"))
