@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
@@ -22,7 +22,7 @@ TOKEN = "[a-z0-9]+"
 class UrlRule(NamedTuple):
     """``pattern`` is searched in host + path; ``tokens`` are whole lower-case tokens of every address it matches.
 
-    ``name`` is set for host rules only; those outrank patterns, the longest first.
+    ``name`` is set for host rules only; those outrank patterns, the longest first, then the last by name.
     """
 
     action: str
@@ -38,6 +38,40 @@ def host_rule(action: str, host: str, path: str = "/") -> UrlRule:
     return UrlRule(action, rf"^(?:[^/]*\.)?{re.escape(host)}{re.escape(path)}", tokens, host + path)
 
 
+def pattern_rule(action: str, pattern: str) -> UrlRule:
+    """A rule for addresses (host and path) that contain ``pattern``, where ``*`` stands for any characters."""
+    pieces = pattern.split("*")
+    # A token is whole only where the pattern itself shows the characters on both sides.
+    tokens = tuple(token for piece in pieces for token in re.findall(f"(?<=[^a-z0-9]){TOKEN}(?=[^a-z0-9])", piece.lower()))
+    if not tokens:
+        raise ValueError(f"no whole word in pattern {pattern!r}: put the characters around one into it, as in /ads/")
+    return UrlRule(action, ".*".join(map(re.escape, pieces)), tokens)
+
+
+def read_rules(lines: Iterable[str]) -> tuple[UrlRule, ...]:
+    """Rules from the lines of a block list.
+
+    ``block example.org/es/`` is a host rule (host, then the start of the path);
+    ``block /cgi-bin/`` and ``allow /docs/*.html``, with a leading slash or a ``*``, are patterns.  Empty lines and
+    those starting with ``#`` are skipped.  Of several lines for the same rule the last one holds.
+    """
+    rules: dict[str, UrlRule] = {}
+    for number, line in enumerate(lines, 1):
+        if not line.strip() or line.lstrip().startswith("#"):
+            continue
+        action, _, rule = line.strip().partition(" ")
+        rule = rule.strip()
+        if action not in ("allow", "block") or not rule:
+            raise ValueError(f"line {number} is no rule: {line!r}")
+        if rule.startswith("/") or "*" in rule:
+            rules[rule] = pattern_rule(action, rule)
+        else:
+            host, _, path = rule.partition("/")
+            made = host_rule(action, host.lower(), f"/{path}")
+            rules[made.name] = made
+    return tuple(rules.values())
+
+
 #: Host rules of the crawl, then patterns for addresses of advertising, tracking, login and shopping-cart pages.
 CRAWL_RULES = (
     host_rule("allow", "org"),
@@ -92,7 +126,7 @@ def judge_urls(pages: DataFrame, rules: list[UrlRule] | tuple[UrlRule, ...] = CR
             host, path = split_url(url)
             address = host + path
             matched = [rules[i] for token in set(find(address.lower())) if token in index for i in index[token] if search[i](address)]
-            named = max((rule for rule in matched if rule.name), key=lambda rule: len(rule.name), default=None)
+            named = max((rule for rule in matched if rule.name), key=lambda rule: (len(rule.name), rule.name), default=None)
             if named:
                 return host, path, named.name, named.action
             return host, path, None, "block" if any(rule.action == "block" for rule in matched) else "allow"

@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from fractions import Fraction
@@ -123,7 +124,14 @@ def test_near_duplicates_of_odd_texts(odd_documents, odd_texts):
     assert groups[5] == groups[6] == 5 and groups[0] == groups[1] == groups[2] == 0
 
 
-def test_fingerprint_links_miss_none_and_crowded_cells_are_sliced(spark, monkeypatch):
+def test_larger_tables_share_more_bits():
+    assert [simhash.enough_blocks(3, nodes) for nodes in (0, 10**8, 10**9, 10**12)] == [4, 4, 5, 6]
+    assert simhash.enough_blocks(0, 10**9) == 1
+    assert min(mask.bit_count() for mask in simhash.shared_masks(3, 6)) >= 30
+
+
+@pytest.mark.parametrize("blocks", [None, 5, 6])
+def test_fingerprint_links_miss_none_and_crowded_cells_are_sliced(spark, monkeypatch, blocks):
     """Every link of a comparison of all pairs joins the same groups, also when cells are cut into small slices."""
     monkeypatch.setattr(simhash, "CELL", 40)
     monkeypatch.setattr(simhash, "SLICE", 16)
@@ -135,7 +143,7 @@ def test_fingerprint_links_miss_none_and_crowded_cells_are_sliced(spark, monkeyp
             base ^= 1 << rng.randrange(64) | 1 << rng.randrange(64)
             prints.add(base)
     nodes = [(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(sorted(prints))]
-    links = simhash.link_fingerprints(spark.createDataFrame(nodes, "print long, node long"), 3)
+    links = simhash.link_fingerprints(spark.createDataFrame(nodes, "print long, node long"), 3, blocks)
     found = {row.node: row.component for row in connected_components(links).collect()}
     ordered, root = sorted(prints), list(range(len(prints)))
     changed = True
@@ -205,6 +213,43 @@ def test_login_pages_are_blocked_whichever_token_is_rarest(spark):
     assert [row.verdict for row in sorted(rows, key=lambda row: row.page_id)] == ["block", "block", "allow"]
 
 
+def test_thousands_of_rules_decide_as_if_all_were_run(spark):
+    """Rules and addresses are drawn from few made-up words, so that most addresses match several rules."""
+    rng = random.Random(3)
+    words = ["ads", "ad", "shop", "news", "x", "a1", "login", "img", "track", "b"]
+
+    def host():
+        return ".".join(rng.choices(words, k=rng.randint(1, 2)) + [rng.choice(["com", "org", "net"])])
+
+    def path():
+        return "/" + "".join(rng.choice(words) + rng.choice("/-._") for _ in range(rng.randint(0, 3)))
+
+    lines = ["# made-up rules", ""]
+    for _ in range(3_000):
+        rule = rng.choice([host() + path(), f"/{rng.choice(words)}{rng.choice('/-._')}{path()[1:]}", f".{rng.choice(words)}.*{path()}"])
+        lines.append(f"{rng.choice(['allow', 'block'])} {rule}")
+    rules = url_rules.read_rules(lines)
+    urls = [f"http://{host()}{path()}{rng.choice(words)}" for _ in range(1_500)]
+    rows = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    searches = [(rule, re.compile(rule.pattern).search) for rule in rules]
+    seen = set()
+    for row in rows:
+        matched = [rule for rule, search in searches if search(row.host + row.path)]
+        named = max(((len(rule.name), rule.name, rule.action) for rule in matched if rule.name), default=None)
+        want = named[1:] if named else (None, "block" if any(rule.action == "block" for rule in matched) else "allow")
+        assert (row.rule, row.verdict) == want, urls[row.page_id]
+        seen.add((named is None, row.verdict, bool(matched)))
+    assert len(rows) == len(urls) and len(seen) >= 4
+
+
+def test_rule_lists_with_odd_lines():
+    rules = url_rules.read_rules(["block Example.org", " allow example.org/ ", "allow /docs/*.html\n"])
+    assert [(rule.action, rule.name, rule.tokens) for rule in rules] == [("allow", "example.org/", ("example", "org")), ("allow", None, ("docs",))]
+    for line in ("block", "deny x.org", "block *ads*"):
+        with pytest.raises(ValueError):
+            url_rules.read_rules([line])
+
+
 def test_rules_are_indexed_by_their_rarest_token():
     rules = [url_rules.host_rule("block", "example.org", "/es/x")]
     assert url_rules.token_index(rules, {"example": 9, "org": 5, "es": 7}) == {"org": [0]}
