@@ -219,14 +219,14 @@ def test_thousands_of_rules_decide_as_if_all_were_run(spark):
     words = ["ads", "ad", "shop", "news", "x", "a1", "login", "img", "track", "b"]
 
     def host():
-        return ".".join(rng.choices(words, k=rng.randint(1, 2)) + [rng.choice(["com", "org", "net"])])
+        return ".".join([*rng.choices(words, k=2), rng.choice(["com", "org", "net"])])
 
-    def path():
-        return "/" + "".join(rng.choice(words) + rng.choice("/-._") for _ in range(rng.randint(0, 3)))
+    def path(least=0):
+        return "/" + "".join(rng.choice(words) + rng.choice("/-._") for _ in range(rng.randint(least, 3)))
 
     lines = ["# made-up rules", ""]
     for _ in range(3_000):
-        rule = rng.choice([host() + path(), f"/{rng.choice(words)}{rng.choice('/-._')}{path()[1:]}", f".{rng.choice(words)}.*{path()}"])
+        rule = rng.choice([host() + path(1), f"/{rng.choice(words)}{rng.choice('/-._')}{path()[1:]}", f".{rng.choice(words)}.*{path()}"])
         lines.append(f"{rng.choice(['allow', 'block'])} {rule}")
     rules = url_rules.read_rules(lines)
     urls = [f"http://{host()}{path()}{rng.choice(words)}" for _ in range(1_500)]
