@@ -4,8 +4,8 @@
 The window predicate on a single table is pushed into the Parquet scan.  The
 "item or its order changed" rules are an OR across two tables, which no scan
 can take; they are written as a union of two branches, each with a pushed-down
-window filter on one table and a semi join to the other, so only changed
-rows and their partners are shuffled.
+window filter on one table and a semi join to the other.  A window's keys are
+few, so they are sent to the rows of the whole tables, not the reverse.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopflow.functions.text import clean_text, cut
+from shopflow.operators.joins import dimension_join
 
 DEFAULT_START = datetime(2023, 11, 24)
 DEFAULT_END = datetime(2023, 11, 25)
@@ -47,23 +48,33 @@ def window_filter(df: DataFrame, start=DEFAULT_START, end=DEFAULT_END, ts: str =
     return df.where(in_window(ts, start, end))
 
 
+def rows_with_keys(df: DataFrame, key: str, ids: DataFrame, id_rows: int | None = None) -> DataFrame:
+    """Rows of ``df`` whose ``key`` is among ``ids``, a frame of one column with at most ``id_rows`` rows."""
+    return dimension_join(df, ids.toDF("_id"), key, "_id", "left_semi", dim_rows=id_rows)
+
+
+def rows_with_partner(df: DataFrame, key: str, others: DataFrame, other_key: str) -> DataFrame:
+    """Rows of ``df``, a window's few, whose ``key`` occurs in ``others``, a whole table.
+
+    The table is first reduced to the keys asked for, so it is read but not shuffled or sorted.
+    """
+    keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+    n = keys.count()
+    found = rows_with_keys(others.select(other_key), other_key, keys, n).distinct()
+    return rows_with_keys(df, key, found, n)
+
+
 def changed_items(items: DataFrame, orders: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Distinct items that have an order row, where the item or one of its order rows changed."""
-    order_ids = orders.where(F.col("id").isNotNull()).select(F.col("id").alias("_oid"))
-    changed_order_ids = window_filter(orders, start, end).select(F.col("id").alias("_oid"))
-    item_changed = window_filter(items, start, end).join(
-        order_ids, F.col("order_id") == F.col("_oid"), "left_semi")
-    order_changed = items.join(changed_order_ids, F.col("order_id") == F.col("_oid"), "left_semi")
+    item_changed = rows_with_partner(window_filter(items, start, end), "order_id", orders, "id")
+    order_changed = rows_with_keys(items, "order_id", window_filter(orders, start, end).select("id"))
     return item_changed.unionByName(order_changed).distinct()
 
 
 def changed_orders(orders: DataFrame, items: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Distinct order rows that have an item, where the row itself or any of its items changed."""
-    item_order_ids = items.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_oid"))
-    changed_item_order_ids = window_filter(items, start, end).select(F.col("order_id").alias("_oid"))
-    order_changed = window_filter(orders, start, end).join(
-        item_order_ids, F.col("id") == F.col("_oid"), "left_semi")
-    item_changed = orders.join(changed_item_order_ids, F.col("id") == F.col("_oid"), "left_semi")
+    order_changed = rows_with_partner(window_filter(orders, start, end), "id", items, "order_id")
+    item_changed = rows_with_keys(orders, "id", window_filter(items, start, end).select("order_id"))
     return order_changed.unionByName(item_changed).distinct()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import dedup, extract, joins, validate
@@ -65,3 +66,19 @@ def test_mart_and_sales_plans_have_no_python(spark, sf001):
     for df in [A.mart(spark, sf001), A.sales_monthly(spark, sf001), A.customer_rfm(spark, sf001)]:
         plan = _plan(df)
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize("changed", [extract.changed_items, extract.changed_orders])
+def test_window_extraction_sends_keys_to_the_whole_tables(spark, changed):
+    orders = spark.range(40).selectExpr("id", "IF(id = 3, TIMESTAMP_NTZ '2023-11-24 08:00:00', TIMESTAMP_NTZ '2023-01-01 08:00:00') AS modified_at")
+    items = spark.range(80).selectExpr("id AS item_id", "id % 50 AS order_id",
+                                       "IF(id IN (5, 45), TIMESTAMP_NTZ '2023-11-24 09:00:00', TIMESTAMP_NTZ '2023-01-01 09:00:00') AS modified_at")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = changed(items, orders) if changed is extract.changed_items else changed(orders, items)
+        assert "SortMergeJoin" not in _plan(rows)
+        # Item 45 has no order.
+        assert sorted(row[0] for row in rows.collect()) == ([3, 5, 53] if changed is extract.changed_items else [3, 5])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
