@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import extract, merge, quality
+from shopflow.operators.joins import dimension_join
 from shopflow.operators.quality import ValidationError
 from shopflow.operators.validate import conform_types
 from shopflow.plans.store import OperationalStore, build_mart
@@ -381,19 +382,15 @@ def backfill_sets(src: dict[str, DataFrame], first_day: date, last_day: date) ->
         d = F.to_date("modified_at")
         return df.where(F.col("modified_at").isNotNull() & (d >= lo) & (d <= hi)).withColumn("day", d)
 
-    order_ids = o.where(F.col("id").isNotNull()).select(F.col("id").alias("_oid")).distinct()
-    item_order_ids = i.where(F.col("order_id").isNotNull()).select(F.col("order_id").alias("_oid")).distinct()
-    item_days = day_of(i).select("order_id", "day")
-    order_days = day_of(o).select(F.col("id").alias("order_id"), "day")
+    item_days = day_of(i).select(F.col("order_id").alias("_oid"), "day").distinct()
+    order_days = day_of(o).select(F.col("id").alias("_oid"), "day").distinct()
     # Items: changed themselves (with an existing order) or their order changed that day.
-    items_self = day_of(i).join(order_ids, F.col("order_id") == F.col("_oid"), "left_semi")
-    items_by_order = i.join(order_days.withColumnRenamed("order_id", "_oid"), F.col("order_id") == F.col("_oid"))
-    items_by_order = items_by_order.drop("_oid")
+    items_self = extract.rows_with_partner(day_of(i), "order_id", o, "id")
+    items_by_order = dimension_join(i, order_days, "order_id", "_oid")
     items_all = items_self.unionByName(items_by_order).distinct()
     # Orders: changed themselves (with an item) or one of their items changed that day.
-    orders_self = day_of(o).join(item_order_ids, F.col("id") == F.col("_oid"), "left_semi")
-    orders_by_item = o.join(item_days.withColumnRenamed("order_id", "_oid").distinct(),
-                            F.col("id") == F.col("_oid")).drop("_oid")
+    orders_self = extract.rows_with_partner(day_of(o), "id", i, "order_id")
+    orders_by_item = dimension_join(o, item_days, "id", "_oid")
     orders_all = orders_self.unionByName(orders_by_item).distinct()
     cust_days = orders_all.select(F.col("customer_id").alias("_cid"), "day").distinct()
     customers_all = c.join(cust_days, F.col("id") == F.col("_cid")).drop("_cid").distinct()

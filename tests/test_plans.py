@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import dedup, extract, joins, validate
 from shopflow.plans import analysis_jobs as A
+from shopflow.plans import warehouse
+from shopflow.plans import warehouse_jobs as W
 from shopflow.plans.store import build_mart, build_store
 from shopflow.sources.tables import read_table, source_tables
 from tests.conftest import assert_same_rows
@@ -82,3 +86,18 @@ def test_window_extraction_sends_keys_to_the_whole_tables(spark, changed):
         assert sorted(row[0] for row in rows.collect()) == ([3, 5, 53] if changed is extract.changed_items else [3, 5])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_backfill_sends_keys_to_the_whole_tables(spark, sf0001):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sets = warehouse.backfill_sets(source_tables(spark, sf0001), date(2023, 11, 1), date(2023, 11, 7))
+        assert "SortMergeJoin" not in _plan(sets["salesorderitem"]) + _plan(sets["salesorder"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_pruned_items_are_read_from_where_they_were_stored(spark, sf0001):
+    plan = _plan(W.prune_orphan_items(spark, sf0001))
+    assert "Join" not in plan and "Exchange" not in plan
