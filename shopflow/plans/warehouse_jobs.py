@@ -91,9 +91,9 @@ def ods_customer(spark, data_dir):
 
 def ods_order(spark, data_dir):
     """The latest valid version of each order; versions that lost are stored as ``superseded_salesorder``."""
-    valid = valid_orders(spark, data_dir)
-    latest = dedup.ods_order(valid)
-    TableStore(spark).write(valid.exceptAll(latest).withColumn("reject_reason", F.lit("superseded")), "superseded_salesorder")
+    store, valid = TableStore(spark), valid_orders(spark, data_dir)
+    latest = store.write(dedup.ods_order(valid), "latest_salesorder")
+    store.write(valid.exceptAll(latest).withColumn("reject_reason", F.lit("superseded")), "superseded_salesorder")
     return latest
 
 
@@ -114,18 +114,25 @@ def min_per_column(spark, data_dir):
 
 
 def prune_orphan_orders(spark, data_dir):
-    kept, orphans = joins.prune_orphan_orders(ods_order(spark, data_dir), ods_customer(spark, data_dir),
-                                              dim_rows=read_table(spark, data_dir, "shop_customer").count())
-    TableStore(spark).write(orphans, "orphan_salesorder")
-    return kept
+    """The orders with a customer; the others are stored as ``orphan_salesorder``."""
+    orders = ods_order(spark, data_dir).withColumn("reject_reason", F.lit(None).cast("string"))
+    flagged = joins.flag_missing_parent(orders, "customer_id", ods_customer(spark, data_dir), "id", "reject_reason", "customer_missing",
+                                        dim_rows=read_table(spark, data_dir, "shop_customer").count())
+    return TableStore(spark).write_split(flagged, "reject_reason", "pruned_salesorder", "orphan_salesorder")[0]
 
 
 def prune_orphan_items(spark, data_dir):
-    n_items = read_table(spark, data_dir, "salesorderitem").count()
-    kept, orphans = joins.prune_orphan_items(ods_item(spark, data_dir), prune_orphan_orders(spark, data_dir),
-                                             ods_product(spark, data_dir), dim_rows=n_items)
-    TableStore(spark).write(orphans, "orphan_salesorderitem")
-    return kept
+    """The items with an order and a product; the others are stored as ``orphan_salesorderitem``.
+
+    Each parent table is stored before its children are looked up in it, and
+    kept and rejected items come out of one pass, so nothing is computed twice.
+    """
+    store, orders = TableStore(spark), prune_orphan_orders(spark, data_dir)
+    products = store.write(ods_product(spark, data_dir), "latest_product")
+    items = ods_item(spark, data_dir).withColumn("reject_reason", F.lit(None).cast("string"))
+    flagged = joins.flag_missing_parent(items, "order_id", orders, "id", "reject_reason", "order_missing", dim_rows=orders.count())
+    flagged = joins.flag_missing_parent(flagged, "product_id", products, "product_id", "reject_reason", "product_missing", dim_rows=products.count())
+    return store.write_split(flagged, "reject_reason", "pruned_salesorderitem", "orphan_salesorderitem")[0]
 
 
 def cascade_keys(spark, data_dir):
