@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from shopflow.plans import analysis_jobs as A
 from shopflow.plans import warehouse
 from shopflow.plans import warehouse_jobs as W
 from shopflow.plans.store import build_mart, build_store
+from shopflow.schemas import SOURCE_SCHEMAS
 from shopflow.sources.tables import read_table, source_tables
 from tests.conftest import assert_same_rows
 
@@ -88,16 +90,28 @@ def test_window_extraction_sends_keys_to_the_whole_tables(spark, changed):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-def test_a_backfill_sends_keys_to_the_whole_tables(spark, sf0001):
+def test_a_backfill_sends_keys_to_the_whole_tables(spark):
+    times = "IF(id = 3, TIMESTAMP_NTZ '2023-11-02 08:00:00', TIMESTAMP_NTZ '2023-01-01 08:00:00') AS modified_at"
+    src = {"customer": spark.range(9), "salesorder": spark.range(40).selectExpr("id", "id % 9 AS customer_id", times),
+           "salesorderitem": spark.range(80).selectExpr("id AS item_id", "id % 40 AS order_id", times)}
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        sets = warehouse.backfill_sets(source_tables(spark, sf0001), date(2023, 11, 1), date(2023, 11, 7))
+        sets = warehouse.backfill_sets(src, date(2023, 11, 1), date(2023, 11, 7))
         assert "SortMergeJoin" not in _plan(sets["salesorderitem"]) + _plan(sets["salesorder"])
+        assert sorted(row["item_id"] for row in sets["salesorderitem"].collect()) == [3, 43]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-def test_pruned_items_are_read_from_where_they_were_stored(spark, sf0001):
-    plan = _plan(W.prune_orphan_items(spark, sf0001))
+def test_pruned_items_are_read_from_where_they_were_stored(spark, tmp_path):
+    time = datetime(2023, 11, 2)
+    rows = {"shop_customer": [(1, "Ann", "Lee", "Female", "ann@example.org", "1 Main Street", "1 Main Street")],
+            "salesorder": [(1, 1, "SO00-00000001", time, time, Decimal(5), 1)],
+            "salesorderitem": [(k, order, 1, "SK1", "Hat", 1, Decimal(5), Decimal(5), time, time) for k, order in ((1, 1), (2, 7))]}
+    for name, table in rows.items():
+        spark.createDataFrame(table, SOURCE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = W.prune_orphan_items(spark, str(tmp_path))
+    assert [row["item_id"] for row in kept.collect()] == [1]
+    plan = _plan(kept)
     assert "Join" not in plan and "Exchange" not in plan
