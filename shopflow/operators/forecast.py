@@ -27,6 +27,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopflow.session import materialize
+
 #: The search runs over u with phi = tanh(u), likewise theta, which spans all of (-1, 1); this u is 1 - 1e-7.
 _REACH = 8.4
 
@@ -38,6 +40,10 @@ def profile_nll(phi: np.ndarray, theta: np.ndarray, y: np.ndarray, mask: np.ndar
     are (series, candidates).  Returns (nll, mu, a_y, a_1): a_y - mu a_1 is
     the one-step prediction of the centred series after its last value.
     """
+    # Longest series first: those that still have a value at a time are the first rows, and only these are worked on.
+    n = mask.sum(axis=1)
+    order = np.argsort(-n, kind="stable")
+    phi, theta, y, n = phi[order], theta[order], y[order], n[order][:, None].astype(float)
     th2 = theta * theta
     f = (1.0 + 2.0 * phi * theta + th2) / (1.0 - phi * phi)
     a_y = np.zeros_like(phi)
@@ -45,26 +51,32 @@ def profile_nll(phi: np.ndarray, theta: np.ndarray, y: np.ndarray, mask: np.ndar
     s_yy = np.zeros_like(phi)
     s_y1 = np.zeros_like(phi)
     s_11 = np.zeros_like(phi)
+    det = np.ones_like(phi)
     logdet = np.zeros_like(phi)
-    for t in range(y.shape[1]):
-        m = mask[:, t][:, None]
-        yt = y[:, t][:, None]
-        vy = yt - a_y
-        v1 = 1.0 - a_1
-        inv = 1.0 / f
-        s_yy = np.where(m, s_yy + vy * vy * inv, s_yy)
-        s_y1 = np.where(m, s_y1 + vy * v1 * inv, s_y1)
-        s_11 = np.where(m, s_11 + v1 * v1 * inv, s_11)
-        logdet = np.where(m, logdet + np.log(f), logdet)
-        g = theta * inv
-        a_y = np.where(m, phi * yt + g * vy, a_y)
-        a_1 = np.where(m, phi + g * v1, a_1)
-        f = np.where(m, 1.0 + th2 - th2 * inv, f)
-    n = mask.sum(axis=1)[:, None].astype(float)
+    for t, k in enumerate(mask.sum(axis=0)):
+        yt = y[:k, t][:, None]
+        vy = yt - a_y[:k]
+        v1 = 1.0 - a_1[:k]
+        inv = 1.0 / f[:k]
+        wy = vy * inv
+        w1 = v1 * inv
+        s_yy[:k] += vy * wy
+        s_y1[:k] += v1 * wy
+        s_11[:k] += v1 * w1
+        # After the first, variances lie between 1 and 2, so a product of 256 stays far from overflow.
+        det[:k] *= f[:k]
+        if t % 256 == 255:
+            logdet += np.log(det)
+            det[:] = 1.0
+        a_y[:k] = phi[:k] * yt + theta[:k] * wy
+        a_1[:k] = phi[:k] + theta[:k] * w1
+        f[:k] = 1.0 + th2[:k] - th2[:k] * inv
+    logdet += np.log(det)
     mu = s_y1 / s_11
     ssum = np.maximum(s_yy - s_y1 * mu, 1e-300)
     nll = 0.5 * (n * np.log(ssum / n) + logdet)
-    return nll, mu, a_y, a_1
+    back = np.argsort(order)
+    return nll[back], mu[back], a_y[back], a_1[back]
 
 
 def fit_many(y: np.ndarray, mask: np.ndarray, starts: int = 6, levels: int = 16):
@@ -165,7 +177,8 @@ def arima_forecast(series: DataFrame, by=(), steps: int = 8, min_weeks: int = 10
     by = list(by)
     keys = by or ["_series"]
     data = series if by else series.withColumn("_series", F.lit(0))
-    data = data.select(*keys, period, F.col(value).cast("double").alias(value))
+    # Counted, then fitted: stored in between, so what the series are made from is computed once.
+    data = materialize(data.select(*keys, period, F.col(value).cast("double").alias(value)))
     counts = data.groupBy(*keys).agg(F.count("*").alias("_n")).where(F.col("_n") >= min_weeks)
     n_series = counts.count()
     spark = series.sparkSession

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -89,3 +90,20 @@ def test_stored_tables_outlive_the_session(spark, tmp_path):
     assert [row.id for row in later.read("kept").collect()] == [1]
     assert [(row.id, row.status) for row in later.read("rejected").collect()] == [(2, "orphan")]
     assert not later.exists("staged") and not later.exists("unknown")
+def counted_rows(spark, rows, schema):
+    """The rows as a frame, and how many of them were computed so far."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(frames):
+        for frame in frames:
+            seen.add(len(frame))
+            yield frame
+
+    return spark.createDataFrame(rows, schema).mapInPandas(count, schema), seen
+
+
+def test_forecast_computes_its_series_once(spark):
+    rows = [(key, date(2023, 1, 2) + timedelta(weeks=week), float(week % (key + 2))) for key in range(3) for week in range(12)]
+    series, seen = counted_rows(spark, rows, "product_id long, week_start date, sales double")
+    assert forecast.arima_forecast(series, by=["product_id"], steps=2).count() == 6
+    assert seen.value == len(rows)
