@@ -203,10 +203,15 @@ def publish_summary(store, m: DataFrame) -> DataFrame:
 
 
 def mart_feature_export(spark, data_dir, path: str | None = None):
-    """Write the mart with its derived features as Parquet and return what was written."""
+    """Write the mart with its derived features as Parquet and return what was written.
+
+    The high-value threshold and the gender codes come from the whole mart, so it is stored once and read back for each.
+    """
     from shopflow.sources.sinks import TableStore, write_parquet
-    path = path or f"{TableStore(spark).root}/exports/mart_features"
-    write_parquet(features.mart_features(mart(spark, data_dir)), path)
+    store = TableStore(spark)
+    path = path or f"{store.root}/exports/mart_features"
+    stored = store.write(mart(spark, data_dir), "feature_mart", publish=False)
+    write_parquet(features.mart_features(stored), path)
     return spark.read.parquet(path)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ import pytest
 from shopflow.operators import features, forecast, statistics
 from shopflow.plans import analysis_jobs, mart_history_jobs
 from shopflow.plans.store import mart_from_sources
+from shopflow.schemas import MART
 from shopflow.sources.csv_records import parse_customer_records, read_customer_csv
 from shopflow.sources.sinks import TableStore, write_csv
 from tests.conftest import assert_same_rows
@@ -107,3 +108,13 @@ def test_forecast_computes_its_series_once(spark):
     series, seen = counted_rows(spark, rows, "product_id long, week_start date, sales double")
     assert forecast.arima_forecast(series, by=["product_id"], steps=2).count() == 6
     assert seen.value == len(rows)
+
+
+def test_feature_export_computes_the_mart_once(spark, tmp_path, monkeypatch):
+    rows = [(item, 1, "A-1", datetime(2023, 1, 2, 3), 9.0, 2, 1, "Ann Lee", gender, "ann@b.example", 1, "S-1", "Cup", 3.0, 1, float(item))
+            for item, gender in enumerate(["Male", "Female", None, "Male"])]
+    mart, seen = counted_rows(spark, rows, MART)
+    monkeypatch.setattr(analysis_jobs, "mart", lambda spark, data_dir: mart)
+    found = analysis_jobs.mart_feature_export(spark, "", f"{tmp_path}/out").orderBy("item_id").collect()
+    assert [(row.high_value_item, row.gender_encoded) for row in found] == [(False, 1), (False, 0), (False, 2), (True, 1)]
+    assert seen.value == len(rows)
